@@ -31,7 +31,7 @@ def read_table(spark: SparkSession, database: str, name: str) -> DataFrame:
 
 
 def table_exists(spark: SparkSession, database: str, name: str) -> bool:
-    return spark.catalog.tableExists(name, database)
+    return spark.catalog.tableExists(f"{database}.{name}")
 
 
 def query_views(spark: SparkSession, sql: str, **frames: DataFrame) -> DataFrame:
