@@ -99,10 +99,12 @@ def index_categories(train: DataFrame, cols: Sequence[str], suffix: str = "_idx"
 
 def one_hot(cols: Sequence[str], suffix: str = "_vec", handle_invalid: str = "keep"
             ) -> OneHotEncoder:
-    """Stage turning category numbers into indicator vectors.
+    """Stage turning category numbers into indicator vectors; the last slot is dropped.
 
-    With ``keep`` and the default dropped last slot, an unseen category (including one above
-    the training maximum) gives an all-zero vector.
+    For raw numbers use ``keep``: a value above the training maximum becomes the dropped
+    slot, an all-zero vector. For the output of a ``keep`` category indexer use ``error``:
+    the indexer's own bucket for unseen values is already the last slot, so unseen values
+    give all zeros and the width equals the number of known values.
     """
     return OneHotEncoder(inputCols=list(cols), outputCols=[c + suffix for c in cols],
                          handleInvalid=handle_invalid, dropLast=True)

@@ -100,36 +100,50 @@ class TuningResult:
 def tune_boosted_trees(train: DataFrame, label: str, depths: Sequence[int],
                        tree_counts: Sequence[int], folds: int = 3, seed: int = 42,
                        fold_seed: int = 7, features: str = "features",
-                       parallelism: int = 4) -> TuningResult:
+                       parallelism: int = 8, speculative_refit: bool = True) -> TuningResult:
     """Choose depth and number of trees by mean fold RMSE, then refit on all rows.
 
     Boosting is sequential, so the first k trees of a longer ensemble are exactly the
     ensemble of k trees. Each (fold, depth) pair is fitted once with the largest tree
     count and scored after every tree, which gives the error of every tree count from one
     fit. All settings use the same folds.
+
+    A refit of the largest ensemble takes as long as a fold fit and cannot start before the
+    winner is known. With ``speculative_refit`` the largest ensemble of every depth is also
+    fitted on all rows alongside the fold fits, and kept if it wins; a smaller winner is
+    refitted afterwards.
     """
     folded = with_folds(train, folds, fold_seed).persist(StorageLevel.MEMORY_AND_DISK)
     largest = max(tree_counts)
 
-    def fold_errors(task):
-        fold, depth = task
+    def run(task):
+        kind, fold, depth = task
+        if kind == "refit":
+            return task, fit_boosted_trees(folded, label, depth, largest, seed, features)
         fit_rows = folded.where(F.col(FOLD_COL) != fold)
         held_out = folded.where(F.col(FOLD_COL) == fold)
         model = fit_boosted_trees(fit_rows, label, depth, largest, seed, features)
         mse = model.evaluateEachIteration(held_out, "squared")
-        return {(depth, k): math.sqrt(mse[k - 1]) for k in tree_counts}
-
-    tasks = [(f, d) for f in range(folds) for d in depths]
-    per_fold = _run_parallel(fold_errors, tasks, parallelism)
-    folded.unpersist()
+        return task, {(depth, k): math.sqrt(mse[k - 1]) for k in tree_counts}
+
+    tasks = [("fold", f, d) for f in range(folds) for d in depths]
+    if speculative_refit:
+        tasks += [("refit", None, d) for d in depths]
+    results = _run_parallel(run, tasks, parallelism)
+    per_fold = [r for t, r in results if t[0] == "fold"]
+    refits = {t[2]: r for t, r in results if t[0] == "refit"}
     metrics = []
     for d in depths:
         for k in tree_counts:
             errs = [r[(d, k)] for r in per_fold if (d, k) in r]
             metrics.append({"max_depth": d, "num_trees": k, "mean_rmse": sum(errs) / len(errs)})
     best = min(metrics, key=lambda m: (m["mean_rmse"], m["max_depth"], m["num_trees"]))
-    model = fit_boosted_trees(train, label, best["max_depth"], best["num_trees"], seed,
-                              features)
+    if best["num_trees"] == largest and best["max_depth"] in refits:
+        model = refits[best["max_depth"]]
+    else:
+        model = fit_boosted_trees(folded, label, best["max_depth"], best["num_trees"], seed,
+                                  features)
+    folded.unpersist()
     return TuningResult(metrics, best, model)
 
 

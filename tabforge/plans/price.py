@@ -46,14 +46,19 @@ def scoring_rows(listings: DataFrame) -> DataFrame:
 
 def feature_pipeline() -> Pipeline:
     """Unfitted feature stages; the final vector is ``features``."""
-    onehot_inputs = [f"{c}_idx" for c in ONE_HOT_INDEXED] + RAW_ONE_HOT + ["CentralAir_idx"]
+    indexed = [f"{c}_idx" for c in ONE_HOT_INDEXED] + ["CentralAir_idx"]
+    # Indexed columns already carry an extra bucket for unseen values; it is the dropped
+    # last slot, so unseen values encode as zeros. Raw scores above the training maximum
+    # are invalid values, kept as the dropped last slot too.
+    vectors = ([f"{c}_vec" for c in indexed[:-1]] + [f"{c}_vec" for c in RAW_ONE_HOT]
+               + ["CentralAir_idx_vec"])
     return Pipeline(stages=[
         assembler(AREA_COLUMNS, "areas"),
         scaler("areas", "areas_scaled"),
         category_indexer(INDEXED, "_idx", "keep"),
-        one_hot(onehot_inputs, "_vec", "keep"),
-        assembler([f"{c}_vec" for c in onehot_inputs] + ["Condition1_idx", "areas_scaled"],
-                  "features"),
+        one_hot(indexed, "_vec", "error"),
+        one_hot(RAW_ONE_HOT, "_vec", "keep"),
+        assembler(vectors + ["Condition1_idx", "areas_scaled"], "features"),
     ])
 
 

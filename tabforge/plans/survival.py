@@ -60,16 +60,10 @@ class SurvivalModel:
     pipeline: PipelineModel
     tuning: TuningResult
 
-    def score(self, features: DataFrame) -> DataFrame:
-        """Append ``score`` and the 0/1 ``prediction`` (0 for rows with a missing feature)."""
-        scored = self.pipeline.transform(features)
-        return scored.withColumn(
-            "prediction", F.when(F.col("_complete"), threshold("score")).otherwise(F.lit(0)))
-
 
 def train_survival_model(manifest: DataFrame, depths=SUBMISSION_GRID["depths"],
                          tree_counts=SUBMISSION_GRID["tree_counts"], folds: int = 3,
-                         seed: int = 42, parallelism: int = 6) -> SurvivalModel:
+                         seed: int = 42, parallelism: int = 8) -> SurvivalModel:
     """Tune boosted trees on all labeled rows by mean fold RMSE and refit the winner."""
     labeled = labeled_features(manifest)
     assemble, indexer = fit_layout(labeled)
@@ -80,10 +74,6 @@ def train_survival_model(manifest: DataFrame, depths=SUBMISSION_GRID["depths"],
     return SurvivalModel(PipelineModel(stages=[assemble, indexer, trees]), tuning)
 
 
-def load_survival_pipeline(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
-
-
 def score_pending(pipeline: PipelineModel, pending: DataFrame) -> DataFrame:
     """PassengerID and 0/1 prediction for every row to score (0 if a feature is missing)."""
     scored = pipeline.transform(scoring_features(pending))
@@ -151,7 +141,7 @@ def survival_holdout_experiment(spark: SparkSession, data_dir: str, seed: int =
     assemble, indexer = fit_layout(train)
     vectors = indexer.transform(assemble.transform(train)).select("features", LABEL)
     tuning = tune_boosted_trees(vectors, LABEL, HOLDOUT_GRID["depths"],
-                                HOLDOUT_GRID["tree_counts"], 3, seed, parallelism=6)
+                                HOLDOUT_GRID["tree_counts"], 3, seed)
     pipeline = PipelineModel(stages=[assemble, indexer, tuning.model.setPredictionCol("score")])
     scored = pipeline.transform(holdout)
     return scored.select(F.col(LABEL).cast("double").alias(LABEL), *FEATURES,
