@@ -82,6 +82,11 @@ def tune_price_model(sales: DataFrame, folds: int = 3, parallelism: int = 8):
                           parallelism=parallelism)
 
 
+def load_pipeline(path: str) -> PipelineModel:
+    """Load a saved price model, feature stages included."""
+    return PipelineModel.load(path)
+
+
 PRICE_SCHEMA = T.StructType([T.StructField("Id", T.LongType()),
                              T.StructField(LABEL, T.DoubleType())])
 

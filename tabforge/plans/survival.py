@@ -81,6 +81,11 @@ def score_pending(pipeline: PipelineModel, pending: DataFrame) -> DataFrame:
     return scored.select("PassengerID", prediction.alias("prediction"))
 
 
+def load_pipeline(path: str) -> PipelineModel:
+    """Load a saved survival model, feature stages included."""
+    return PipelineModel.load(path)
+
+
 PREDICTION_SCHEMA = T.StructType([T.StructField("PassengerID", T.LongType()),
                                   T.StructField("prediction", T.IntegerType())])
 
