@@ -188,6 +188,22 @@ def prepare_survival_training_learned_fill(spark: SparkSession, data_dir: str,
                          f"{output}/passengers_train_learned")
 
 
+def prepare_survival_scoring_learned_fill(spark: SparkSession, data_dir: str,
+                                          database: str = DATABASE,
+                                          output: str | None = None) -> DataFrame:
+    """Scoring preparation with missing ages filled from class-and-sex medians learned on
+    the labeled passengers (the scoring side of the learned fill), stored.
+
+    Scoring rows never change a learned median; groups the labeled rows lack stay null.
+    """
+    output = _output(spark, "prepare_survival_scoring_learned_fill", data_dir, output)
+    _database(spark, database, output)
+    medians = prep.learn_age_medians(read_input(spark, data_dir, MANIFEST))
+    prepared = prep.prepare_scoring_learned(read_input(spark, data_dir, PENDING), medians)
+    return replace_table(prepared, database, "passengers_score_learned",
+                         f"{output}/passengers_score_learned")
+
+
 def sort_prepared_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared pending passengers numbered by Sex, Pclass, Age and PassengerID, nulls first."""
     prepared = prep.prepare_scoring(read_input(spark, data_dir, PENDING))

@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabforge.functions import flag, lookup_rules, missing, present, recode
-from tabforge.operators.joins import join_small
-from tabforge.operators.quantiles import exact_lower_quantile
+from tabforge.operators.impute import fill_from_groups, group_median
 
 
 @dataclass(frozen=True)
@@ -122,8 +121,7 @@ def learn_age_medians(labeled: DataFrame, spec: SurvivalPrepSpec = DEFAULT_SPEC,
                       name: str = "median_age") -> DataFrame:
     """Exact lower median of present ages per (Pclass, recoded Sex) of the labeled rows."""
     rows = labeled.select("Pclass", recoded_sex(spec).alias("Sex"), "Age")
-    return exact_lower_quantile(rows, ["Pclass", "Sex"], "Age", 0.5, name, "ages").select(
-        "Pclass", "Sex", name)
+    return group_median(rows, "Age", ["Pclass", "Sex"], exact=True, name=name)
 
 
 def fill_age_from_medians(df: DataFrame, medians: DataFrame,
@@ -131,21 +129,30 @@ def fill_age_from_medians(df: DataFrame, medians: DataFrame,
                           median_col: str = "median_age") -> DataFrame:
     """Keep present ages and give missing ones the (Pclass, Sex) group's learned median.
 
-    ``df`` must already carry the recoded Sex. Groups without a median stay null. The
-    medians table has one row per group and is broadcast once its size is checked.
+    ``df`` must already carry the recoded Sex. Groups without a median stay null.
     """
-    joined = join_small(df, medians.select("Pclass", "Sex", median_col), ["Pclass", "Sex"],
-                        how="left", null_safe=True)
-    age = F.when(present("Age"), F.col("Age")).otherwise(F.col(median_col))
-    return joined.select(*[(age.alias("Age") if c == "Age" else F.col(c)) for c in df.columns])
+    return fill_from_groups(df, medians, "Age", ["Pclass", "Sex"], median_col)
 
 
-def prepare_training_learned(df: DataFrame, medians: DataFrame,
-                             spec: SurvivalPrepSpec = DEFAULT_SPEC) -> DataFrame:
-    """Training preparation with the learned age fill instead of the rule fill."""
+def prepare_learned(df: DataFrame, medians: DataFrame, keep: tuple[str, ...],
+                    spec: SurvivalPrepSpec = DEFAULT_SPEC) -> DataFrame:
+    """Preparation with the learned age fill instead of the rule fill."""
     sibsp = F.coalesce(F.col("SibSp"), F.lit(spec.sibsp_fill))
     parch = F.coalesce(F.col("Parch"), F.lit(spec.parch_fill))
-    staged = df.select("Survived", "Pclass", recoded_sex(spec).alias("Sex"), "Age",
+    passthrough = [c for c in keep if c not in ("Sex", "Age", "Fare", "IsAlone")]
+    staged = df.select(*passthrough, recoded_sex(spec).alias("Sex"), "Age",
                        *[e.alias(c) for c, e in _common(sibsp, parch, spec).items()])
     filled = fill_age_from_medians(staged, medians, spec)
-    return filled.select(*spec.training_columns)
+    return filled.select(*keep)
+
+
+def prepare_training_learned(df: DataFrame, medians: DataFrame,
+                             spec: SurvivalPrepSpec = DEFAULT_SPEC) -> DataFrame:
+    """Training preparation with ages filled from learned (Pclass, Sex) medians."""
+    return prepare_learned(df, medians, spec.training_columns, spec)
+
+
+def prepare_scoring_learned(df: DataFrame, medians: DataFrame,
+                            spec: SurvivalPrepSpec = DEFAULT_SPEC) -> DataFrame:
+    """Scoring preparation with ages filled from medians learned on the labeled rows."""
+    return prepare_learned(df, medians, spec.scoring_columns, spec)
