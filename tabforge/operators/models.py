@@ -31,12 +31,13 @@ def boosted_trees(label: str, features: str = "features", max_depth: int = 5,
     """Gradient-boosted regression trees: squared loss, step 0.1, 32 bins.
 
     Long ensembles checkpoint their state every 10 trees to the session's checkpoint folder,
-    which cuts the lineage the boosting loop builds up.
+    which cuts the lineage the boosting loop builds up. Node ids are recomputed per level
+    rather than cached: with shallow trees the cache costs more than it saves.
     """
     return GBTRegressor(labelCol=label, featuresCol=features, predictionCol=prediction,
                         maxDepth=max_depth, maxIter=max_iter, stepSize=0.1,
                         lossType="squared", maxBins=32, seed=seed, checkpointInterval=10,
-                        cacheNodeIds=True)
+                        cacheNodeIds=False)
 
 
 def fit_boosted_trees(train: DataFrame, label: str, max_depth: int, max_iter: int,
@@ -88,6 +89,51 @@ def _run_parallel(fn: Callable, tasks: list, parallelism: int) -> list:
         return pool.map(inheritable_thread_target(fn), tasks)
 
 
+def linear_models_rmse(df: DataFrame, fitted: Sequence, label: str,
+                       features: str = "features") -> list[float]:
+    """RMSE of every fitted linear model on ``df``, all in one pass over the rows.
+
+    The coefficients of all models (models x features doubles) are broadcast; each task
+    scores its Arrow batches against all models at once with one matrix product and emits
+    per-model partial sums of squared errors, which Spark adds up. This replaces one job
+    per model with a single job.
+    """
+    import numpy as np
+    import pandas as pd
+    from pyspark.ml.functions import vector_to_array
+
+    weights = np.array([m.coefficients.toArray() for m in fitted], dtype=float)
+    intercepts = np.array([float(m.intercept) for m in fitted], dtype=float)
+    shared = df.sparkSession.sparkContext.broadcast((weights, intercepts))
+
+    def partial_sse(batches):
+        w, b = shared.value
+        sse = np.zeros(len(b))
+        rows = 0
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            x = np.vstack(pdf["x"].to_numpy())
+            y = pdf["y"].to_numpy(dtype=float)
+            residual = y[:, None] - x @ w.T - b
+            sse += np.einsum("ij,ij->j", residual, residual)
+            rows += len(y)
+        yield pd.DataFrame({"model": np.arange(len(b), dtype="int32"), "sse": sse,
+                            "n": np.full(len(b), rows, dtype="int64")})
+
+    totals = (df.select(vector_to_array(F.col(features)).alias("x"),
+                        F.col(label).cast("double").alias("y"))
+              .mapInPandas(partial_sse, "model int, sse double, n long")
+              .groupBy("model").agg(F.sum("sse").alias("sse"), F.sum("n").alias("n"))
+              .collect())
+    shared.destroy()
+    out = [float("nan")] * len(fitted)
+    for r in totals:
+        if r.n:
+            out[r.model] = math.sqrt(r.sse / r.n)
+    return out
+
+
 @dataclass
 class TuningResult:
     """Outcome of cross-validated tuning: per-setting mean error, the winner, the refit."""
@@ -100,7 +146,7 @@ class TuningResult:
 def tune_boosted_trees(train: DataFrame, label: str, depths: Sequence[int],
                        tree_counts: Sequence[int], folds: int = 3, seed: int = 42,
                        fold_seed: int = 7, features: str = "features",
-                       parallelism: int = 8, speculative_refit: bool = True) -> TuningResult:
+                       parallelism: int = 6, speculative_refit: bool = False) -> TuningResult:
     """Choose depth and number of trees by mean fold RMSE, then refit on all rows.
 
     Boosting is sequential, so the first k trees of a longer ensemble are exactly the
@@ -170,11 +216,14 @@ def cross_validate(train: DataFrame, fit_features: Callable[[DataFrame], Pipelin
         held_vec = stages.transform(held_out).select(features, label).persist(
             StorageLevel.MEMORY_AND_DISK)
 
-        def score(i):
-            model = estimator.copy(param_maps[i]).fit(fit_vec)
-            return evaluate_rmse(model.transform(held_vec), label)
+        def fit(i):
+            return estimator.copy(param_maps[i]).fit(fit_vec)
 
-        errs = _run_parallel(score, list(range(len(param_maps))), parallelism)
+        fitted = _run_parallel(fit, list(range(len(param_maps))), parallelism)
+        if isinstance(estimator, LinearRegression):
+            errs = linear_models_rmse(held_vec, fitted, label, features)
+        else:
+            errs = [evaluate_rmse(m.transform(held_vec), label) for m in fitted]
         sums = [s + e for s, e in zip(sums, errs)]
         fit_vec.unpersist()
         held_vec.unpersist()

@@ -88,9 +88,13 @@ def overwrite_each_batch(stream: DataFrame, path: str, checkpoint: str,
 
 
 def _register(spark: SparkSession, database: str, name: str, path: str, output: str) -> None:
+    """Point the catalog table ``database.name`` at the sink folder ``path``."""
     ensure_database(spark, database, f"{output}/_db/{database}.db")
     full = qualified(database, name)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {full} USING parquet LOCATION '{path}'")
+    if spark.catalog.tableExists(f"{database}.{name}"):
+        spark.sql(f"ALTER TABLE {full} SET LOCATION '{path}'")
+    else:
+        spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{path}'")
     spark.catalog.refreshTable(full)
 
 

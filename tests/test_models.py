@@ -107,3 +107,12 @@ def test_cross_validate_refits_features_per_fold_and_picks_lowest_error(spark):
         slope, icpt = np.polyfit([t[0] for t in tr], [t[1] for t in tr], 1)
         errs.append(math.sqrt(np.mean([(y - slope * x - icpt) ** 2 for x, y in te])))
     assert result.metrics[1]["mean_rmse"] == pytest.approx(sum(errs) / 3, rel=1e-6)
+
+
+def test_linear_models_scored_in_one_pass_match_the_evaluator(spark):
+    df, _ = _one_feature_rows(spark, n=500, seed=21)
+    fitted = [models.fit_elastic_net(df, "y", reg, 0.5, icpt)
+              for reg in (0.0, 1.0, 5.0) for icpt in (True, False)]
+    got = models.linear_models_rmse(df.repartition(3), fitted, "y")
+    want = [models.evaluate_rmse(m.transform(df), "y") for m in fitted]
+    assert got == pytest.approx(want, rel=1e-9)
