@@ -176,3 +176,16 @@ def select_slots(df: DataFrame, features_col: str, slots: Sequence[int],
     """Keep only the given slots of a vector column, in slot order."""
     return VectorSlicer(inputCol=features_col, outputCol=output,
                         indices=sorted(int(s) for s in slots)).transform(df)
+
+
+def select_chi_square(train: DataFrame, features_col: str, label: str, k: int = 5,
+                      output: str = "selected") -> tuple[DataFrame, list[int]]:
+    """Keep the ``k`` slots most dependent on ``label`` by chi-square test.
+
+    Slots are ranked by p-value (below 1e-12 counting as 0), ties by lower slot; the
+    reduced vector keeps slot order. Returns the rows with the reduced vector and the
+    chosen slots.
+    """
+    ranked = rank_chi_square(chi_square_scores(train, features_col, label))
+    slots = sorted(s for s, *_ in ranked[:k])
+    return select_slots(train, features_col, slots, output), slots

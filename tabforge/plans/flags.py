@@ -9,8 +9,9 @@ from pyspark.sql import types as T
 from tabforge.operators.columns import (cast_all_boolean, count_positive, interactions_long,
                                         lowercase_columns)
 from tabforge.operators.features import (assemble_features, chi_square_scores,
-                                         rank_chi_square, select_slots)
+                                         rank_chi_square, select_chi_square, select_slots)
 from tabforge.operators.profile import column_profile
+from tabforge.session import job_dir
 from tabforge.sources import read_input
 
 FLAGS = "flag_matrix"
@@ -85,14 +86,18 @@ _SCORE_SCHEMA = T.StructType([
     T.StructField("p_value", T.DoubleType()), T.StructField("rank", T.IntegerType())])
 
 
-def flag_chi_square_ranking(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Chi-square statistic, degrees of freedom, p-value and rank of every flag."""
-    assembled, features = _chi_square_input(df)
+def _ranking(spark: SparkSession, assembled: DataFrame, features: list[str]) -> DataFrame:
     ranked = rank_chi_square(chi_square_scores(assembled, "features", LABEL))
     rows = [(s, features[s], stat, dof, p, r) for s, stat, dof, p, r in ranked]
     return spark.createDataFrame(rows, _SCORE_SCHEMA)
 
 
+def flag_chi_square_ranking(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Chi-square statistic, degrees of freedom, p-value and rank of every flag."""
+    assembled, features = _chi_square_input(df)
+    return _ranking(spark, assembled, features)
+
+
 def flag_chi_square_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flag scored against Target by chi-square test and ranked by p-value."""
     return flag_chi_square_ranking(spark, read_input(spark, data_dir, FLAGS))
@@ -105,14 +110,22 @@ def select_flag_features(df: DataFrame, k: int = 5) -> tuple[DataFrame, list[int
     the reduced vector keeps slot order.
     """
     assembled, _ = _chi_square_input(df)
-    ranked = rank_chi_square(chi_square_scores(assembled, "features", LABEL))
-    slots = sorted(s for s, *_ in ranked[:k])
-    return select_slots(assembled, "features", slots, "selected_features"), slots
+    return select_chi_square(assembled, "features", LABEL, k, "selected_features")
 
 
-def select_flag_features_chi_square(spark: SparkSession, data_dir: str, k: int = 5
-                                    ) -> DataFrame:
-    """The ``k`` flags most dependent on Target, in slot order, with their test results."""
-    scores = flag_chi_square_scores(spark, data_dir)
-    return (scores.where(F.col("rank") <= k).orderBy("slot")
-            .select("slot", "feature", "statistic", "dof", "p_value"))
+def select_flag_features_chi_square(spark: SparkSession, data_dir: str, k: int = 5,
+                                    output: str | None = None) -> DataFrame:
+    """The ``k`` flags most dependent on Target, in slot order, with their test results.
+
+    The reduced vector of every usable row (ID, Target, selected_features) is written to
+    ``<output>/reduced`` for model input.
+    """
+    output = output or job_dir(spark, "select_flag_features_chi_square", data_dir)
+    assembled, features = _chi_square_input(read_input(spark, data_dir, FLAGS))
+    ranking = _ranking(spark, assembled, features)
+    chosen = ranking.where(F.col("rank") <= k).orderBy("slot")
+    slots = [r.slot for r in chosen.select("slot").collect()]
+    reduced = select_slots(assembled, "features", slots, "selected_features")
+    reduced.select("ID", LABEL, "selected_features").write.mode("overwrite").parquet(
+        f"{output}/reduced")
+    return chosen.select("slot", "feature", "statistic", "dof", "p_value")

@@ -109,6 +109,36 @@ def predict_house_price(spark: SparkSession, data_dir: str, output: str | None =
         f"{output}/predictions")
 
 
+def saved_price_model(spark: SparkSession, data_dir: str, path: str | None = None
+                      ) -> PipelineModel:
+    """The price model saved by ``predict_house_price`` for these inputs (or at ``path``);
+    tuned, fitted and saved there first if it is missing."""
+    path = path or f"{job_dir(spark, 'predict_house_price', data_dir)}/model"
+    try:
+        return PipelineModel.load(path)
+    except Exception:
+        tuning = tune_price_model(read_input(spark, data_dir, "house_sales"))
+        tuning.model.write().overwrite().save(path)
+        return PipelineModel.load(path)
+
+
+def price_coefficients_by_feature(spark: SparkSession, data_dir: str,
+                                  model_path: str | None = None) -> DataFrame:
+    """Coefficient of every slot of the tuned price model with the slot's name (source
+    column and category, or scaled area), plus the intercept, to review what the elastic
+    net keeps and drops."""
+    model = saved_price_model(spark, data_dir, model_path)
+    regression = model.stages[-1]
+    sales = training_rows(read_input(spark, data_dir, "house_sales"))
+    features = PipelineModel(stages=model.stages[:-1]).transform(sales.limit(0))
+    attrs = features.schema["features"].metadata.get("ml_attr", {}).get("attrs", {})
+    names = {a["idx"]: a.get("name", "") for group in attrs.values() for a in group}
+    coefficients = regression.coefficients.toArray()
+    rows = [(-1, "intercept", float(regression.intercept))] + [
+        (i, names.get(i, f"slot_{i}"), float(w)) for i, w in enumerate(coefficients)]
+    return spark.createDataFrame(rows, "slot int, feature string, coefficient double")
+
+
 def price_cv_grid_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean 3-fold RMSE of each of the 132 settings, with the winner marked."""
     tuning = tune_price_model(read_input(spark, data_dir, "house_sales"))

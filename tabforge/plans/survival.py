@@ -105,6 +105,29 @@ def predict_survival(spark: SparkSession, data_dir: str, output: str | None = No
             .csv(f"{output}/predictions"))
 
 
+def saved_survival_model(spark: SparkSession, data_dir: str, path: str | None = None
+                         ) -> PipelineModel:
+    """The survival model saved by ``predict_survival`` for these inputs (or at ``path``);
+    tuned, fitted and saved there first if it is missing."""
+    path = path or f"{job_dir(spark, 'predict_survival', data_dir)}/model"
+    try:
+        return PipelineModel.load(path)
+    except Exception:
+        model = train_survival_model(read_input(spark, data_dir, "passenger_manifest"))
+        model.pipeline.write().overwrite().save(path)
+        return PipelineModel.load(path)
+
+
+def survival_feature_importance(spark: SparkSession, data_dir: str,
+                                model_path: str | None = None) -> DataFrame:
+    """Importance of each survival feature in the tuned boosted trees (sums to 1), to
+    explain what drives the published predictions."""
+    trees = saved_survival_model(spark, data_dir, model_path).stages[-1]
+    weights = trees.featureImportances.toArray()
+    rows = [(i, name, float(weights[i])) for i, name in enumerate(FEATURES)]
+    return spark.createDataFrame(rows, "slot int, feature string, importance double")
+
+
 def survival_cv_grid_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean fold RMSE of every depth and tree-count setting and which one wins."""
     model = train_survival_model(read_input(spark, data_dir, "passenger_manifest"))

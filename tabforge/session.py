@@ -63,11 +63,13 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 
 
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
-    """Stable output folder for ``job`` run over ``inputs``.
+    """Stable output folder for ``job`` run over ``inputs`` by this library version.
 
-    The folder depends on the inputs, so a rerun over the same inputs resumes or replaces
-    its own earlier output, while runs over other inputs never share stream progress.
+    The folder depends on the inputs and the version, so a rerun over the same inputs
+    resumes or replaces its own earlier output, while runs over other inputs, or by a
+    version whose output may differ, never share stream progress or saved models.
     """
+    from tabforge import __version__
     digest = hashlib.sha1("\x00".join(os.path.abspath(i) if "://" not in i else i
                                       for i in inputs).encode()).hexdigest()[:12]
-    return f"{checkpoint_base(spark)}/tabforge/{job}/{digest}"
+    return f"{checkpoint_base(spark)}/tabforge/{__version__}/{job}/{digest}"

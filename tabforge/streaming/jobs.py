@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -169,24 +168,17 @@ def stream_enrich_probes(spark: SparkSession, data_dir: str, output: str | None
     return spark.read.parquet(f"{output}/table")
 
 
-def _load_or_fit(path: str, fit: Callable[[], PipelineModel]) -> PipelineModel:
-    """Load the saved model at ``path``; fit and save it there first if there is none."""
-    try:
-        return PipelineModel.load(path)
-    except Exception:
-        model = fit()
-        model.write().overwrite().save(path)
-        return PipelineModel.load(path)
-
-
 def stream_score_pending_passengers(spark: SparkSession, data_dir: str,
-                                    output: str | None = None, landing: str | None = None
-                                    ) -> DataFrame:
-    """Score arriving passengers with the saved survival model (fitted first if absent)."""
+                                    output: str | None = None, landing: str | None = None,
+                                    model_path: str | None = None) -> DataFrame:
+    """Score arriving passengers with the saved survival model.
+
+    By default the model is the one ``predict_survival`` saved for the same labeled data;
+    it is tuned and saved first if missing.
+    """
     output = output or job_dir(spark, "stream_score_pending_passengers", data_dir,
                                landing or data_dir)
-    model = _load_or_fit(f"{output}/model", lambda: survival.train_survival_model(
-        read_input(spark, data_dir, "passenger_manifest")).pipeline)
+    model = survival.saved_survival_model(spark, data_dir, model_path)
     pending = landing_stream(spark, landing or data_dir, "passenger_pending")
     append_to_files(survival.score_pending(model, pending), f"{output}/table",
                     f"{output}/progress")
@@ -194,13 +186,16 @@ def stream_score_pending_passengers(spark: SparkSession, data_dir: str,
 
 
 def stream_price_house_listings(spark: SparkSession, data_dir: str,
-                                output: str | None = None, landing: str | None = None
-                                ) -> DataFrame:
-    """Price arriving listings with the saved price model (fitted first if absent)."""
+                                output: str | None = None, landing: str | None = None,
+                                model_path: str | None = None) -> DataFrame:
+    """Price arriving listings with the saved price model.
+
+    By default the model is the one ``predict_house_price`` saved for the same sales; it is
+    tuned and saved first if missing.
+    """
     output = output or job_dir(spark, "stream_price_house_listings", data_dir,
                                landing or data_dir)
-    model = _load_or_fit(f"{output}/model", lambda: price.tune_price_model(
-        read_input(spark, data_dir, "house_sales")).model)
+    model = price.saved_price_model(spark, data_dir, model_path)
     listings = landing_stream(spark, landing or data_dir, "house_listings")
     append_to_files(price.score_listings(model, listings), f"{output}/table",
                     f"{output}/progress")

@@ -116,3 +116,27 @@ def test_linear_models_scored_in_one_pass_match_the_evaluator(spark):
     got = models.linear_models_rmse(df.repartition(3), fitted, "y")
     want = [models.evaluate_rmse(m.transform(df), "y") for m in fitted]
     assert got == pytest.approx(want, rel=1e-9)
+
+
+def test_saved_model_reports(spark, small_dir, scratch):
+    from tabforge.plans import price, survival
+    from tabforge.sources import read_input
+    trained = survival.train_survival_model(read_input(spark, small_dir,
+                                                       "passenger_manifest"),
+                                            depths=(2,), tree_counts=(5,))
+    trained.pipeline.write().save(f"{scratch}/survival")
+    importance = survival.survival_feature_importance(spark, small_dir,
+                                                      f"{scratch}/survival").collect()
+    assert [r.feature for r in importance] == ["Pclass", "Sex", "Age", "Fare", "IsAlone"]
+    assert sum(r.importance for r in importance) == pytest.approx(1.0)
+
+    sales = price.training_rows(read_input(spark, small_dir, "house_sales"))
+    stages = price.fit_features(sales)
+    fitted = models.fit_elastic_net(stages.transform(sales), "SalePrice", 0.1, 0.5)
+    from pyspark.ml import PipelineModel
+    PipelineModel(stages=list(stages.stages) + [fitted]).write().save(f"{scratch}/price")
+    coefs = price.price_coefficients_by_feature(spark, small_dir, f"{scratch}/price").collect()
+    assert coefs[0].feature == "intercept"
+    assert len(coefs) == fitted.numFeatures + 1
+    assert any("Neighborhood" in r.feature for r in coefs)
+    assert [r.coefficient for r in coefs[1:]] == pytest.approx(list(fitted.coefficients))

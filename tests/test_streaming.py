@@ -77,12 +77,12 @@ def test_running_counts_and_profile_equal_batch_results(spark, odd_dir, scratch)
 def test_scoring_stream_equals_batch_scores_of_the_saved_model(spark, small_dir, scratch):
     model = survival.train_survival_model(read_input(spark, small_dir, "passenger_manifest"),
                                           depths=(2,), tree_counts=(5,))
-    model.pipeline.write().save(f"{scratch}/out/model")
+    model.pipeline.write().save(f"{scratch}/model")
     pending = read_input(spark, small_dir, "passenger_pending")
     landing = f"{scratch}/landing"
     for i, half in enumerate(_halves(pending)):
         _deliver(half, landing, "passenger_pending", i)
     streamed = jobs.stream_score_pending_passengers(spark, small_dir, f"{scratch}/out",
-                                                    landing)
+                                                    landing, model_path=f"{scratch}/model")
     batch = survival.score_pending(model.pipeline, pending)
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
