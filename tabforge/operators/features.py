@@ -129,14 +129,17 @@ def category_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def frequency_ranks(counts: DataFrame) -> DataFrame:
-    """Rank each column's values by descending count, ties by ascending text, from 0.
+    """Rank each column's values by descending count, ties by ascending text, from 0, and
+    give the column's number of values as ``width``.
 
     The window holds one column's distinct values, the same set a fitted string indexer
-    keeps in memory.
+    keeps in memory; rank and width come from the same window partition.
     """
     from pyspark.sql import Window
-    w = Window.partitionBy("column_name").orderBy(F.col("rows").desc(), F.col("value").asc())
-    return counts.withColumn("idx", (F.row_number().over(w) - 1).cast("int"))
+    by_column = Window.partitionBy("column_name")
+    ordered = by_column.orderBy(F.col("rows").desc(), F.col("value").asc())
+    return counts.select("*", (F.row_number().over(ordered) - 1).cast("int").alias("idx"),
+                         F.count(F.lit(1)).over(by_column).cast("int").alias("width"))
 
 
 def vector_slots(df: DataFrame, keys: Sequence[str], vector_col: str, names: Sequence[str]

@@ -23,11 +23,15 @@ from pyspark.sql import types as T
 from tabforge.functions import nan_to_null
 
 
-def _present_values(df: DataFrame, value: str) -> DataFrame:
+def _present(df: DataFrame, value: str):
     col = F.col(value)
     if isinstance(df.schema[value].dataType, (T.DoubleType, T.FloatType)):
-        return df.where(col.isNotNull() & ~F.isnan(col))
-    return df.where(col.isNotNull())
+        return col.isNotNull() & ~F.isnan(col)
+    return col.isNotNull()
+
+
+def _present_values(df: DataFrame, value: str) -> DataFrame:
+    return df.where(_present(df, value))
 
 
 def approx_group_quantiles(df: DataFrame, keys: Sequence[str], value: str,
@@ -51,17 +55,26 @@ def approx_group_quantiles(df: DataFrame, keys: Sequence[str], value: str,
 
 def exact_lower_quantile(df: DataFrame, keys: Sequence[str], value: str, q: float = 0.5,
                          out: str = "quantile", count_name: str = "n",
-                         partitions: int | None = None) -> DataFrame:
+                         partitions: int | None = None, weight: str | None = None
+                         ) -> DataFrame:
     """Exact lower quantile of ``value`` per group of ``keys``.
 
     The result is the smallest value v of the group such that at least ``q`` of the group's
     values are at most v (for 1, 2, 3, 4 and q = 0.5 that is 2). Null and NaN values are
     left out; groups without values give no row. Null keys form their own groups.
-    ``count_name`` holds the number of values of the group.
+    ``count_name`` holds the number of values of the group. With ``weight``, each row
+    stands for that many copies of its value (rows already counted per distinct value).
     """
     keys = list(keys)
-    counts = (_present_values(df, value).groupBy(*keys, value)
-              .agg(F.count(F.lit(1)).alias("_cnt")))
+    if weight:
+        # Missing values keep their rows with weight 0 (they can never hold the rank), so a
+        # frame shared with other branches is read through the same, unfiltered plan.
+        present_value = _present(df, value)
+        copies = F.sum(F.when(present_value, F.col(weight)).otherwise(F.lit(0)))
+        counts = df.groupBy(*keys, value).agg(copies.alias("_cnt"))
+    else:
+        counts = (_present_values(df, value).groupBy(*keys, value)
+                  .agg(F.count(F.lit(1)).alias("_cnt")))
     order = [F.col(k).asc_nulls_first() for k in keys] + [F.col(value).asc()]
     ranged = (counts.repartitionByRange(partitions, *order) if partitions
               else counts.repartitionByRange(*order))

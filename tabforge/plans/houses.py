@@ -71,10 +71,9 @@ def one_hot_house_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     Unseen values and null give all-zero vectors and therefore no row. ``width`` is the
     column's number of mapped values.
     """
-    ranks = frequency_ranks(category_counts(read_input(spark, data_dir, SALES),
-                                            INDEXED_CATEGORIES))
-    widths = ranks.groupBy("column_name").agg(F.count(F.lit(1)).cast("int").alias("width"))
-    maps = ranks.join(widths, "column_name").select("column_name", "value", "idx", "width")
+    maps = frequency_ranks(category_counts(read_input(spark, data_dir, SALES),
+                                           INDEXED_CATEGORIES)
+                           ).select("column_name", "value", "idx", "width")
     listings = read_input(spark, data_dir, LISTINGS)
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), text_of(c).alias("value"))
                       for c in INDEXED_CATEGORIES])
@@ -132,15 +131,23 @@ def price_baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_by_neighborhood_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales count, mean, exact lower median and range of prices per neighborhood and year."""
+    """Sales count, mean, exact lower median and range of prices per neighborhood and year.
+
+    One scan: sales collapse to (neighborhood, year, price, copies) rows, from which both
+    the plain statistics and the exact median are computed.
+    """
     sales = read_input(spark, data_dir, SALES)
     keys = ["Neighborhood", "YrSold"]
-    stats = sales.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("sales"),
-        F.avg("SalePrice").cast("double").alias("mean_price"),
-        F.min("SalePrice").cast("double").alias("min_price"),
-        F.max("SalePrice").cast("double").alias("max_price"))
-    medians = exact_lower_quantile(sales, keys, "SalePrice", 0.5, "median_price", "_n")
+    price = F.col("SalePrice")
+    weighted = sales.groupBy(*keys, "SalePrice").agg(F.count(F.lit(1)).alias("_w"))
+    stats = weighted.groupBy(*keys).agg(
+        F.sum("_w").alias("sales"),
+        (F.sum(price * F.col("_w")) / F.sum(F.when(price.isNotNull(), F.col("_w"))))
+        .cast("double").alias("mean_price"),
+        F.min(price).cast("double").alias("min_price"),
+        F.max(price).cast("double").alias("max_price"))
+    medians = exact_lower_quantile(weighted, keys, "SalePrice", 0.5, "median_price", "_n",
+                                   weight="_w")
     cond = [stats[k].eqNullSafe(medians[k]) for k in keys]
     return stats.join(medians, cond, "left").select(
         *[stats[k] for k in keys], "sales", "mean_price", "median_price", "min_price",

@@ -79,3 +79,13 @@ def test_positions_reuse_the_sorted_shuffle_and_keep_no_single_partition_sort(sp
     assert "ReusedExchange" in final
     # Only the per-partition size table (one row per partition) is gathered in one place.
     assert final.count("SinglePartition") == 1
+
+
+def test_weighted_quantile_equals_quantile_of_expanded_rows(spark):
+    rows = _skewed_rows(1500, seed=9)
+    df = spark.createDataFrame(rows, "id long, k string, v double")
+    weighted = df.groupBy("k", "v").count().withColumnRenamed("count", "w")
+    got = {(r.k, r.n, r.quantile) for r in
+           exact_lower_quantile(weighted, ["k"], "v", 0.5, weight="w").collect()}
+    want = {(r.k, r.n, r.quantile) for r in exact_lower_quantile(df, ["k"], "v", 0.5).collect()}
+    assert got == want
