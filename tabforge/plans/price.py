@@ -96,30 +96,69 @@ def score_listings(model: PipelineModel, listings: DataFrame) -> DataFrame:
         "Id", F.col("prediction").cast("double").alias(LABEL))
 
 
+TUNING_SCHEMA = ("reg_param double, l1_ratio double, fit_intercept boolean, "
+                 "mean_rmse double, is_best boolean")
+
+
+def tuning_table(spark: SparkSession, tuning) -> DataFrame:
+    """One row per elastic-net setting with its mean fold RMSE and whether it won."""
+    best = tuning.best["index"]
+    rows = []
+    for m in tuning.metrics:
+        params = {p.name: v for p, v in m["params"].items()}
+        rows.append((float(params["regParam"]), float(params["elasticNetParam"]),
+                     bool(params["fitIntercept"]), float(m["mean_rmse"]), m["index"] == best))
+    return spark.createDataFrame(rows, TUNING_SCHEMA)
+
+
+def save_price_model(spark: SparkSession, tuning, folder: str) -> None:
+    """Save the fitted pipeline (``<folder>/model``) and its tuning report (``/tuning``)."""
+    tuning.model.write().overwrite().save(f"{folder}/model")
+    tuning_table(spark, tuning).write.mode("overwrite").parquet(f"{folder}/tuning")
+
+
+def _model_folder(spark: SparkSession, data_dir: str) -> str:
+    return job_dir(spark, "predict_house_price", data_dir)
+
+
+def saved_price_model(spark: SparkSession, data_dir: str, path: str | None = None
+                      ) -> PipelineModel:
+    """The price model saved by ``predict_house_price`` for these inputs (or at ``path``);
+    tuned, fitted and saved there first if it is missing."""
+    if path:
+        return PipelineModel.load(path)
+    folder = _model_folder(spark, data_dir)
+    try:
+        return PipelineModel.load(f"{folder}/model")
+    except Exception:
+        save_price_model(spark, tune_price_model(read_input(spark, data_dir, "house_sales")),
+                         folder)
+        return PipelineModel.load(f"{folder}/model")
+
+
 def predict_house_price(spark: SparkSession, data_dir: str, output: str | None = None
                         ) -> DataFrame:
-    """Tune on the sales, save the model and publish Id, SalePrice for every listing as a
-    delimited file with a header; returns the published file."""
-    output = output or job_dir(spark, "predict_house_price", data_dir)
+    """Tune on the sales, save the model with its tuning report, and publish Id, SalePrice
+    for every listing as a delimited file with a header; returns the published file."""
+    output = output or _model_folder(spark, data_dir)
     tuning = tune_price_model(read_input(spark, data_dir, "house_sales"))
-    tuning.model.write().overwrite().save(f"{output}/model")
+    save_price_model(spark, tuning, output)
     published = score_listings(tuning.model, read_input(spark, data_dir, "house_listings"))
     published.write.mode("overwrite").option("header", "true").csv(f"{output}/predictions")
     return spark.read.option("header", "true").schema(PRICE_SCHEMA).csv(
         f"{output}/predictions")
 
 
-def saved_price_model(spark: SparkSession, data_dir: str, path: str | None = None
-                      ) -> PipelineModel:
-    """The price model saved by ``predict_house_price`` for these inputs (or at ``path``);
-    tuned, fitted and saved there first if it is missing."""
-    path = path or f"{job_dir(spark, 'predict_house_price', data_dir)}/model"
+def price_cv_grid_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean 3-fold RMSE of each of the 132 settings, with the winner marked: the tuning
+    report saved with the price model (tuned and saved first if missing)."""
+    folder = _model_folder(spark, data_dir)
     try:
-        return PipelineModel.load(path)
+        return spark.read.schema(TUNING_SCHEMA).parquet(f"{folder}/tuning")
     except Exception:
-        tuning = tune_price_model(read_input(spark, data_dir, "house_sales"))
-        tuning.model.write().overwrite().save(path)
-        return PipelineModel.load(path)
+        save_price_model(spark, tune_price_model(read_input(spark, data_dir, "house_sales")),
+                         folder)
+        return spark.read.schema(TUNING_SCHEMA).parquet(f"{folder}/tuning")
 
 
 def price_coefficients_by_feature(spark: SparkSession, data_dir: str,
@@ -139,20 +178,6 @@ def price_coefficients_by_feature(spark: SparkSession, data_dir: str,
     return spark.createDataFrame(rows, "slot int, feature string, coefficient double")
 
 
-def price_cv_grid_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean 3-fold RMSE of each of the 132 settings, with the winner marked."""
-    tuning = tune_price_model(read_input(spark, data_dir, "house_sales"))
-    best = tuning.best["index"]
-    rows = []
-    for m in tuning.metrics:
-        params = {p.name: v for p, v in m["params"].items()}
-        rows.append((float(params["regParam"]), float(params["elasticNetParam"]),
-                     bool(params["fitIntercept"]), float(m["mean_rmse"]), m["index"] == best))
-    return spark.createDataFrame(rows, "reg_param double, l1_ratio double, "
-                                       "fit_intercept boolean, mean_rmse double, "
-                                       "is_best boolean")
-
-
 def fit_price_elastic_net(spark: SparkSession, data_dir: str, reg: float = 0.1,
                           l1_ratio: float = 0.5) -> DataFrame:
     """Intercept and raw-unit coefficients of one elastic-net fit of SalePrice on the three

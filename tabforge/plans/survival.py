@@ -90,32 +90,56 @@ PREDICTION_SCHEMA = T.StructType([T.StructField("PassengerID", T.LongType()),
                                   T.StructField("prediction", T.IntegerType())])
 
 
-def predict_survival(spark: SparkSession, data_dir: str, output: str | None = None,
-                     depths=SUBMISSION_GRID["depths"],
-                     tree_counts=SUBMISSION_GRID["tree_counts"]) -> DataFrame:
-    """Tune on all labeled passengers, save the model and publish PassengerID, prediction
-    as a delimited file with a header; returns the published file."""
-    output = output or job_dir(spark, "predict_survival", data_dir)
-    model = train_survival_model(read_input(spark, data_dir, "passenger_manifest"),
-                                 depths, tree_counts)
-    model.pipeline.write().overwrite().save(f"{output}/model")
-    published = score_pending(model.pipeline, read_input(spark, data_dir, "passenger_pending"))
-    published.write.mode("overwrite").option("header", "true").csv(f"{output}/predictions")
-    return (spark.read.option("header", "true").schema(PREDICTION_SCHEMA)
-            .csv(f"{output}/predictions"))
+TUNING_SCHEMA = "max_depth int, num_trees int, mean_rmse double, is_best boolean"
+
+
+def tuning_table(spark: SparkSession, tuning: TuningResult) -> DataFrame:
+    """One row per compared setting with its mean fold RMSE and whether it won."""
+    best = tuning.best
+    rows = [(m["max_depth"], m["num_trees"], float(m["mean_rmse"]),
+             m["max_depth"] == best["max_depth"] and m["num_trees"] == best["num_trees"])
+            for m in tuning.metrics]
+    return spark.createDataFrame(rows, TUNING_SCHEMA)
+
+
+def save_survival_model(spark: SparkSession, model: SurvivalModel, folder: str) -> None:
+    """Save the fitted pipeline (``<folder>/model``) and its tuning report (``/tuning``)."""
+    model.pipeline.write().overwrite().save(f"{folder}/model")
+    tuning_table(spark, model.tuning).write.mode("overwrite").parquet(f"{folder}/tuning")
+
+
+def _model_folder(spark: SparkSession, data_dir: str) -> str:
+    return job_dir(spark, "predict_survival", data_dir)
 
 
 def saved_survival_model(spark: SparkSession, data_dir: str, path: str | None = None
                          ) -> PipelineModel:
     """The survival model saved by ``predict_survival`` for these inputs (or at ``path``);
     tuned, fitted and saved there first if it is missing."""
-    path = path or f"{job_dir(spark, 'predict_survival', data_dir)}/model"
-    try:
+    if path:
         return PipelineModel.load(path)
+    folder = _model_folder(spark, data_dir)
+    try:
+        return PipelineModel.load(f"{folder}/model")
     except Exception:
         model = train_survival_model(read_input(spark, data_dir, "passenger_manifest"))
-        model.pipeline.write().overwrite().save(path)
-        return PipelineModel.load(path)
+        save_survival_model(spark, model, folder)
+        return PipelineModel.load(f"{folder}/model")
+
+
+def predict_survival(spark: SparkSession, data_dir: str, output: str | None = None,
+                     depths=SUBMISSION_GRID["depths"],
+                     tree_counts=SUBMISSION_GRID["tree_counts"]) -> DataFrame:
+    """Tune on all labeled passengers, save the model with its tuning report, and publish
+    PassengerID, prediction as a delimited file with a header; returns the published file."""
+    output = output or _model_folder(spark, data_dir)
+    model = train_survival_model(read_input(spark, data_dir, "passenger_manifest"),
+                                 depths, tree_counts)
+    save_survival_model(spark, model, output)
+    published = score_pending(model.pipeline, read_input(spark, data_dir, "passenger_pending"))
+    published.write.mode("overwrite").option("header", "true").csv(f"{output}/predictions")
+    return (spark.read.option("header", "true").schema(PREDICTION_SCHEMA)
+            .csv(f"{output}/predictions"))
 
 
 def survival_feature_importance(spark: SparkSession, data_dir: str,
@@ -129,14 +153,15 @@ def survival_feature_importance(spark: SparkSession, data_dir: str,
 
 
 def survival_cv_grid_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean fold RMSE of every depth and tree-count setting and which one wins."""
-    model = train_survival_model(read_input(spark, data_dir, "passenger_manifest"))
-    best = model.tuning.best
-    rows = [(m["max_depth"], m["num_trees"], float(m["mean_rmse"]),
-             m["max_depth"] == best["max_depth"] and m["num_trees"] == best["num_trees"])
-            for m in model.tuning.metrics]
-    return spark.createDataFrame(rows, "max_depth int, num_trees int, mean_rmse double, "
-                                       "is_best boolean")
+    """Mean fold RMSE of every depth and tree-count setting and which one wins: the tuning
+    report saved with the survival model (tuned and saved first if missing)."""
+    folder = _model_folder(spark, data_dir)
+    try:
+        return spark.read.schema(TUNING_SCHEMA).parquet(f"{folder}/tuning")
+    except Exception:
+        model = train_survival_model(read_input(spark, data_dir, "passenger_manifest"))
+        save_survival_model(spark, model, folder)
+        return spark.read.schema(TUNING_SCHEMA).parquet(f"{folder}/tuning")
 
 
 def index_survival_vector(spark: SparkSession, data_dir: str) -> DataFrame:

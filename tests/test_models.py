@@ -140,3 +140,22 @@ def test_saved_model_reports(spark, small_dir, scratch):
     assert len(coefs) == fitted.numFeatures + 1
     assert any("Neighborhood" in r.feature for r in coefs)
     assert [r.coefficient for r in coefs[1:]] == pytest.approx(list(fitted.coefficients))
+
+
+def test_tuning_reports_mark_exactly_one_winner(spark):
+    from tabforge.plans import price, survival
+    trees = models.TuningResult(
+        metrics=[{"max_depth": d, "num_trees": k, "mean_rmse": r}
+                 for d, k, r in [(2, 10, 0.5), (2, 300, 0.4), (5, 10, 0.3), (5, 300, 0.45)]],
+        best={"max_depth": 5, "num_trees": 10, "mean_rmse": 0.3}, model=None)
+    rows = survival.tuning_table(spark, trees).collect()
+    assert [(r.max_depth, r.num_trees) for r in rows if r.is_best] == [(5, 10)]
+    grid = price.price_grid()
+    linear = models.TuningResult(
+        metrics=[{"index": i, "mean_rmse": float(i % 7), "params": p}
+                 for i, p in enumerate(grid)],
+        best={"index": 7}, model=None)
+    table = price.tuning_table(spark, linear)
+    assert table.count() == 132
+    assert table.where("is_best").count() == 1
+    assert table.select("reg_param", "l1_ratio", "fit_intercept").distinct().count() == 132
