@@ -7,7 +7,7 @@ the session's shared checkpoint folder and depends on the inputs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforge.functions import missing, present
@@ -219,8 +219,10 @@ def split_labeled_passengers(spark: SparkSession, data_dir: str, seed: int = 42
 
 # ---------------------------------------------------------------- validation
 
-def quarantine_reasons(df: DataFrame) -> DataFrame:
-    """(PassengerID, reason) for every failed check; repeated rows give one row."""
+def failed_checks() -> Column:
+    """Array of the checks a labeled row fails: 'sex' (Sex not exactly 'female' or 'male',
+    null included), 'pclass' (not 1, 2 or 3), 'survived' (not 0 or 1), 'age' (present but
+    negative). Null or NaN Age is not a failure."""
     spec = prep.DEFAULT_SPEC
     sex_ok = F.coalesce(F.col("Sex").isin(*spec.sex_codes.keys()), F.lit(False))
     checks = [
@@ -229,9 +231,13 @@ def quarantine_reasons(df: DataFrame) -> DataFrame:
         ("survived", ~F.coalesce(F.col("Survived").isin(0, 1), F.lit(False))),
         ("age", present("Age") & (F.col("Age") < 0)),
     ]
-    reasons = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]),
-                       lambda r: r.isNotNull())
-    return (df.select("PassengerID", F.explode(reasons).alias("reason"))
+    return F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]),
+                    lambda r: r.isNotNull())
+
+
+def quarantine_reasons(df: DataFrame) -> DataFrame:
+    """(PassengerID, reason) for every failed check; repeated rows give one row."""
+    return (df.select("PassengerID", F.explode(failed_checks()).alias("reason"))
             .dropDuplicates(["PassengerID", "reason"]))
 
 
@@ -240,18 +246,18 @@ def quarantine_unmapped_passengers(spark: SparkSession, data_dir: str,
                                    ) -> DataFrame:
     """Store valid labeled rows as the raw table and failing rows, with reasons, apart.
 
-    A row is valid when no check fails. Returns the stored (PassengerID, reason) table.
+    Each row is checked once; rows without a failed check go to ``passenger_manifest_valid``
+    and the others, with their ``reasons``, to ``passenger_quarantine``. Returns the stored
+    (PassengerID, reason) table derived from the quarantined rows.
     """
     output = _output(spark, "quarantine_unmapped_passengers", data_dir, output)
     _database(spark, database, output)
-    manifest = read_input(spark, data_dir, MANIFEST)
-    reasons = quarantine_reasons(manifest)
-    stored = replace_table(reasons, database, "passenger_quarantine_reasons",
-                           f"{output}/passenger_quarantine_reasons")
-    failing = manifest.join(stored.select("PassengerID").distinct(), "PassengerID",
-                            "left_semi")
-    replace_table(failing, database, "passenger_quarantine", f"{output}/passenger_quarantine")
-    valid = manifest.join(stored.select("PassengerID"), "PassengerID", "left_anti")
-    replace_table(valid, database, "passenger_manifest_valid",
-                  f"{output}/passenger_manifest_valid")
-    return stored
+    checked = read_input(spark, data_dir, MANIFEST).withColumn("reasons", failed_checks())
+    replace_table(checked.where(F.size("reasons") == 0).drop("reasons"), database,
+                  "passenger_manifest_valid", f"{output}/passenger_manifest_valid")
+    failing = replace_table(checked.where(F.size("reasons") > 0), database,
+                            "passenger_quarantine", f"{output}/passenger_quarantine")
+    reasons = (failing.select("PassengerID", F.explode("reasons").alias("reason"))
+               .dropDuplicates(["PassengerID", "reason"]))
+    return replace_table(reasons, database, "passenger_quarantine_reasons",
+                         f"{output}/passenger_quarantine_reasons")

@@ -178,6 +178,19 @@ def price_coefficients_by_feature(spark: SparkSession, data_dir: str,
     return spark.createDataFrame(rows, "slot int, feature string, coefficient double")
 
 
+def price_residuals_by_neighborhood(spark: SparkSession, data_dir: str,
+                                    model_path: str | None = None) -> DataFrame:
+    """Errors of the saved price model on the sales per neighborhood and sale year: sales,
+    mean residual (actual minus predicted) and RMSE, to find where the model is weakest."""
+    model = saved_price_model(spark, data_dir, model_path)
+    scored = model.transform(training_rows(read_input(spark, data_dir, "house_sales")))
+    residual = F.col(LABEL) - F.col("prediction")
+    return scored.groupBy("Neighborhood", "YrSold").agg(
+        F.count(F.lit(1)).alias("sales"),
+        F.avg(residual).cast("double").alias("mean_residual"),
+        F.sqrt(F.avg(residual * residual)).cast("double").alias("rmse"))
+
+
 def fit_price_elastic_net(spark: SparkSession, data_dir: str, reg: float = 0.1,
                           l1_ratio: float = 0.5) -> DataFrame:
     """Intercept and raw-unit coefficients of one elastic-net fit of SalePrice on the three

@@ -152,6 +152,33 @@ def survival_feature_importance(spark: SparkSession, data_dir: str,
     return spark.createDataFrame(rows, "slot int, feature string, importance double")
 
 
+def survival_prediction_drift(spark: SparkSession, data_dir: str,
+                              model_path: str | None = None) -> DataFrame:
+    """Per class and recoded Sex: labeled passengers and their survival rate next to the
+    passengers to score and the share the saved model predicts to survive, to catch
+    scoring drift. A group present on one side only has nulls for the other."""
+    keys = ["Pclass", "Sex"]
+    labeled = prep.prepare_training(read_input(spark, data_dir, "passenger_manifest"))
+    known = labeled.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("labeled"),
+        F.avg("Survived").cast("double").alias("labeled_survival_rate"))
+    prepared = prep.prepare_scoring(read_input(spark, data_dir, "passenger_pending"))
+    features = prepared.select(
+        F.col("Pclass").alias("_class"), F.col("Sex").alias("_sex"),
+        *[(prep.sex_as_double() if c == "Sex" else F.col(c).cast("double")).alias(c)
+          for c in FEATURES]).withColumn("_complete", prep.complete_features())
+    scored = saved_survival_model(spark, data_dir, model_path).transform(features)
+    predicted = scored.groupBy(F.col("_class").alias("Pclass"), F.col("_sex").alias("Sex")).agg(
+        F.count(F.lit(1)).alias("pending"),
+        F.avg(F.when(F.col("_complete"), threshold("score")).otherwise(F.lit(0)))
+        .cast("double").alias("predicted_survival_rate"))
+    # Both sides hold one row per group.
+    cond = [known[k].eqNullSafe(predicted[k]) for k in keys]
+    return known.join(predicted, cond, "full_outer").select(
+        *[F.coalesce(known[k], predicted[k]).alias(k) for k in keys],
+        "labeled", "labeled_survival_rate", "pending", "predicted_survival_rate")
+
+
 def survival_cv_grid_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean fold RMSE of every depth and tree-count setting and which one wins: the tuning
     report saved with the survival model (tuned and saved first if missing)."""

@@ -40,19 +40,39 @@ def query_views(spark: SparkSession, sql: str, **frames: DataFrame) -> DataFrame
     return spark.sql(sql)
 
 
+def _point_table(spark: SparkSession, database: str, name: str, location: str,
+                 schema, fmt: str) -> None:
+    """Make ``database.name`` an external table over ``location`` in one catalog step."""
+    full = qualified(database, name)
+    if table_exists(spark, database, name):
+        stored = [(f.name, f.dataType) for f in spark.table(full).schema.fields]
+        if stored == [(f.name, f.dataType) for f in schema.fields]:
+            spark.sql(f"ALTER TABLE {full} SET LOCATION '{location}'")
+            spark.catalog.refreshTable(full)
+            return
+        # A changed schema needs a new definition; dropping an external table keeps files.
+        spark.sql(f"DROP TABLE {full}")
+    columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(f"CREATE TABLE {full} ({columns}) USING {fmt} LOCATION '{location}'")
+
+
 def replace_table(df: DataFrame, database: str, name: str, path: str | None = None,
                   fmt: str = "parquet") -> DataFrame:
     """Replace the stored table ``database.name`` with ``df`` and return the stored table.
 
-    With ``path`` the table's files live there (an external table), so the output location
-    is the caller's choice. Rerunning with the same input leaves the same table, never a
-    doubled one. ``df`` must not read the table it replaces.
+    With ``path`` the rows go to a new version folder below it and the table is then
+    pointed at that folder in one catalog step: readers see the old or the new table, never
+    a half-written one, and no earlier files are deleted. Without ``path`` Spark manages the
+    table's folder and overwrites it. Rerunning with the same input leaves the same table,
+    never a doubled one.
     """
     spark = df.sparkSession
-    writer = df.write.mode("overwrite").format(fmt)
-    if path:
-        writer = writer.option("path", path)
-    writer.saveAsTable(qualified(database, name))
+    if not path:
+        df.write.mode("overwrite").format(fmt).saveAsTable(qualified(database, name))
+        return read_table(spark, database, name)
+    version = f"{path.rstrip('/')}/version={uuid.uuid4().hex}"
+    df.write.mode("errorifexists").format(fmt).save(version)
+    _point_table(spark, database, name, version, df.schema, fmt)
     return read_table(spark, database, name)
 
 
@@ -77,13 +97,5 @@ def merge_by_key(delivery: DataFrame, database: str, name: str, keys: list[str],
         merged = incoming
     version = f"{root.rstrip('/')}/{name}/version={uuid.uuid4().hex}"
     merged.write.mode("errorifexists").format(fmt).save(version)
-    full = qualified(database, name)
-    columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}"
-                        for f in merged.schema.fields)
-    if table_exists(spark, database, name):
-        spark.sql(f"ALTER TABLE {full} SET LOCATION '{version}'")
-        spark.catalog.refreshTable(full)
-    else:
-        spark.sql(f"CREATE TABLE {full} ({columns}) USING {fmt} LOCATION '{version}'")
+    _point_table(spark, database, name, version, merged.schema, fmt)
     return read_table(spark, database, name)
-

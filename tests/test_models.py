@@ -141,6 +141,20 @@ def test_saved_model_reports(spark, small_dir, scratch):
     assert any("Neighborhood" in r.feature for r in coefs)
     assert [r.coefficient for r in coefs[1:]] == pytest.approx(list(fitted.coefficients))
 
+    drift = survival.survival_prediction_drift(spark, small_dir, f"{scratch}/survival")
+    rows = drift.collect()
+    manifest = read_input(spark, small_dir, "passenger_manifest")
+    pending = read_input(spark, small_dir, "passenger_pending")
+    assert sum(r.labeled or 0 for r in rows) == manifest.count()
+    assert sum(r.pending or 0 for r in rows) == pending.count()
+    assert all(0 <= r.predicted_survival_rate <= 1 for r in rows if r.pending)
+
+    residuals = price.price_residuals_by_neighborhood(spark, small_dir, f"{scratch}/price")
+    res = residuals.collect()
+    assert sum(r.sales for r in res) == price.training_rows(
+        read_input(spark, small_dir, "house_sales")).count()
+    assert all(r.rmse + 1e-6 >= abs(r.mean_residual) for r in res)
+
 
 def test_tuning_reports_mark_exactly_one_winner(spark):
     from tabforge.plans import price, survival
