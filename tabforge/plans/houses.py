@@ -100,12 +100,21 @@ def unseen_listing_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing_counts.join(seen, cond, "left_anti")
 
 
+# Relative standard error of the distinct-count sketch (HyperLogLog++ with 4096 registers):
+# a 5% error bound then lies several standard errors out.
+CARDINALITY_RSD = 0.02
+
+
 def category_cardinality_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct non-null values per category column, on sales and listings."""
+    """Approximate distinct non-null values per category column, on sales and listings.
+
+    One scan per table; each column keeps a fixed-size sketch, so memory does not grow with
+    the number of distinct values.
+    """
     def table(name: str) -> DataFrame:
         df = read_input(spark, data_dir, name)
         return unpivot_stats(df, ALL_CATEGORIES, {
-            "approx_distinct": lambda c: F.approx_count_distinct(text_of(c), 0.01)},
+            "approx_distinct": lambda c: F.approx_count_distinct(text_of(c), CARDINALITY_RSD)},
             label={"table_name": F.lit(name)})
     return table(SALES).unionByName(table(LISTINGS))
 
