@@ -12,8 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text that reads as a decimal number: optional sign, digits, optional fraction, with
-# surrounding white space allowed. Anything else (including 'NA' and empty text) is missing.
-DECIMAL_TEXT = r"^\s*([+-]?[0-9]+(\.[0-9]+)?)\s*$"
+# surrounding ASCII white space (space, tab, line feed, carriage return, form feed,
+# vertical tab) allowed. Anything else (including 'NA' and empty text) is missing.
+DECIMAL_TEXT = r"^[ \t\n\r\f\x0B]*([+-]?[0-9]+(\.[0-9]+)?)[ \t\n\r\f\x0B]*$"
 
 
 def as_col(c: str | Column) -> Column:

@@ -1,2 +1,2 @@
-SELECT Id, coalesce(CASE WHEN regexp_matches(TotalBsmtSF, '^\s*([+-]?[0-9]+(\.[0-9]+)?)\s*$') THEN CAST(trunc(CAST(regexp_extract(TotalBsmtSF, '^\s*([+-]?[0-9]+(\.[0-9]+)?)\s*$', 1) AS DOUBLE)) AS INTEGER) END, 1046) AS TotalBsmtSF
+SELECT Id, coalesce(CASE WHEN regexp_matches(TotalBsmtSF, '^[ \t\n\r\f\x0B]*([+-]?[0-9]+(\.[0-9]+)?)[ \t\n\r\f\x0B]*$') THEN CAST(trunc(CAST(regexp_extract(TotalBsmtSF, '^[ \t\n\r\f\x0B]*([+-]?[0-9]+(\.[0-9]+)?)[ \t\n\r\f\x0B]*$', 1) AS DOUBLE)) AS INTEGER) END, 1046) AS TotalBsmtSF
 FROM house_listings

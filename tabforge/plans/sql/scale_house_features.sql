@@ -1,8 +1,8 @@
 WITH s AS (
-  SELECT stddev_samp(GrLivArea) AS g, stddev_samp(CASE WHEN regexp_matches(TotalBsmtSF, '^\s*([+-]?[0-9]+(\.[0-9]+)?)\s*$') THEN CAST(trunc(CAST(regexp_extract(TotalBsmtSF, '^\s*([+-]?[0-9]+(\.[0-9]+)?)\s*$', 1) AS DOUBLE)) AS INTEGER) END) AS b,
+  SELECT stddev_samp(GrLivArea) AS g, stddev_samp(CASE WHEN regexp_matches(TotalBsmtSF, '^[ \t\n\r\f\x0B]*([+-]?[0-9]+(\.[0-9]+)?)[ \t\n\r\f\x0B]*$') THEN CAST(trunc(CAST(regexp_extract(TotalBsmtSF, '^[ \t\n\r\f\x0B]*([+-]?[0-9]+(\.[0-9]+)?)[ \t\n\r\f\x0B]*$', 1) AS DOUBLE)) AS INTEGER) END) AS b,
     stddev_samp(LotArea) AS l FROM house_sales
 ), x AS (
-  SELECT Id, GrLivArea, coalesce(CASE WHEN regexp_matches(TotalBsmtSF, '^\s*([+-]?[0-9]+(\.[0-9]+)?)\s*$') THEN CAST(trunc(CAST(regexp_extract(TotalBsmtSF, '^\s*([+-]?[0-9]+(\.[0-9]+)?)\s*$', 1) AS DOUBLE)) AS INTEGER) END, 1046) AS TotalBsmtSF, LotArea
+  SELECT Id, GrLivArea, coalesce(CASE WHEN regexp_matches(TotalBsmtSF, '^[ \t\n\r\f\x0B]*([+-]?[0-9]+(\.[0-9]+)?)[ \t\n\r\f\x0B]*$') THEN CAST(trunc(CAST(regexp_extract(TotalBsmtSF, '^[ \t\n\r\f\x0B]*([+-]?[0-9]+(\.[0-9]+)?)[ \t\n\r\f\x0B]*$', 1) AS DOUBLE)) AS INTEGER) END, 1046) AS TotalBsmtSF, LotArea
   FROM house_listings
 )
 SELECT Id,
