@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 # Text that reads as a decimal number: optional sign, digits, optional fraction, with
 # surrounding ASCII white space (space, tab, line feed, carriage return, form feed,
 # vertical tab) allowed. Anything else (including 'NA' and empty text) is missing.
-DECIMAL_TEXT = r"^[ \t\n\r\f\x0B]*([+-]?[0-9]+(\.[0-9]+)?)[ \t\n\r\f\x0B]*$"
+# \z anchors at the very end (a Java $ would also match before a final line break).
+DECIMAL_TEXT = r"^[ \t\n\r\f\x0B]*([+-]?[0-9]+(\.[0-9]+)?)[ \t\n\r\f\x0B]*\z"
 
 
 def as_col(c: str | Column) -> Column:

@@ -138,8 +138,9 @@ def present_value_summary(df: DataFrame, cols: Sequence[str],
     }, label=label)
 
 
-# Text that counts as a placeholder for a missing value: empty, white space only, or 'NA'.
-MISSING_TEXT = r"^\s*$"
+# Text that counts as a placeholder for a missing value: empty, ASCII white space only
+# (space, tab, line feed, carriage return, form feed, vertical tab), or 'NA'.
+MISSING_TEXT = r"^[ \t\n\r\f\x0B]*\z"
 MISSING_TOKEN = "NA"
 
 

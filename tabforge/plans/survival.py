@@ -19,7 +19,7 @@ from tabforge.operators.features import assembler, index_vector, vector_category
 from tabforge.operators.models import TuningResult, tune_boosted_trees
 from tabforge.operators.ordering import split_rows
 from tabforge.plans import survival_prep as prep
-from tabforge.session import job_dir
+from tabforge.session import checkpoint_base, job_dir
 from tabforge.sources import read_input
 
 LABEL = "Survived"
@@ -215,7 +215,10 @@ def survival_holdout_experiment(spark: SparkSession, data_dir: str, seed: int =
     constant baseline 0.
     """
     labeled = labeled_features(read_input(spark, data_dir, "passenger_manifest"))
-    sides = split_rows(labeled, 0.7, seed).persist()
+    # The split is written to the shared checkpoint folder once, so both sides are read
+    # from the same rows even if executors are lost later.
+    checkpoint_base(spark)
+    sides = split_rows(labeled, 0.7, seed).checkpoint(eager=True)
     train = sides.where(F.col("side") == "train").drop("side")
     holdout = sides.where(F.col("side") == "holdout").drop("side")
     assemble, indexer = fit_layout(train)

@@ -185,3 +185,11 @@ def test_sex_as_double_only_maps_codes(spark, mapping):
     df = spark.createDataFrame([("1",), ("0",), (" 1",), ("F",), (None,)], "Sex string")
     out = df.select(prep.sex_as_double(prep.SurvivalPrepSpec(sex_codes=mapping))).collect()
     assert [r[0] for r in out] == [1.0, 0.0, None, None, None]
+
+
+def test_missing_report_counts_placeholder_text(spark):
+    # Made-up text values: placeholders, white space and look-alikes.
+    values = [("NA",), ("",), (" \t",), ("na",), ("\x85",), ("x",), (None,), (" NA ",)]
+    df = spark.createDataFrame(values, "t string")
+    row = profile.missing_report(df, "t").first()
+    assert (row.rows, row.nulls, row.nans, row.missing_text) == (8, 1, 0, 3)

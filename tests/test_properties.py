@@ -29,7 +29,7 @@ texts = st.one_of(
     st.none(),
     st.from_regex(r"\s{0,2}[+-]?[0-9]{1,6}(\.[0-9]{1,3})?\s{0,2}", fullmatch=True),
     st.sampled_from(["NA", "", " ", "1e3", "Infinity", "NaN", "--1", "1.", ".5", "1,000",
-                     "\x0b7\t", "\x857", "\u00a07", "7\n"]),
+                     "\x0b7\t", "\x857", "\u00a07", "7\n", "0\x85", "7\u2028"]),
     st.text(max_size=6),
 )
 
