@@ -65,8 +65,9 @@ def first_passengers_by_id(spark: SparkSession, data_dir: str, n: int = 20) -> D
 def fare_quantiles_by_class_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate fare quartiles per class over present fares, to judge the fixed fill."""
     df = read_input(spark, data_dir, MANIFEST)
+    # Rank error at most n / 10000: ten times inside the n / 1000 the report needs.
     return approx_group_quantiles(df, ["Pclass"], "Fare", [0.25, 0.5, 0.75],
-                                  ["fare_q25", "fare_q50", "fare_q75"], accuracy=100_000,
+                                  ["fare_q25", "fare_q50", "fare_q75"], accuracy=10_000,
                                   count_name="fares")
 
 
@@ -79,8 +80,9 @@ def _recoded(df: DataFrame) -> DataFrame:
 def group_median_age_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median of present ages per class and recoded Sex, ordered by Sex, Pclass."""
     df = _recoded(read_input(spark, data_dir, MANIFEST))
+    # Rank error at most n / 20000: half the n / 10000 the estimate may be off by.
     medians = approx_group_quantiles(df, ["Pclass", "Sex"], "Age", [0.5], ["median_age"],
-                                     accuracy=100_000)
+                                     accuracy=20_000)
     return medians.orderBy(F.col("Sex").asc_nulls_first(), F.col("Pclass").asc_nulls_first())
 
 
