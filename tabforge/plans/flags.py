@@ -123,7 +123,7 @@ def select_flag_features_chi_square(spark: SparkSession, data_dir: str, k: int =
     output = output or job_dir(spark, "select_flag_features_chi_square", data_dir)
     assembled, features = _chi_square_input(read_input(spark, data_dir, FLAGS))
     ranking = _ranking(spark, assembled, features)
-    chosen = ranking.where(F.col("rank") <= k).orderBy("slot")
+    chosen = ranking.where(F.col("rank") <= int(k)).orderBy("slot")
     slots = [r.slot for r in chosen.select("slot").collect()]
     reduced = select_slots(assembled, "features", slots, "selected_features")
     reduced.select("ID", LABEL, "selected_features").write.mode("overwrite").parquet(

@@ -59,7 +59,7 @@ def passenger_side_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_passengers_by_id(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` pending passengers with the smallest PassengerID, raw (a top-n report)."""
-    return limit_rows(read_input(spark, data_dir, PENDING), n, ["PassengerID"])
+    return limit_rows(read_input(spark, data_dir, PENDING), int(n), ["PassengerID"])
 
 
 def fare_quantiles_by_class_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,7 +216,7 @@ def split_labeled_passengers(spark: SparkSession, data_dir: str, seed: int = 42
                              ) -> DataFrame:
     """Prepared labeled rows, each tagged 'train' (probability 0.7) or 'holdout'."""
     prepared = prep.prepare_training(read_input(spark, data_dir, MANIFEST))
-    return split_rows(prepared, 0.7, seed)
+    return split_rows(prepared, 0.7, int(seed))
 
 
 # ---------------------------------------------------------------- validation

@@ -218,13 +218,13 @@ def survival_holdout_experiment(spark: SparkSession, data_dir: str, seed: int =
     # The split is written to the shared checkpoint folder once, so both sides are read
     # from the same rows even if executors are lost later.
     checkpoint_base(spark)
-    sides = split_rows(labeled, 0.7, seed).checkpoint(eager=True)
+    sides = split_rows(labeled, 0.7, int(seed)).checkpoint(eager=True)
     train = sides.where(F.col("side") == "train").drop("side")
     holdout = sides.where(F.col("side") == "holdout").drop("side")
     assemble, indexer = fit_layout(train)
     vectors = indexer.transform(assemble.transform(train)).select("features", LABEL)
     tuning = tune_boosted_trees(vectors, LABEL, HOLDOUT_GRID["depths"],
-                                HOLDOUT_GRID["tree_counts"], 3, seed)
+                                HOLDOUT_GRID["tree_counts"], 3, int(seed))
     pipeline = PipelineModel(stages=[assemble, indexer, tuning.model.setPredictionCol("score")])
     scored = pipeline.transform(holdout)
     return scored.select(F.col(LABEL).cast("double").alias(LABEL), *FEATURES,
