@@ -15,4 +15,4 @@ Layout:
 - ``streaming``: Structured Streaming versions of the ingestion, profiling and scoring jobs.
 """
 
-__version__ = "0.3.0"
+__version__ = "0.4.0"

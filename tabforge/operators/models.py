@@ -251,8 +251,9 @@ def fit_and_score(stages, train: DataFrame, df: DataFrame) -> DataFrame:
 
 def prediction_table(df: DataFrame, key: str, output: str, prediction: str = "prediction",
                      path: str | None = None) -> DataFrame:
-    """Publish key and prediction; with ``path``, also as a delimited file with a header."""
+    """Publish key and prediction; with ``path`` (a new folder), also as a delimited file
+    with a header."""
     table = df.select(F.col(key), F.col(prediction).alias(output))
     if path:
-        table.write.mode("overwrite").option("header", "true").csv(path)
+        table.write.mode("errorifexists").option("header", "true").csv(path)
     return table

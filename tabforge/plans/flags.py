@@ -13,6 +13,7 @@ from tabforge.operators.features import (assemble_features, chi_square_scores,
 from tabforge.operators.profile import column_profile
 from tabforge.session import job_dir
 from tabforge.sources import read_input
+from tabforge.sources.versions import new_version
 
 FLAGS = "flag_matrix"
 METRICS = "metric_flags"
@@ -117,8 +118,8 @@ def select_flag_features_chi_square(spark: SparkSession, data_dir: str, k: int =
                                     output: str | None = None) -> DataFrame:
     """The ``k`` flags most dependent on Target, in slot order, with their test results.
 
-    The reduced vector of every usable row (ID, Target, selected_features) is written to
-    ``<output>/reduced`` for model input.
+    The reduced vector of every usable row (ID, Target, selected_features) is written to a
+    new version folder below ``<output>/reduced`` for model input.
     """
     output = output or job_dir(spark, "select_flag_features_chi_square", data_dir)
     assembled, features = _chi_square_input(read_input(spark, data_dir, FLAGS))
@@ -126,6 +127,6 @@ def select_flag_features_chi_square(spark: SparkSession, data_dir: str, k: int =
     chosen = ranking.where(F.col("rank") <= int(k)).orderBy("slot")
     slots = [r.slot for r in chosen.select("slot").collect()]
     reduced = select_slots(assembled, "features", slots, "selected_features")
-    reduced.select("ID", LABEL, "selected_features").write.mode("overwrite").parquet(
-        f"{output}/reduced")
+    reduced.select("ID", LABEL, "selected_features").write.parquet(
+        new_version(f"{output}/reduced"))
     return chosen.select("slot", "feature", "statistic", "dof", "p_value")

@@ -22,6 +22,7 @@ from tabforge.operators.models import cross_validate, elastic_net, fit_elastic_n
 from tabforge.plans.houses import AREA_COLUMNS, BASEMENT_FILL, with_basement_area
 from tabforge.session import job_dir
 from tabforge.sources import read_input
+from tabforge.sources.versions import latest_version, new_version
 
 LABEL = "SalePrice"
 INDEXED = ["Neighborhood", "YearBuilt", "MoSold", "YrSold", "CentralAir", "Condition1"]
@@ -82,11 +83,6 @@ def tune_price_model(sales: DataFrame, folds: int = 3, parallelism: int = 8):
                           parallelism=parallelism)
 
 
-def load_pipeline(path: str) -> PipelineModel:
-    """Load a saved price model, feature stages included."""
-    return PipelineModel.load(path)
-
-
 PRICE_SCHEMA = T.StructType([T.StructField("Id", T.LongType()),
                              T.StructField(LABEL, T.DoubleType())])
 
@@ -112,9 +108,21 @@ def tuning_table(spark: SparkSession, tuning) -> DataFrame:
 
 
 def save_price_model(spark: SparkSession, tuning, folder: str) -> None:
-    """Save the fitted pipeline (``<folder>/model``) and its tuning report (``/tuning``)."""
-    tuning.model.write().overwrite().save(f"{folder}/model")
-    tuning_table(spark, tuning).write.mode("overwrite").parquet(f"{folder}/tuning")
+    """Save the fitted pipeline and its tuning report as new versions below ``folder``
+    (``model/`` and ``tuning/``); earlier versions stay."""
+    tuning.model.write().save(new_version(f"{folder}/model"))
+    tuning_table(spark, tuning).write.parquet(new_version(f"{folder}/tuning"))
+
+
+def latest_model(spark: SparkSession, folder: str) -> PipelineModel | None:
+    """The newest complete price model saved below ``folder``, or None."""
+    path = latest_version(spark, f"{folder}/model", "metadata/part-*")
+    if not path:
+        return None
+    try:
+        return PipelineModel.load(path)
+    except Exception:
+        return None
 
 
 def _model_folder(spark: SparkSession, data_dir: str) -> str:
@@ -128,12 +136,12 @@ def saved_price_model(spark: SparkSession, data_dir: str, path: str | None = Non
     if path:
         return PipelineModel.load(path)
     folder = _model_folder(spark, data_dir)
-    try:
-        return PipelineModel.load(f"{folder}/model")
-    except Exception:
+    saved = latest_model(spark, folder)
+    if saved is None:
         save_price_model(spark, tune_price_model(read_input(spark, data_dir, "house_sales")),
                          folder)
-        return PipelineModel.load(f"{folder}/model")
+        saved = latest_model(spark, folder)
+    return saved
 
 
 def predict_house_price(spark: SparkSession, data_dir: str, output: str | None = None
@@ -144,21 +152,19 @@ def predict_house_price(spark: SparkSession, data_dir: str, output: str | None =
     tuning = tune_price_model(read_input(spark, data_dir, "house_sales"))
     save_price_model(spark, tuning, output)
     published = score_listings(tuning.model, read_input(spark, data_dir, "house_listings"))
-    published.write.mode("overwrite").option("header", "true").csv(f"{output}/predictions")
-    return spark.read.option("header", "true").schema(PRICE_SCHEMA).csv(
-        f"{output}/predictions")
+    target = new_version(f"{output}/predictions")
+    published.write.option("header", "true").csv(target)
+    return spark.read.option("header", "true").schema(PRICE_SCHEMA).csv(target)
 
 
 def price_cv_grid_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean 3-fold RMSE of each of the 132 settings, with the winner marked: the tuning
     report saved with the price model (tuned and saved first if missing)."""
     folder = _model_folder(spark, data_dir)
-    try:
-        return spark.read.schema(TUNING_SCHEMA).parquet(f"{folder}/tuning")
-    except Exception:
+    if latest_version(spark, f"{folder}/tuning") is None:
         save_price_model(spark, tune_price_model(read_input(spark, data_dir, "house_sales")),
                          folder)
-        return spark.read.schema(TUNING_SCHEMA).parquet(f"{folder}/tuning")
+    return spark.read.schema(TUNING_SCHEMA).parquet(latest_version(spark, f"{folder}/tuning"))
 
 
 def price_coefficients_by_feature(spark: SparkSession, data_dir: str,

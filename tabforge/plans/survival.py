@@ -21,6 +21,7 @@ from tabforge.operators.ordering import split_rows
 from tabforge.plans import survival_prep as prep
 from tabforge.session import checkpoint_base, job_dir
 from tabforge.sources import read_input
+from tabforge.sources.versions import latest_version, new_version
 
 LABEL = "Survived"
 FEATURES = list(prep.DEFAULT_SPEC.features)
@@ -81,11 +82,6 @@ def score_pending(pipeline: PipelineModel, pending: DataFrame) -> DataFrame:
     return scored.select("PassengerID", prediction.alias("prediction"))
 
 
-def load_pipeline(path: str) -> PipelineModel:
-    """Load a saved survival model, feature stages included."""
-    return PipelineModel.load(path)
-
-
 PREDICTION_SCHEMA = T.StructType([T.StructField("PassengerID", T.LongType()),
                                   T.StructField("prediction", T.IntegerType())])
 
@@ -103,9 +99,21 @@ def tuning_table(spark: SparkSession, tuning: TuningResult) -> DataFrame:
 
 
 def save_survival_model(spark: SparkSession, model: SurvivalModel, folder: str) -> None:
-    """Save the fitted pipeline (``<folder>/model``) and its tuning report (``/tuning``)."""
-    model.pipeline.write().overwrite().save(f"{folder}/model")
-    tuning_table(spark, model.tuning).write.mode("overwrite").parquet(f"{folder}/tuning")
+    """Save the fitted pipeline and its tuning report as new versions below ``folder``
+    (``model/`` and ``tuning/``); earlier versions stay."""
+    model.pipeline.write().save(new_version(f"{folder}/model"))
+    tuning_table(spark, model.tuning).write.parquet(new_version(f"{folder}/tuning"))
+
+
+def latest_model(spark: SparkSession, folder: str) -> PipelineModel | None:
+    """The newest complete survival model saved below ``folder``, or None."""
+    path = latest_version(spark, f"{folder}/model", "metadata/part-*")
+    if not path:
+        return None
+    try:
+        return PipelineModel.load(path)
+    except Exception:
+        return None
 
 
 def _model_folder(spark: SparkSession, data_dir: str) -> str:
@@ -119,12 +127,12 @@ def saved_survival_model(spark: SparkSession, data_dir: str, path: str | None =
     if path:
         return PipelineModel.load(path)
     folder = _model_folder(spark, data_dir)
-    try:
-        return PipelineModel.load(f"{folder}/model")
-    except Exception:
-        model = train_survival_model(read_input(spark, data_dir, "passenger_manifest"))
-        save_survival_model(spark, model, folder)
-        return PipelineModel.load(f"{folder}/model")
+    saved = latest_model(spark, folder)
+    if saved is None:
+        save_survival_model(spark, train_survival_model(
+            read_input(spark, data_dir, "passenger_manifest")), folder)
+        saved = latest_model(spark, folder)
+    return saved
 
 
 def predict_survival(spark: SparkSession, data_dir: str, output: str | None = None,
@@ -137,9 +145,9 @@ def predict_survival(spark: SparkSession, data_dir: str, output: str | None = No
                                  depths, tree_counts)
     save_survival_model(spark, model, output)
     published = score_pending(model.pipeline, read_input(spark, data_dir, "passenger_pending"))
-    published.write.mode("overwrite").option("header", "true").csv(f"{output}/predictions")
-    return (spark.read.option("header", "true").schema(PREDICTION_SCHEMA)
-            .csv(f"{output}/predictions"))
+    target = new_version(f"{output}/predictions")
+    published.write.option("header", "true").csv(target)
+    return spark.read.option("header", "true").schema(PREDICTION_SCHEMA).csv(target)
 
 
 def survival_feature_importance(spark: SparkSession, data_dir: str,
@@ -183,12 +191,10 @@ def survival_cv_grid_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean fold RMSE of every depth and tree-count setting and which one wins: the tuning
     report saved with the survival model (tuned and saved first if missing)."""
     folder = _model_folder(spark, data_dir)
-    try:
-        return spark.read.schema(TUNING_SCHEMA).parquet(f"{folder}/tuning")
-    except Exception:
-        model = train_survival_model(read_input(spark, data_dir, "passenger_manifest"))
-        save_survival_model(spark, model, folder)
-        return spark.read.schema(TUNING_SCHEMA).parquet(f"{folder}/tuning")
+    if latest_version(spark, f"{folder}/tuning") is None:
+        save_survival_model(spark, train_survival_model(
+            read_input(spark, data_dir, "passenger_manifest")), folder)
+    return spark.read.schema(TUNING_SCHEMA).parquet(latest_version(spark, f"{folder}/tuning"))
 
 
 def index_survival_vector(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,7 +81,7 @@ def test_survival_predictions_beat_the_majority_class(spark, mid_dir, scratch):
     pending = read_input(spark, mid_dir, "passenger_pending")
     assert published.count() == pending.count()
     assert published.select("PassengerID").distinct().count() == pending.count()
-    model = survival.load_pipeline(f"{scratch}/model")
+    model = survival.latest_model(spark, scratch)
     manifest = read_input(spark, mid_dir, "passenger_manifest")
     labeled = survival.score_pending(model, manifest).join(
         manifest.select("PassengerID", "Survived").dropDuplicates(["PassengerID"]),
@@ -107,7 +107,7 @@ def test_price_model_beats_the_spread_and_is_finite(spark, mid_dir, scratch):
     listings = read_input(spark, mid_dir, "house_listings")
     assert published.count() == listings.count()
     assert published.where(F.isnan("SalePrice") | F.col("SalePrice").isNull()).count() == 0
-    model = price.load_pipeline(f"{scratch}/model")
+    model = price.latest_model(spark, scratch)
     sales = read_input(spark, mid_dir, "house_sales")
     scored = model.transform(price.training_rows(sales))
     rmse = scored.agg(F.sqrt(F.avg((F.col("prediction") - F.col("SalePrice")) ** 2))).first()[0]

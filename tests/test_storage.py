@@ -71,3 +71,18 @@ def test_quarantine_splits_valid_and_failing_rows(spark, odd_dir, scratch):
     assert valid.count() + failing.count() == total
     assert valid.join(reasons, "PassengerID", "inner").count() == 0
     assert valid.where(~F.col("Sex").isin("female", "male")).count() == 0
+
+
+def test_latest_version_skips_incomplete_versions(spark, scratch):
+    from tabforge.sources.versions import latest_version, new_version
+    assert latest_version(spark, f"{scratch}/out") is None
+    first = new_version(f"{scratch}/out")
+    spark.range(3).write.parquet(first)
+    second = new_version(f"{scratch}/out")
+    spark.range(5).write.parquet(second)
+    assert first < second
+    assert latest_version(spark, f"{scratch}/out") == second
+    # A version whose write never committed holds no data files and is never picked.
+    spark.range(1).limit(0).write.parquet(f"{new_version(f'{scratch}/out')}/_temporary")
+    assert latest_version(spark, f"{scratch}/out") == second
+    assert spark.read.parquet(latest_version(spark, f"{scratch}/out")).count() == 5
