@@ -40,6 +40,21 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse, up to the n-th."""
+    if n <= SLICE_BYTES:
+        return _POWERS, _INVERSES
+    return _powers(_BASE, n + 1), _powers(pow(_BASE, -1, 1 << 64), n + 1)
+
+
+def combine_runs(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash per run of values, the same wherever the run stands."""
+    powers, inverses = _power_tables(len(values))
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * powers[:len(values)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverses[starts])
+
+
 @dataclass
 class Texts:
     """Some rows' texts: their bytes, and the bounds of each text and each word in them.
@@ -62,13 +77,8 @@ class Texts:
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
         """One 64-bit hash per stretch of bytes, the same wherever the stretch stands."""
-        n = len(self.data)
-        powers, inverses = (_POWERS, _INVERSES) if n <= SLICE_BYTES else (
-            _powers(_BASE, n + 1), _powers(pow(_BASE, -1, 1 << 64), n + 1))
         data = LOWER[self.data] if lower else self.data
-        sums = np.zeros(n + 1, np.uint64)
-        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[:n], out=sums[1:])
-        return mix((sums[ends] - sums[starts]) * inverses[starts])
+        return combine_runs(data.astype(np.uint64) + np.uint64(1), starts, ends)
 
     def take(self, rows: np.ndarray) -> Texts:
         """The texts of some rows only, in ascending order, as if read alone."""
