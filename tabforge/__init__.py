@@ -12,7 +12,8 @@ Layout:
 - ``operators``: reusable DataFrame operators (cleaning, profiling, quantiles, joins,
   ordering, features, models).
 - ``plans``: the end-to-end jobs, each a function of ``(spark, data_dir)``.
+- ``llm`` (optional): operators that turn raw text into training data.
 - ``streaming``: Structured Streaming versions of the ingestion, profiling and scoring jobs.
 """
 
-__version__ = "0.4.0"
+__version__ = "0.5.0"

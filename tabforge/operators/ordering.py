@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabforge.functions import as_col
+from tabforge.session import checkpoint_base
 
 # Low 33 bits of monotonically_increasing_id: the row's place inside its partition.
 _ROW_IN_PARTITION_MASK = (1 << 33) - 1
@@ -37,13 +38,16 @@ def assign_positions(df: DataFrame, keys: Sequence[str | Column], name: str = "p
     A window over the whole table would put every row into one task. Instead the rows are
     range-partitioned and sorted; each partition's row count (a table with one row per
     partition) gives its starting offset, and a row's position is that offset plus its
-    place inside the partition. The sorted shuffle is shared by both branches.
+    place inside the partition. The partitioned rows are checkpointed, so that both are
+    taken from the same partitions.
     """
     orders = _orders(keys)
     ranged = (df.repartitionByRange(*orders).sortWithinPartitions(*orders)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_row", F.monotonically_increasing_id()
                           .bitwiseAND(F.lit(_ROW_IN_PARTITION_MASK))))
+    checkpoint_base(df.sparkSession)
+    ranged = ranged.checkpoint()
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     starts = sizes.select(
         F.col("_pid").alias("_spid"),
@@ -56,16 +60,18 @@ def assign_positions(df: DataFrame, keys: Sequence[str | Column], name: str = "p
     return joined.select(position, *[F.col(c) for c in df.columns])
 
 
-def split_rows(df: DataFrame, train_fraction: float = 0.7, seed: int = 42,
-               side: str = "side", names: tuple[str, str] = ("train", "holdout")
-               ) -> DataFrame:
+def split_rows(df: DataFrame, keys: Sequence[str], train_fraction: float = 0.7,
+               seed: int = 42, side: str = "side",
+               names: tuple[str, str] = ("train", "holdout")) -> DataFrame:
     """Tag each row independently: ``names[0]`` with probability ``train_fraction``.
 
-    One pass and no shuffle; every row keeps its place and gains the side. The tag is a
-    seeded per-partition random stream, so the same seed on the same input (read the same
-    way) gives the same split, including when a lost task is recomputed.
+    The tag is a hash of the seed, the row's ``keys`` and its number among the rows that share
+    them, so copies are split independently and the same seed gives the same split however
+    the input is partitioned. Rows with equal keys must be copies of each other.
     """
-    return df.withColumn(side, F.when(F.rand(seed) < F.lit(train_fraction), F.lit(names[0]))
+    copy = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys))
+    share = F.pmod(F.xxhash64(F.lit(seed), *keys, copy), F.lit(1 << 32)) / F.lit(float(1 << 32))
+    return df.withColumn(side, F.when(share < F.lit(train_fraction), F.lit(names[0]))
                          .otherwise(F.lit(names[1])))
 
 

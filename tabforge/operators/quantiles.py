@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabforge.functions import nan_to_null
+from tabforge.session import checkpoint_base
 
 
 def _present(df: DataFrame, value: str):
@@ -78,7 +79,10 @@ def exact_lower_quantile(df: DataFrame, keys: Sequence[str], value: str, q: floa
     order = [F.col(k).asc_nulls_first() for k in keys] + [F.col(value).asc()]
     ranged = (counts.repartitionByRange(partitions, *order) if partitions
               else counts.repartitionByRange(*order))
-    ranged = ranged.sortWithinPartitions(*order).withColumn("_pid", F.spark_partition_id())
+    # Checkpointed, so that offsets and running counts see the same partitions.
+    checkpoint_base(df.sparkSession)
+    ranged = (ranged.sortWithinPartitions(*order).withColumn("_pid", F.spark_partition_id())
+              .checkpoint())
 
     # Count of each group in each range partition, then the offset contributed by earlier
     # partitions and the group total; at most one row per (partition, group).

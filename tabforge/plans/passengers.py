@@ -215,8 +215,8 @@ def sort_prepared_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_labeled_passengers(spark: SparkSession, data_dir: str, seed: int = 42
                              ) -> DataFrame:
     """Prepared labeled rows, each tagged 'train' (probability 0.7) or 'holdout'."""
-    prepared = prep.prepare_training(read_input(spark, data_dir, MANIFEST))
-    return split_rows(prepared, 0.7, int(seed))
+    sides = split_rows(read_input(spark, data_dir, MANIFEST), ["PassengerID"], 0.7, int(seed))
+    return prep.prepare_passengers(sides, (*prep.DEFAULT_SPEC.training_columns, "side"))
 
 
 # ---------------------------------------------------------------- validation

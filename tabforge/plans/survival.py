@@ -218,15 +218,17 @@ def survival_holdout_experiment(spark: SparkSession, data_dir: str, seed: int =
     """Hold out about 30% of labeled rows, tune on the rest and score the holdout.
 
     Returns every holdout row with its features, label, score, 0/1 prediction and the
-    constant baseline 0.
+    constant baseline 0. The seed is recorded below the job's folder.
     """
-    labeled = labeled_features(read_input(spark, data_dir, "passenger_manifest"))
+    spark.createDataFrame([(int(seed),)], "seed long").write.parquet(
+        new_version(f"{job_dir(spark, 'survival_holdout_experiment', data_dir)}/split"))
+    manifest = read_input(spark, data_dir, "passenger_manifest")
     # The split is written to the shared checkpoint folder once, so both sides are read
     # from the same rows even if executors are lost later.
     checkpoint_base(spark)
-    sides = split_rows(labeled, 0.7, int(seed)).checkpoint(eager=True)
-    train = sides.where(F.col("side") == "train").drop("side")
-    holdout = sides.where(F.col("side") == "holdout").drop("side")
+    sides = split_rows(manifest, ["PassengerID"], 0.7, int(seed)).checkpoint(eager=True)
+    train = labeled_features(sides.where(F.col("side") == "train"))
+    holdout = labeled_features(sides.where(F.col("side") == "holdout"))
     assemble, indexer = fit_layout(train)
     vectors = indexer.transform(assemble.transform(train)).select("features", LABEL)
     tuning = tune_boosted_trees(vectors, LABEL, HOLDOUT_GRID["depths"],

@@ -8,6 +8,10 @@ from pyspark.sql import types as T
 from tabforge.sources.schemas import schema_of
 
 
+# Exports have a header row and write a quote inside quoted text as two quotes.
+CSV_OPTIONS = {"header": "true", "escape": '"'}
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
              **options) -> DataFrame:
     """Read delimited files with a header row.
@@ -15,7 +19,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     With ``schema`` the reader skips inference and keeps text columns as text; without it
     Spark infers types in an extra pass over the files.
     """
-    reader = spark.read.option("header", "true")
+    reader = spark.read.options(**CSV_OPTIONS)
     for key, value in options.items():
         reader = reader.option(key, value)
     if schema is not None:

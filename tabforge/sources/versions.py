@@ -5,6 +5,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +27,9 @@ def latest_version(spark: SparkSession, folder: str, marker: str = "part-*") ->
         found = (spark.read.format("binaryFile").load(pattern)
                  .select(F.regexp_extract("path", r"/version=([^/]+)/", 1).alias("v"))
                  .agg(F.max("v").alias("v")).first())
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     if found is None or not found.v:
         return None

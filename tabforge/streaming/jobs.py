@@ -1,7 +1,7 @@
 """Structured Streaming jobs: ingestion, deduplication, running profiles and scoring.
 
-Each job reads files as they land in a folder (matched by a file-name pattern, with the
-declared schema), keeps its progress in a checkpoint folder and writes to a sink that is
+Each job reads files as they land in a folder (single files or folders of part files, with
+the declared schema), keeps its progress in a checkpoint folder and writes to a sink that is
 exactly-once across restarts: a file sink with its commit log for appended rows, or a
 full overwrite from ``foreachBatch`` for running aggregates. Jobs run with an
 ``availableNow`` trigger by default: they process every file present and stop; rerunning
@@ -21,6 +21,7 @@ from tabforge.plans import price, survival
 from tabforge.plans.flags import LABEL as FLAG_LABEL
 from tabforge.session import job_dir
 from tabforge.sources import ensure_database, read_input, schema_of
+from tabforge.sources.files import CSV_OPTIONS
 from tabforge.sources.tables import qualified
 
 DATABASE = "tabforge_stream"
@@ -32,18 +33,18 @@ def landing_stream(spark: SparkSession, folder: str, table: str, pattern: str |
                    **options) -> DataFrame:
     """Stream the files of ``table`` landing in ``folder`` with the table's declared schema.
 
-    ``pattern`` selects file names (default ``<table>*.<fmt>``, so later deliveries such as
-    ``<table>_0002.<fmt>`` are picked up too).
+    ``pattern`` selects entries of the folder, each a file or a folder of part files. By
+    default these are ``<table>.<fmt>`` and later deliveries such as ``<table>_0002.<fmt>``.
     """
-    reader = (spark.readStream.schema(schema_of(table))
-              .option("pathGlobFilter", pattern or f"{table}*.{fmt}"))
+    reader = spark.readStream.schema(schema_of(table))
     if fmt == "csv":
-        reader = reader.option("header", "true")
+        reader = reader.options(**CSV_OPTIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     for key, value in options.items():
         reader = reader.option(key, value)
-    return reader.format(fmt).load(folder)
+    return reader.format(fmt).load(
+        f"{folder.rstrip('/')}/{pattern or table + '{,_[0-9]*}.' + fmt + '*'}")
 
 
 def _finish(query) -> None:

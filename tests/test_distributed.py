@@ -48,13 +48,13 @@ def test_exact_lower_quantile_of_one_to_four_is_two(spark):
     assert exact_lower_quantile(df, ["k"], "v").first().quantile == 2.0
 
 
-def test_exact_quantile_reuses_its_range_shuffle(spark):
+def test_exact_quantile_reads_partitions_stored_once(spark):
     df = spark.createDataFrame(_skewed_rows(600), "id long, k string, v double")
     out = exact_lower_quantile(df, ["k"], "v", partitions=8)
     out.collect()
-    plan = out._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("rangepartitioning") >= 1
-    assert "ReusedExchange" in plan
+    final = out._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "rangepartitioning" not in final
+    assert final.count("Scan ExistingRDD") == 2
 
 
 def test_positions_match_brute_force_order(spark):
@@ -71,12 +71,13 @@ def test_positions_match_brute_force_order(spark):
     assert {r.id: r.position for r in out} == expected
 
 
-def test_positions_reuse_the_sorted_shuffle_and_keep_no_single_partition_sort(spark):
+def test_positions_read_partitions_stored_once_and_keep_no_single_partition_sort(spark):
     df = spark.createDataFrame(_skewed_rows(500), "id long, k string, v double")
     out = assign_positions(df, ["k", "v", "id"])
     out.collect()
     final = out._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
-    assert "ReusedExchange" in final
+    assert "rangepartitioning" not in final
+    assert final.count("Scan ExistingRDD") == 2
     # Only the per-partition size table (one row per partition) is gathered in one place.
     assert final.count("SinglePartition") == 1
 
