@@ -45,6 +45,9 @@ LABELLED_BLOCKS = np.array([
     (1, 60, 0.0, 8, 0.0, 45, 0.0, 1), (1, 1, 0.0, 80, 0.0, 1, 0.0, 1),
     (1, 8, 0.0, 6, 1.0, 60, 0.0, 1), (1, 3, 0.0, 0, 0.0, 0, 0.0, 1),
     (1, 4, 1.0, 30, 0.0, 25, 0.1, 1), (1, 200, 0.1, 1, 0.0, 9, 0.0, 1),
+    (1, 3, 0.0, 1, 1.0, 5, 0.0, 1), (1, 1, 0.0, 2, 1.0, 2, 1.0, 1),
+    (1, 1, 1.0, 1, 1.0, 1, 1.0, 1), (1, 2, 1.0, 1, 0.0, 3, 0.9, 1),
+    (1, 5, 0.6, 4, 1.0, 0, 0.0, 1), (1, 25, 0.9, 3, 1.0, 12, 0.8, 1),
     (2, 1, 1.0, 1, 1.0, 1, 1.0, 0), (2, 14, 0.0, 1, 1.0, 9, 0.0, 0),
     (2, 70, 0.0, 60, 0.0, 50, 0.0, 0), (2, 9, 0.0, 120, 0.0, 0, 0.0, 0),
     (2, 30, 0.2, 6, 1.0, 40, 0.0, 0), (2, 2, 0.0, 0, 0.0, 0, 0.0, 0),

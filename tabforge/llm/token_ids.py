@@ -101,9 +101,10 @@ class WordEncoder:
         found, others = [None] * len(words), []
         tokenize = self.tokenizer.model.tokenize
         for i, word in enumerate(words):
-            if word.isalpha() and (word.isascii() or max(word) < "ƀ"
-                                   and unicodedata.is_normalized("NFC", word)):
-                word = word.lower()
+            small = word.lower()
+            if word.isalpha() and small.isalpha() and (
+                    word.isascii() or max(word) < "ƀ" and unicodedata.is_normalized("NFC", word)):
+                word = small
                 if not word.isascii():
                     word = word.encode().decode("latin-1").translate(_SPELLED)
                 found[i] = [token.id for token in tokenize(word)]
