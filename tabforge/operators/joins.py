@@ -4,37 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows of a derived table that is broadcast to every task. Above it the
-# join shuffles both sides, and adaptive execution splits skewed partitions.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT
-                      ) -> tuple[DataFrame, bool]:
-    """Materialize ``small`` once and mark it for broadcast if it has at most ``max_rows``.
-
-    Returns the (persisted) frame and whether it is broadcast. The row count is checked on
-    the materialized rows, so the broadcast size is proven rather than estimated.
-    """
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = small.limit(max_rows + 1).count()
-    if rows <= max_rows:
-        return F.broadcast(small), True
-    return small, False
-
-
 def join_small(left: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "left",
-               null_safe: bool = False, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join ``left`` with a derived table on ``keys``, broadcasting it when its size allows.
+               null_safe: bool = False) -> DataFrame:
+    """Join ``left`` with a derived table on ``keys``.
 
+    Spark broadcasts the table when its measured size is below the session's limit; otherwise
+    it shuffles both sides and splits skewed partitions.
     With ``null_safe`` a null key matches a null key (a null group is its own group).
     The result keeps the columns of ``left`` followed by the other columns of ``small``.
     """
-    small, _ = bounded_broadcast(small, max_rows)
     if not null_safe:
         extra = [c for c in small.columns if c not in keys]
         return left.join(small, on=list(keys), how=how).select(*left.columns, *extra)
@@ -45,7 +26,7 @@ def join_small(left: DataFrame, small: DataFrame, keys: Sequence[str], how: str
 
 
 def lookup_value(df: DataFrame, table: DataFrame, keys: Sequence[str], value: str,
-                 output: str, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                 output: str) -> DataFrame:
     """Give every row of ``df`` the smallest non-null ``value`` of ``table`` matching on
     all ``keys``.
 
@@ -57,4 +38,4 @@ def lookup_value(df: DataFrame, table: DataFrame, keys: Sequence[str], value: st
                .groupBy(*keys).agg(F.min(value).alias(output)))
     for k in keys:
         reduced = reduced.where(F.col(k).isNotNull())
-    return join_small(df, reduced, keys, how="left", max_rows=max_rows)
+    return join_small(df, reduced, keys, how="left")

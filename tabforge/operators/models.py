@@ -12,17 +12,24 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from multiprocessing.pool import ThreadPool
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.ml.regression import GBTRegressor, LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.ml.stat import Correlation, Summarizer
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.util import inheritable_thread_target
 
 from tabforge.functions import threshold
 
 FOLD_COL = "_fold"
+# Up to this many features Spark solves least squares from the rows' moments.
+MAX_MOMENT_FEATURES = 4096
 
 
 def boosted_trees(label: str, features: str = "features", max_depth: int = 5,
@@ -89,49 +96,71 @@ def _run_parallel(fn: Callable, tasks: list, parallelism: int) -> list:
         return pool.map(inheritable_thread_target(fn), tasks)
 
 
+@dataclass
+class Moments:
+    """Number of rows, and means, population deviations and correlations of their features
+    followed by the label."""
+
+    count: int
+    means: np.ndarray
+    deviations: np.ndarray
+    correlations: np.ndarray
+
+
+def measure_moments(df: DataFrame, label: str, features: str = "features") -> Moments:
+    """Moments of a vector column and a label, summed up by Spark.
+
+    Only features-by-features numbers reach the driver. A column whose variance is at most
+    1e-12 counts as constant.
+    """
+    joint = VectorAssembler(inputCols=[features, label], outputCol="joint").transform(
+        df.select(features, label)).select("joint")
+    found = joint.select(Summarizer.metrics("count", "mean", "variance")
+                         .summary(F.col("joint")).alias("found")).first().found
+    variance = found["variance"].toArray()
+    correlations = np.eye(len(variance))
+    if found["count"] > 1:
+        correlations = np.nan_to_num(Correlation.corr(joint, "joint").first()[0].toArray())
+    variance = np.where(variance > 1e-12, variance, 0) * (1 - 1 / found["count"])
+    return Moments(found["count"], found["mean"].toArray(), np.sqrt(variance), correlations)
+
+
+def rows_with_moments(spark: SparkSession, moments: Moments, label: str,
+                      features: str = "features") -> DataFrame:
+    """A few weighted rows with the given means and covariances, at most two per column.
+
+    Least squares sees its rows only through these numbers, so fitting these rows with their
+    ``weight`` stands for fitting all rows. Constant features are written as 0: they get no
+    coefficient either way.
+    """
+    strengths, directions = np.linalg.eigh(moments.correlations)
+    used = strengths > 1e-12 * strengths.max()
+    steps = (directions[:, used] * np.sqrt(strengths[used] * used.sum())).T * moments.deviations
+    center = moments.means.copy()
+    center[:-1][moments.deviations[:-1] == 0] = 0
+    rows = np.concatenate([center + steps, center - steps])
+    weight = moments.count / len(rows)
+    return spark.createDataFrame(
+        [(Vectors.dense(row[:-1]), float(row[-1]), weight) for row in rows],
+        T.StructType([T.StructField(features, VectorUDT()), T.StructField(label, T.DoubleType()),
+                      T.StructField("weight", T.DoubleType())])).coalesce(1)
+
+
 def linear_models_rmse(df: DataFrame, fitted: Sequence, label: str,
                        features: str = "features") -> list[float]:
-    """RMSE of every fitted linear model on ``df``, all in one pass over the rows.
+    """RMSE of every fitted linear model on ``df``, from the moments of its rows.
 
-    The coefficients of all models (models x features doubles) are broadcast; each task
-    scores its Arrow batches against all models at once with one matrix product and emits
-    per-model partial sums of squared errors, which Spark adds up. This replaces one job
-    per model with a single job.
+    The rows are read the same number of times however many models there are. Without rows
+    every error is NaN.
     """
-    import numpy as np
-    import pandas as pd
-    from pyspark.ml.functions import vector_to_array
-
-    weights = np.array([m.coefficients.toArray() for m in fitted], dtype=float)
-    intercepts = np.array([float(m.intercept) for m in fitted], dtype=float)
-    shared = df.sparkSession.sparkContext.broadcast((weights, intercepts))
-
-    def partial_sse(batches):
-        w, b = shared.value
-        sse = np.zeros(len(b))
-        rows = 0
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x = np.vstack(pdf["x"].to_numpy())
-            y = pdf["y"].to_numpy(dtype=float)
-            residual = y[:, None] - x @ w.T - b
-            sse += np.einsum("ij,ij->j", residual, residual)
-            rows += len(y)
-        yield pd.DataFrame({"model": np.arange(len(b), dtype="int32"), "sse": sse,
-                            "n": np.full(len(b), rows, dtype="int64")})
-
-    totals = (df.select(vector_to_array(F.col(features)).alias("x"),
-                        F.col(label).cast("double").alias("y"))
-              .mapInPandas(partial_sse, "model int, sse double, n long")
-              .groupBy("model").agg(F.sum("sse").alias("sse"), F.sum("n").alias("n"))
-              .collect())
-    shared.destroy()
-    out = [float("nan")] * len(fitted)
-    for r in totals:
-        if r.n:
-            out[r.model] = math.sqrt(r.sse / r.n)
-    return out
+    if df.isEmpty():
+        return [math.nan] * len(fitted)
+    moments = measure_moments(df, label, features)
+    residual = np.array([[*-m.coefficients.toArray(), 1.0] for m in fitted])
+    mean = residual @ moments.means - np.array([m.intercept for m in fitted])
+    scaled = residual * moments.deviations
+    variance = ((scaled @ moments.correlations) * scaled).sum(axis=1)
+    return np.sqrt(mean ** 2 + np.maximum(variance, 0)).tolist()
 
 
 @dataclass
@@ -204,6 +233,9 @@ def cross_validate(train: DataFrame, fit_features: Callable[[DataFrame], Pipelin
     their output is shared by every setting, which gives the same result as refitting them
     per setting. The winner (lowest mean RMSE, first in grid order on ties) is refitted,
     feature stages included, on all rows.
+
+    Settings of a least-squares regression are compared on the moments of each fold's rows, so
+    the number of passes over the rows does not depend on the number of settings.
     """
     folded = with_folds(train, folds, fold_seed).persist(StorageLevel.MEMORY_AND_DISK)
     sums = [0.0] * len(param_maps)
@@ -216,13 +248,20 @@ def cross_validate(train: DataFrame, fit_features: Callable[[DataFrame], Pipelin
         held_vec = stages.transform(held_out).select(features, label).persist(
             StorageLevel.MEMORY_AND_DISK)
 
-        def fit(i):
-            return estimator.copy(param_maps[i]).fit(fit_vec)
-
-        fitted = _run_parallel(fit, list(range(len(param_maps))), parallelism)
-        if isinstance(estimator, LinearRegression):
+        by_moments = (isinstance(estimator, LinearRegression)
+                      and estimator.getLoss() == "squaredError"
+                      and fit_vec.first()[features].size <= MAX_MOMENT_FEATURES)
+        if by_moments:
+            few = rows_with_moments(train.sparkSession, measure_moments(fit_vec, label, features),
+                                    label, features).persist()
+            fitted = _run_parallel(
+                lambda params: estimator.copy(params).setWeightCol("weight").fit(few),
+                list(param_maps), parallelism)
             errs = linear_models_rmse(held_vec, fitted, label, features)
+            few.unpersist()
         else:
+            fitted = _run_parallel(lambda params: estimator.copy(params).fit(fit_vec),
+                                   list(param_maps), parallelism)
             errs = [evaluate_rmse(m.transform(held_vec), label) for m in fitted]
         sums = [s + e for s, e in zip(sums, errs)]
         fit_vec.unpersist()

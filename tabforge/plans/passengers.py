@@ -16,7 +16,7 @@ from tabforge.operators.profile import describe_columns, present_value_summary,
 from tabforge.operators.quantiles import approx_group_quantiles, exact_lower_quantile
 from tabforge.plans import survival_prep as prep
 from tabforge.session import job_dir
-from tabforge.sources import ensure_database, read_input, replace_table
+from tabforge.sources import ensure_database, query_views, read_input, replace_table
 
 DATABASE = "tabforge"
 MANIFEST = "passenger_manifest"
@@ -35,10 +35,10 @@ def _database(spark: SparkSession, database: str, output: str) -> None:
 
 def count_passengers_by_class_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labeled passengers and survivors per class and raw Sex text (null its own group)."""
-    df = read_input(spark, data_dir, MANIFEST)
-    return df.groupBy("Pclass", "Sex").agg(
-        F.count(F.lit(1)).alias("passengers"),
-        F.count(F.when(F.col("Survived") == 1, F.lit(1))).alias("survivors"))
+    return query_views(spark, """
+        SELECT Pclass, Sex, count(*) AS passengers, count_if(Survived = 1) AS survivors
+        FROM labeled_passengers
+        GROUP BY Pclass, Sex""", labeled_passengers=read_input(spark, data_dir, MANIFEST))
 
 
 def repeated_passenger_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,7 +248,7 @@ def quarantine_unmapped_passengers(spark: SparkSession, data_dir: str,
                                    ) -> DataFrame:
     """Store valid labeled rows as the raw table and failing rows, with reasons, apart.
 
-    Each row is checked once; rows without a failed check go to ``passenger_manifest_valid``
+    Each row is checked once; rows without a failed check go to ``passenger_manifest``
     and the others, with their ``reasons``, to ``passenger_quarantine``. Returns the stored
     (PassengerID, reason) table derived from the quarantined rows.
     """
@@ -256,7 +256,7 @@ def quarantine_unmapped_passengers(spark: SparkSession, data_dir: str,
     _database(spark, database, output)
     checked = read_input(spark, data_dir, MANIFEST).withColumn("reasons", failed_checks())
     replace_table(checked.where(F.size("reasons") == 0).drop("reasons"), database,
-                  "passenger_manifest_valid", f"{output}/passenger_manifest_valid")
+                  MANIFEST, f"{output}/passenger_manifest")
     failing = replace_table(checked.where(F.size("reasons") > 0), database,
                             "passenger_quarantine", f"{output}/passenger_quarantine")
     reasons = (failing.select("PassengerID", F.explode("reasons").alias("reason"))

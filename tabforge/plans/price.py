@@ -21,9 +21,10 @@ from tabforge.operators.features import assembler, category_indexer, one_hot, sc
 from tabforge.operators.models import cross_validate, elastic_net, fit_elastic_net
 from tabforge.plans.houses import AREA_COLUMNS, BASEMENT_FILL, with_basement_area
 from tabforge.session import job_dir
-from tabforge.sources import read_input
+from tabforge.sources import delivered_files, ensure_database, read_input, replace_table
 from tabforge.sources.versions import latest_version, new_version
 
+DATABASE = "tabforge"
 LABEL = "SalePrice"
 INDEXED = ["Neighborhood", "YearBuilt", "MoSold", "YrSold", "CentralAir", "Condition1"]
 ONE_HOT_INDEXED = ["Neighborhood", "YearBuilt", "MoSold", "YrSold"]
@@ -108,50 +109,56 @@ def tuning_table(spark: SparkSession, tuning) -> DataFrame:
 
 
 def save_price_model(spark: SparkSession, tuning, folder: str) -> None:
-    """Save the fitted pipeline and its tuning report as new versions below ``folder``
-    (``model/`` and ``tuning/``); earlier versions stay."""
-    tuning.model.write().save(new_version(f"{folder}/model"))
-    tuning_table(spark, tuning).write.parquet(new_version(f"{folder}/tuning"))
+    """Save the fitted pipeline, then its tuning report, as a new version below ``folder``;
+    earlier versions stay."""
+    version = new_version(f"{folder}/saved")
+    tuning.model.write().save(f"{version}/model")
+    tuning_table(spark, tuning).write.parquet(f"{version}/tuning")
 
 
-def latest_model(spark: SparkSession, folder: str) -> PipelineModel | None:
-    """The newest complete price model saved below ``folder``, or None."""
-    path = latest_version(spark, f"{folder}/model", "metadata/part-*")
-    if not path:
-        return None
-    try:
-        return PipelineModel.load(path)
-    except Exception:
-        return None
+def _model_folder(spark: SparkSession, data_dir: str, sales: DataFrame) -> str:
+    """Folder of the models tuned on the files behind ``sales``."""
+    return job_dir(spark, "predict_house_price", data_dir, state=delivered_files(sales))
 
 
-def _model_folder(spark: SparkSession, data_dir: str) -> str:
-    return job_dir(spark, "predict_house_price", data_dir)
+def _saved(spark: SparkSession, data_dir: str) -> str:
+    """Newest saved ``model`` and ``tuning`` for the sales as they are now; tuned and saved
+    first if missing."""
+    sales = read_input(spark, data_dir, "house_sales")
+    folder = _model_folder(spark, data_dir, sales)
+    # The report is written last, so a version that has one is complete.
+    version = latest_version(spark, f"{folder}/saved", "tuning/part-*")
+    if version is None:
+        save_price_model(spark, tune_price_model(sales), folder)
+        version = latest_version(spark, f"{folder}/saved", "tuning/part-*")
+    return version
 
 
 def saved_price_model(spark: SparkSession, data_dir: str, path: str | None = None
                       ) -> PipelineModel:
     """The price model saved by ``predict_house_price`` for these inputs (or at ``path``);
     tuned, fitted and saved there first if it is missing."""
-    if path:
-        return PipelineModel.load(path)
-    folder = _model_folder(spark, data_dir)
-    saved = latest_model(spark, folder)
-    if saved is None:
-        save_price_model(spark, tune_price_model(read_input(spark, data_dir, "house_sales")),
-                         folder)
-        saved = latest_model(spark, folder)
-    return saved
-
-
-def predict_house_price(spark: SparkSession, data_dir: str, output: str | None = None
-                        ) -> DataFrame:
-    """Tune on the sales, save the model with its tuning report, and publish Id, SalePrice
-    for every listing as a delimited file with a header; returns the published file."""
-    output = output or _model_folder(spark, data_dir)
-    tuning = tune_price_model(read_input(spark, data_dir, "house_sales"))
+    return PipelineModel.load(path or f"{_saved(spark, data_dir)}/model")
+
+
+def predict_house_price(spark: SparkSession, data_dir: str, output: str | None = None,
+                        database: str = DATABASE, sales: str | None = None,
+                        listings: str | None = None) -> DataFrame:
+    """Tune on the sales, save the model with its tuning report, and publish Id, SalePrice for
+    every listing.
+
+    ``sales`` and ``listings`` name other inputs than the delivered tables: a path or a stored
+    table. The predictions are stored as ``price_predictions`` of ``database`` and published as
+    a delimited file with a header, which is returned.
+    """
+    sold = read_input(spark, data_dir, "house_sales", sales)
+    output = output or _model_folder(spark, data_dir, sold)
+    tuning = tune_price_model(sold)
     save_price_model(spark, tuning, output)
-    published = score_listings(tuning.model, read_input(spark, data_dir, "house_listings"))
+    ensure_database(spark, database, f"{output}/_db/{database}.db")
+    published = replace_table(
+        score_listings(tuning.model, read_input(spark, data_dir, "house_listings", listings)),
+        database, "price_predictions", f"{output}/table")
     target = new_version(f"{output}/predictions")
     published.write.option("header", "true").csv(target)
     return spark.read.option("header", "true").schema(PRICE_SCHEMA).csv(target)
@@ -160,11 +167,7 @@ def predict_house_price(spark: SparkSession, data_dir: str, output: str | None =
 def price_cv_grid_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean 3-fold RMSE of each of the 132 settings, with the winner marked: the tuning
     report saved with the price model (tuned and saved first if missing)."""
-    folder = _model_folder(spark, data_dir)
-    if latest_version(spark, f"{folder}/tuning") is None:
-        save_price_model(spark, tune_price_model(read_input(spark, data_dir, "house_sales")),
-                         folder)
-    return spark.read.schema(TUNING_SCHEMA).parquet(latest_version(spark, f"{folder}/tuning"))
+    return spark.read.schema(TUNING_SCHEMA).parquet(f"{_saved(spark, data_dir)}/tuning")
 
 
 def price_coefficients_by_feature(spark: SparkSession, data_dir: str,

@@ -20,14 +20,17 @@ from tabforge.operators.models import TuningResult, tune_boosted_trees
 from tabforge.operators.ordering import split_rows
 from tabforge.plans import survival_prep as prep
 from tabforge.session import checkpoint_base, job_dir
-from tabforge.sources import read_input
+from tabforge.sources import delivered_files, ensure_database, read_input, replace_table
 from tabforge.sources.versions import latest_version, new_version
 
+DATABASE = "tabforge"
 LABEL = "Survived"
 FEATURES = list(prep.DEFAULT_SPEC.features)
 # Settings compared by the tuning: tree depth by number of trees.
 SUBMISSION_GRID = {"depths": (2, 5), "tree_counts": (10, 300)}
 HOLDOUT_GRID = {"depths": (2, 5), "tree_counts": (10, 100)}
+# Cutoffs compared with the fixed 0.5.
+CUTOFFS = (0.3, 0.35, 0.4, 0.45, 0.5, 0.55, 0.6, 0.65, 0.7)
 
 
 def labeled_features(manifest: DataFrame) -> DataFrame:
@@ -99,52 +102,60 @@ def tuning_table(spark: SparkSession, tuning: TuningResult) -> DataFrame:
 
 
 def save_survival_model(spark: SparkSession, model: SurvivalModel, folder: str) -> None:
-    """Save the fitted pipeline and its tuning report as new versions below ``folder``
-    (``model/`` and ``tuning/``); earlier versions stay."""
-    model.pipeline.write().save(new_version(f"{folder}/model"))
-    tuning_table(spark, model.tuning).write.parquet(new_version(f"{folder}/tuning"))
+    """Save the fitted pipeline, then its tuning report, as a new version below ``folder``;
+    earlier versions stay."""
+    version = new_version(f"{folder}/saved")
+    model.pipeline.write().save(f"{version}/model")
+    tuning_table(spark, model.tuning).write.parquet(f"{version}/tuning")
 
 
-def latest_model(spark: SparkSession, folder: str) -> PipelineModel | None:
-    """The newest complete survival model saved below ``folder``, or None."""
-    path = latest_version(spark, f"{folder}/model", "metadata/part-*")
-    if not path:
-        return None
-    try:
-        return PipelineModel.load(path)
-    except Exception:
-        return None
+def _model_folder(spark: SparkSession, data_dir: str, manifest: DataFrame,
+                  depths=SUBMISSION_GRID["depths"],
+                  tree_counts=SUBMISSION_GRID["tree_counts"]) -> str:
+    """Folder of the models tuned over these settings on the files behind ``manifest``."""
+    return job_dir(spark, "predict_survival", data_dir,
+                   state=(delivered_files(manifest), tuple(depths), tuple(tree_counts)))
 
 
-def _model_folder(spark: SparkSession, data_dir: str) -> str:
-    return job_dir(spark, "predict_survival", data_dir)
+def _saved(spark: SparkSession, data_dir: str) -> str:
+    """Newest saved ``model`` and ``tuning`` for the labeled passengers as they are now; tuned
+    and saved first if missing."""
+    manifest = read_input(spark, data_dir, "passenger_manifest")
+    folder = _model_folder(spark, data_dir, manifest)
+    # The report is written last, so a version that has one is complete.
+    version = latest_version(spark, f"{folder}/saved", "tuning/part-*")
+    if version is None:
+        save_survival_model(spark, train_survival_model(manifest), folder)
+        version = latest_version(spark, f"{folder}/saved", "tuning/part-*")
+    return version
 
 
 def saved_survival_model(spark: SparkSession, data_dir: str, path: str | None = None
                          ) -> PipelineModel:
     """The survival model saved by ``predict_survival`` for these inputs (or at ``path``);
     tuned, fitted and saved there first if it is missing."""
-    if path:
-        return PipelineModel.load(path)
-    folder = _model_folder(spark, data_dir)
-    saved = latest_model(spark, folder)
-    if saved is None:
-        save_survival_model(spark, train_survival_model(
-            read_input(spark, data_dir, "passenger_manifest")), folder)
-        saved = latest_model(spark, folder)
-    return saved
+    return PipelineModel.load(path or f"{_saved(spark, data_dir)}/model")
 
 
 def predict_survival(spark: SparkSession, data_dir: str, output: str | None = None,
                      depths=SUBMISSION_GRID["depths"],
-                     tree_counts=SUBMISSION_GRID["tree_counts"]) -> DataFrame:
+                     tree_counts=SUBMISSION_GRID["tree_counts"], database: str = DATABASE,
+                     labeled: str | None = None, pending: str | None = None) -> DataFrame:
     """Tune on all labeled passengers, save the model with its tuning report, and publish
-    PassengerID, prediction as a delimited file with a header; returns the published file."""
-    output = output or _model_folder(spark, data_dir)
-    model = train_survival_model(read_input(spark, data_dir, "passenger_manifest"),
-                                 depths, tree_counts)
+    PassengerID, prediction.
+
+    ``labeled`` and ``pending`` name other inputs than the delivered tables: a path or a stored
+    table. The predictions are stored as ``survival_predictions`` of ``database`` and published
+    as a delimited file with a header, which is returned.
+    """
+    manifest = read_input(spark, data_dir, "passenger_manifest", labeled)
+    output = output or _model_folder(spark, data_dir, manifest, depths, tree_counts)
+    model = train_survival_model(manifest, depths, tree_counts)
     save_survival_model(spark, model, output)
-    published = score_pending(model.pipeline, read_input(spark, data_dir, "passenger_pending"))
+    ensure_database(spark, database, f"{output}/_db/{database}.db")
+    published = replace_table(
+        score_pending(model.pipeline, read_input(spark, data_dir, "passenger_pending", pending)),
+        database, "survival_predictions", f"{output}/table")
     target = new_version(f"{output}/predictions")
     published.write.option("header", "true").csv(target)
     return spark.read.option("header", "true").schema(PREDICTION_SCHEMA).csv(target)
@@ -190,11 +201,7 @@ def survival_prediction_drift(spark: SparkSession, data_dir: str,
 def survival_cv_grid_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean fold RMSE of every depth and tree-count setting and which one wins: the tuning
     report saved with the survival model (tuned and saved first if missing)."""
-    folder = _model_folder(spark, data_dir)
-    if latest_version(spark, f"{folder}/tuning") is None:
-        save_survival_model(spark, train_survival_model(
-            read_input(spark, data_dir, "passenger_manifest")), folder)
-    return spark.read.schema(TUNING_SCHEMA).parquet(latest_version(spark, f"{folder}/tuning"))
+    return spark.read.schema(TUNING_SCHEMA).parquet(f"{_saved(spark, data_dir)}/tuning")
 
 
 def index_survival_vector(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,3 +245,22 @@ def survival_holdout_experiment(spark: SparkSession, data_dir: str, seed: int =
     return scored.select(F.col(LABEL).cast("double").alias(LABEL), *FEATURES,
                          F.col("score").cast("double"), threshold("score").alias("prediction"),
                          F.lit(0).alias("baseline"))
+
+
+def accuracy_by_cutoff(scored: DataFrame, cutoffs=CUTOFFS) -> DataFrame:
+    """One row per cutoff: scored passengers, survivors, passengers scored above the cutoff, and
+    those for whom that agrees with what happened."""
+    scored = scored.select(
+        (F.col(LABEL) == 1).alias("survived"), F.col("score").cast("float").alias("score"),
+        F.explode(F.array(*map(F.lit, cutoffs))).alias("cutoff"))
+    above = F.col("score") > F.col("cutoff")
+    return scored.groupBy("cutoff").agg(
+        F.count(F.lit(1)).alias("holdout_rows"), F.count_if("survived").alias("survivors"),
+        F.count_if(above).alias("predicted_survivors"),
+        F.count_if(above == F.col("survived")).alias("correct")).withColumn(
+        "accuracy", F.col("correct") / F.col("holdout_rows"))
+
+
+def survival_threshold_sweep(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Accuracy of the holdout experiment's scores at each cutoff, to check the fixed 0.5."""
+    return accuracy_by_cutoff(survival_holdout_experiment(spark, data_dir, seed))

@@ -62,14 +62,16 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return base
 
 
-def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
+def job_dir(spark: SparkSession, job: str, *inputs: str, state: object = None) -> str:
     """Stable output folder for ``job`` run over ``inputs`` by this library version.
 
     The folder depends on the inputs and the version, so a rerun over the same inputs
     resumes or replaces its own earlier output, while runs over other inputs, or by a
-    version whose output may differ, never share stream progress or saved models.
+    version whose output may differ, never share stream progress or saved models. ``state``
+    is whatever else the output depends on, such as settings or the delivered files.
     """
     from tabforge import __version__
     digest = hashlib.sha1("\x00".join(os.path.abspath(i) if "://" not in i else i
-                                      for i in inputs).encode()).hexdigest()[:12]
+                                      for i in inputs).encode()
+                          + (b"" if state is None else repr(state).encode())).hexdigest()[:12]
     return f"{checkpoint_base(spark)}/tabforge/{__version__}/{job}/{digest}"

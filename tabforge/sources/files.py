@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabforge.sources.schemas import schema_of
@@ -42,6 +43,27 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
-def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a delivered Parquet table from ``data_dir`` with its declared schema."""
-    return read_delivered(spark, table_path(data_dir, table), schema_of(table))
+def read_input(spark: SparkSession, data_dir: str, table: str,
+               source: str | None = None) -> DataFrame:
+    """Read a delivered Parquet table from ``data_dir`` with its declared schema.
+
+    ``source`` names another place for it: a path, which has a slash, or a stored table such
+    as ``models.passengers``.
+    """
+    if source and "/" not in source:
+        return spark.table(source)
+    return read_delivered(spark, source or table_path(data_dir, table), schema_of(table))
+
+
+def delivered_files(*inputs: DataFrame) -> list[tuple]:
+    """Number and digest of the files behind each of ``inputs``, by name, size and time.
+
+    They change whenever files are added or replaced. No column of the data is read.
+    """
+    found = []
+    for df in inputs:
+        files = df.select("_metadata.file_path", "_metadata.file_size",
+                          "_metadata.file_modification_time").distinct()
+        found.append(tuple(files.agg(F.count("*"), F.sum(
+            F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()))
+    return found

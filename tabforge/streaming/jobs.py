@@ -20,7 +20,7 @@ from tabforge.operators.profile import profile_stats, stats_aggregates, stats_ro
 from tabforge.plans import price, survival
 from tabforge.plans.flags import LABEL as FLAG_LABEL
 from tabforge.session import job_dir
-from tabforge.sources import ensure_database, read_input, schema_of
+from tabforge.sources import delivered_files, ensure_database, read_input, schema_of
 from tabforge.sources.files import CSV_OPTIONS
 from tabforge.sources.tables import qualified
 
@@ -47,6 +47,18 @@ def landing_stream(spark: SparkSession, folder: str, table: str, pattern: str |
         f"{folder.rstrip('/')}/{pattern or table + '{,_[0-9]*}.' + fmt + '*'}")
 
 
+def _output(spark: SparkSession, job: str, data_dir: str, landing: str | None,
+            *tables: str) -> str:
+    """Default folder for the progress and result of a stream.
+
+    A landing folder keeps its folder as files arrive. For delivered tables it also depends on
+    the files of ``tables``: later deliveries beside them are added to the result, a replaced
+    table starts a new one.
+    """
+    state = None if landing else delivered_files(*(read_input(spark, data_dir, t) for t in tables))
+    return job_dir(spark, job, data_dir, landing or data_dir, state=state)
+
+
 def _finish(query) -> None:
     query.awaitTermination()
     error = query.exception()
@@ -111,7 +123,8 @@ def stream_ingest_passenger_files(spark: SparkSession, data_dir: str,
                                   database: str = DATABASE, output: str | None = None,
                                   landing: str | None = None) -> DataFrame:
     """Append labeled passenger files from the landing folder to the raw table, once each."""
-    output = output or job_dir(spark, "stream_ingest_passenger_files", landing or data_dir)
+    output = output or _output(spark, "stream_ingest_passenger_files", data_dir, landing,
+                               "passenger_manifest")
     stream = landing_stream(spark, landing or data_dir, "passenger_manifest")
     append_to_files(stream, f"{output}/table", f"{output}/progress")
     _register(spark, database, "passenger_manifest_raw", f"{output}/table", output)
@@ -124,7 +137,8 @@ def stream_dedupe_passengers(spark: SparkSession, data_dir: str, output: str | N
 
     Seen keys are streaming state (in RocksDB), so a key is dropped in any later batch.
     """
-    output = output or job_dir(spark, "stream_dedupe_passengers", landing or data_dir)
+    output = output or _output(spark, "stream_dedupe_passengers", data_dir, landing,
+                               "passenger_manifest")
     _use_rocksdb_state(spark)
     stream = landing_stream(spark, landing or data_dir, "passenger_manifest")
     append_to_files(stream.dropDuplicates(["PassengerID"]), f"{output}/table",
@@ -135,7 +149,8 @@ def stream_dedupe_passengers(spark: SparkSession, data_dir: str, output: str | N
 def stream_survival_counts(spark: SparkSession, data_dir: str, output: str | None = None,
                            landing: str | None = None) -> DataFrame:
     """Running passenger and survivor counts per class and raw Sex."""
-    output = output or job_dir(spark, "stream_survival_counts", landing or data_dir)
+    output = output or _output(spark, "stream_survival_counts", data_dir, landing,
+                               "passenger_manifest")
     stream = landing_stream(spark, landing or data_dir, "passenger_manifest")
     counts = stream.groupBy("Pclass", "Sex").agg(
         F.count(F.lit(1)).alias("passengers"),
@@ -147,7 +162,8 @@ def stream_survival_counts(spark: SparkSession, data_dir: str, output: str | Non
 def stream_flag_column_profile(spark: SparkSession, data_dir: str, output: str | None = None,
                                landing: str | None = None) -> DataFrame:
     """Running non-null count, sum and non-zero count of Target and every flag."""
-    output = output or job_dir(spark, "stream_flag_column_profile", landing or data_dir)
+    output = output or _output(spark, "stream_flag_column_profile", data_dir, landing,
+                               "flag_matrix")
     stream = landing_stream(spark, landing or data_dir, "flag_matrix")
     cols = [FLAG_LABEL] + [c for c in stream.columns if c not in ("ID", FLAG_LABEL)]
     stats = profile_stats(stream)
@@ -160,7 +176,8 @@ def stream_flag_column_profile(spark: SparkSession, data_dir: str, output: str |
 def stream_enrich_probes(spark: SparkSession, data_dir: str, output: str | None = None,
                          landing: str | None = None) -> DataFrame:
     """Enrich arriving probes with distances from the static lookup table."""
-    output = output or job_dir(spark, "stream_enrich_probes", landing or data_dir)
+    output = output or _output(spark, "stream_enrich_probes", data_dir, landing,
+                               "distance_probes", "distance_lookup")
     probes = landing_stream(spark, landing or data_dir, "distance_probes")
     lookup = read_input(spark, data_dir, "distance_lookup")
     enriched = lookup_value(probes.select("ID", "column1", "column2"), lookup,
@@ -177,8 +194,8 @@ def stream_score_pending_passengers(spark: SparkSession, data_dir: str,
     By default the model is the one ``predict_survival`` saved for the same labeled data;
     it is tuned and saved first if missing.
     """
-    output = output or job_dir(spark, "stream_score_pending_passengers", data_dir,
-                               landing or data_dir)
+    output = output or _output(spark, "stream_score_pending_passengers", data_dir, landing,
+                               "passenger_pending", "passenger_manifest")
     model = survival.saved_survival_model(spark, data_dir, model_path)
     pending = landing_stream(spark, landing or data_dir, "passenger_pending")
     append_to_files(survival.score_pending(model, pending), f"{output}/table",
@@ -194,8 +211,8 @@ def stream_price_house_listings(spark: SparkSession, data_dir: str,
     By default the model is the one ``predict_house_price`` saved for the same sales; it is
     tuned and saved first if missing.
     """
-    output = output or job_dir(spark, "stream_price_house_listings", data_dir,
-                               landing or data_dir)
+    output = output or _output(spark, "stream_price_house_listings", data_dir, landing,
+                               "house_listings", "house_sales")
     model = price.saved_price_model(spark, data_dir, model_path)
     listings = landing_stream(spark, landing or data_dir, "house_listings")
     append_to_files(price.score_listings(model, listings), f"{output}/table",

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from tabforge.operators.ordering import assign_positions, split_rows
 from tabforge.operators.quantiles import exact_lower_quantile
+from tabforge.plans import survival
 from tabforge.sources import read_csv, read_input, schema_of
+from tabforge.streaming import jobs
 from tabforge.streaming.jobs import append_to_files, landing_stream
 
 
@@ -72,3 +74,20 @@ def test_split_does_not_depend_on_partitions(spark, small_dir):
     one, many = (split_rows(rows.repartition(n), ["PassengerID"]).groupBy("PassengerID", "side")
                  .agg(F.count("*").alias("n")) for n in (1, 9))
     assert one.exceptAll(many).count() == many.exceptAll(one).count() == 0
+
+
+def test_replaced_tables_start_new_models_and_streams(spark, small_dir, scratch):
+    manifest = read_input(spark, small_dir, "passenger_manifest")
+    data = f"{scratch}/data"
+    before = set()
+    for half in (0, 1):
+        rows = manifest.where(F.col("PassengerID") % 2 == half)
+        rows.write.mode("overwrite").parquet(f"{data}/passenger_manifest.parquet")
+        counts = jobs.stream_survival_counts(spark, data)
+        assert counts.agg(F.sum("passengers")).first()[0] == rows.count()
+        delivered = read_input(spark, data, "passenger_manifest")
+        folder = survival._model_folder(spark, data, delivered)
+        assert folder == survival._model_folder(spark, data, delivered)
+        assert folder != survival._model_folder(spark, data, delivered, tree_counts=(10,))
+        before.add(folder)
+    assert len(before) == 2

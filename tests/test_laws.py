@@ -7,10 +7,17 @@ import math
 
 import duckdb
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tabforge.plans import houses, passengers, price, survival
 from tabforge.sources import read_input
+from tabforge.sources.versions import latest_version
+
+
+def saved_model(spark, folder):
+    return PipelineModel.load(
+        f"{latest_version(spark, f'{folder}/saved', 'tuning/part-*')}/model")
 
 
 def _within_rank(values, got, q, slack):
@@ -81,7 +88,7 @@ def test_survival_predictions_beat_the_majority_class(spark, mid_dir, scratch):
     pending = read_input(spark, mid_dir, "passenger_pending")
     assert published.count() == pending.count()
     assert published.select("PassengerID").distinct().count() == pending.count()
-    model = survival.latest_model(spark, scratch)
+    model = saved_model(spark, scratch)
     manifest = read_input(spark, mid_dir, "passenger_manifest")
     labeled = survival.score_pending(model, manifest).join(
         manifest.select("PassengerID", "Survived").dropDuplicates(["PassengerID"]),
@@ -100,6 +107,12 @@ def test_holdout_experiment_laws(spark, mid_dir):
     base = out.where(F.col("baseline") == F.col("Survived")).count() / size
     majority = out.groupBy("Survived").count().agg(F.max("count")).first()[0] / size
     assert acc >= max(base, majority) + 0.05
+    sweep = survival.accuracy_by_cutoff(out).orderBy("cutoff").collect()
+    assert [r.cutoff for r in sweep] == list(survival.CUTOFFS)
+    assert {r.holdout_rows for r in sweep} == {size} and len({r.survivors for r in sweep}) == 1
+    assert sweep[4].accuracy == pytest.approx(acc)
+    above = [r.predicted_survivors for r in sweep]
+    assert above == sorted(above, reverse=True)
 
 
 def test_price_model_beats_the_spread_and_is_finite(spark, mid_dir, scratch):
@@ -107,7 +120,7 @@ def test_price_model_beats_the_spread_and_is_finite(spark, mid_dir, scratch):
     listings = read_input(spark, mid_dir, "house_listings")
     assert published.count() == listings.count()
     assert published.where(F.isnan("SalePrice") | F.col("SalePrice").isNull()).count() == 0
-    model = price.latest_model(spark, scratch)
+    model = saved_model(spark, scratch)
     sales = read_input(spark, mid_dir, "house_sales")
     scored = model.transform(price.training_rows(sales))
     rmse = scored.agg(F.sqrt(F.avg((F.col("prediction") - F.col("SalePrice")) ** 2))).first()[0]

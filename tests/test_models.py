@@ -173,3 +173,19 @@ def test_tuning_reports_mark_exactly_one_winner(spark):
     assert table.count() == 132
     assert table.where("is_best").count() == 1
     assert table.select("reg_param", "l1_ratio", "fit_intercept").distinct().count() == 132
+
+
+def test_settings_compared_on_moments_agree_with_fits_on_all_rows(spark, small_dir):
+    from tabforge.plans import price
+    from tabforge.sources import read_input
+    sales = price.training_rows(read_input(spark, small_dir, "house_sales"))
+    rows = price.fit_features(sales).transform(sales).select("features", "SalePrice").cache()
+    few = models.rows_with_moments(spark, models.measure_moments(rows, "SalePrice"), "SalePrice")
+    assert few.count() <= 2 * (len(rows.first().features) + 1)
+    for reg, l1_ratio, intercept in ((0.1, 0.0, True), (0.01, 0.5, False), (0.04, 1.0, True)):
+        fit = models.elastic_net("SalePrice", reg, l1_ratio, intercept)
+        whole = fit.fit(rows)
+        [error] = models.linear_models_rmse(rows, [fit.setWeightCol("weight").fit(few)],
+                                            "SalePrice")
+        assert error == pytest.approx(models.evaluate_rmse(whole.transform(rows), "SalePrice"),
+                                      rel=1e-3)

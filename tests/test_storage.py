@@ -65,7 +65,7 @@ def test_merge_delivery_has_one_row_per_passenger(spark, odd_dir, scratch):
 def test_quarantine_splits_valid_and_failing_rows(spark, odd_dir, scratch):
     db = f"t_{uuid.uuid4().hex[:8]}"
     reasons = passengers.quarantine_unmapped_passengers(spark, odd_dir, db, scratch)
-    valid = spark.table(f"{db}.passenger_manifest_valid")
+    valid = spark.table(f"{db}.passenger_manifest")
     failing = spark.table(f"{db}.passenger_quarantine")
     total = read_input(spark, odd_dir, "passenger_manifest").count()
     assert valid.count() + failing.count() == total
