@@ -222,6 +222,15 @@ def tune_boosted_trees(train: DataFrame, label: str, depths: Sequence[int],
     return TuningResult(metrics, best, model)
 
 
+def with_settings(estimator: Estimator, settings: dict) -> Estimator:
+    """A copy of ``estimator`` with other settings.
+
+    Settings are matched by name: Spark ignores, without a word, those that were named through
+    another estimator object.
+    """
+    return estimator.copy({estimator.getParam(p.name): v for p, v in settings.items()})
+
+
 def cross_validate(train: DataFrame, fit_features: Callable[[DataFrame], PipelineModel],
                    estimator: Estimator, param_maps: Sequence[dict], label: str,
                    folds: int = 3, fold_seed: int = 7, parallelism: int = 4,
@@ -255,12 +264,12 @@ def cross_validate(train: DataFrame, fit_features: Callable[[DataFrame], Pipelin
             few = rows_with_moments(train.sparkSession, measure_moments(fit_vec, label, features),
                                     label, features).persist()
             fitted = _run_parallel(
-                lambda params: estimator.copy(params).setWeightCol("weight").fit(few),
+                lambda params: with_settings(estimator, params).setWeightCol("weight").fit(few),
                 list(param_maps), parallelism)
             errs = linear_models_rmse(held_vec, fitted, label, features)
             few.unpersist()
         else:
-            fitted = _run_parallel(lambda params: estimator.copy(params).fit(fit_vec),
+            fitted = _run_parallel(lambda params: with_settings(estimator, params).fit(fit_vec),
                                    list(param_maps), parallelism)
             errs = [evaluate_rmse(m.transform(held_vec), label) for m in fitted]
         sums = [s + e for s, e in zip(sums, errs)]
@@ -271,7 +280,7 @@ def cross_validate(train: DataFrame, fit_features: Callable[[DataFrame], Pipelin
                for i, s in enumerate(sums)]
     best = min(metrics, key=lambda m: (m["mean_rmse"], m["index"]))
     stages = fit_features(train)
-    final = estimator.copy(best["params"]).fit(stages.transform(train))
+    final = with_settings(estimator, best["params"]).fit(stages.transform(train))
     model = PipelineModel(stages=list(stages.stages) + [final])
     return TuningResult(metrics, best, model)
 

@@ -109,6 +109,16 @@ def test_cross_validate_refits_features_per_fold_and_picks_lowest_error(spark):
     assert result.metrics[1]["mean_rmse"] == pytest.approx(sum(errs) / 3, rel=1e-6)
 
 
+def test_settings_named_through_another_estimator_take_effect(spark):
+    df, _ = _one_feature_rows(spark, n=200, seed=4)
+    from tabforge.plans import price
+    estimator = models.elastic_net("y", 0.1, 0.0, True)
+    for settings in price.price_grid()[::25]:
+        wanted = {p.name: v for p, v in settings.items()}
+        fitted = models.with_settings(estimator, settings).fit(df)
+        assert {name: fitted.getOrDefault(name) for name in wanted} == wanted
+
+
 def test_linear_models_scored_in_one_pass_match_the_evaluator(spark):
     df, _ = _one_feature_rows(spark, n=500, seed=21)
     fitted = [models.fit_elastic_net(df, "y", reg, 0.5, icpt)
