@@ -37,14 +37,15 @@ _DIGIT_WORDS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "f
                 "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
 _DIGIT = "(?:" + "|".join(_DIGIT_WORDS) + ")"
 _DOT = r"(?:\s*[\[({<]\s*dot\s*[\])}>]\s*|\s+dot\s+)"
+_LABEL = rf"[\w{_INVISIBLE}-]+"
+# A bare "at" needs a domain after it, whose last part has no digits: not "at 3.5 percent".
 _DISGUISE = re.compile(
-    rf"(?P<at>\s*[\[({{<]\s*at\s*[\])}}>]\s*|\s+at\s+(?=[\w-]+(?:{_DOT}|\.)[\w-]))"
+    rf"(?P<at>(?<!\s)\s*[\[({{<]\s*at\s*[\])}}>]\s*"
+    rf"|(?<!\s)\s+at\s+(?={_LABEL}(?:(?:{_DOT}|\.){_LABEL})*?(?:{_DOT}|\.)[^\W\d_]))"
     rf"|(?P<dot>(?<=\w){_DOT}(?=\w))"
     rf"|(?P<digits>\b(?:plus\s+)?{_DIGIT}(?:[\s,-]+{_DIGIT}){{6,}}\b)"
     rf"|(?P<hidden>[{_INVISIBLE}]+)"
     rf"|(?P<alike>[{''.join(_LOOKALIKES)}{_FULLWIDTH}])", re.IGNORECASE)
-_HINT = re.compile(rf"[\[({{<]\s*(?:at|dot)\s*[\])}}>]|\sdot\s|\b{_DIGIT}[\s,-]+{_DIGIT}[\s,-]"
-                   rf"|[{_INVISIBLE}{''.join(_LOOKALIKES)}{_FULLWIDTH}]", re.IGNORECASE)
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -119,7 +120,7 @@ def undisguise(text: str) -> tuple[str, list[int], list[int]]:
 
 def find_disguised(text: str, plain: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
     """What shows only once disguises are rewritten, as source spans clear of ``plain`` ones."""
-    if not _HINT.search(text):
+    if not _DISGUISE.search(text):
         return []
     rewritten, starts, ends = undisguise(text)
     found = []

@@ -98,6 +98,16 @@ def test_disguised_personal_data_maps_back_to_its_source():
     assert personal_data.find_disguised("We met at noon and one of two left.", []) == []
 
 
+def test_every_kind_of_disguise_is_enough_on_its_own():
+    # Made-up addresses, each hidden in one way only.
+    for text in ("john at example.com", "john (at) example.com", "john@example dot com",
+                 "john@example [dot] com", "john@exam\u200bple.com", "john@ex\u0430mple.com",
+                 "john\uff20example.com"):
+        found = personal_data.find_disguised(text, personal_data.find_plain(text))
+        assert ("email", 0, len(text)) in found, text
+    assert personal_data.find_disguised("It opened at 3.5 percent.", []) == []
+
+
 def test_classifier_separates_unseen_documents(spark, mid_dir):
     labels = spark.read.parquet(f"{mid_dir}/labels.parquet")
     scores = quality_model.scored_documents(spark, mid_dir).filter("held_out")
