@@ -119,14 +119,16 @@ def undisguise(text: str) -> tuple[str, list[int], list[int]]:
 
 
 def find_disguised(text: str, plain: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
-    """What shows only once disguises are rewritten, as source spans clear of ``plain`` ones."""
+    """What shows only once disguises are rewritten, as source spans.
+
+    A find that a ``plain`` one of its kind covers is none; one that reaches further is."""
     if not _DISGUISE.search(text):
         return []
     rewritten, starts, ends = undisguise(text)
     found = []
     for kind, start, end in find_plain(rewritten):
         span = kind, starts[start], ends[end - 1]
-        if not any(span[1] < b and a < span[2] for _, a, b in plain):
+        if not any(kind == known and a <= span[1] and span[2] <= b for known, a, b in plain):
             found.append(span)
     return found
 
@@ -148,7 +150,7 @@ def find_personal_data(text: Column) -> Column:
     """All spans of personal data in a text: kind, start, end and whether it was disguised.
 
     Places count code points and ends are exclusive. Null and empty texts have none. Spans of
-    different kinds may overlap; disguised ones never overlap plain ones.
+    different kinds may overlap, and a disguised one may hold a plain one that is a part of it.
     """
     return F.arrow_udf(_spans, SPANS)(text)
 

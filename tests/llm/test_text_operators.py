@@ -87,13 +87,12 @@ def test_disguised_personal_data_maps_back_to_its_source():
     for text, hidden in (("write to ann at example dot com now", "ann at example dot com"),
                          ("é ann [at] example [dot] org!", "ann [at] example [dot] org"),
                          ("mаil@example.com", "mаil@example.com"),
+                         ("mail@example.cо.uk", "mail@example.cо.uk"),
                          ("call plus one five five five zero one zero nine nine nine",
                           "plus one five five five zero one zero nine nine nine")):
         plain = personal_data.find_plain(text)
         spans = personal_data.find_disguised(text, plain)
-        if text.startswith("m"):
-            assert plain and not spans
-        elif not text.startswith("call"):
+        if not text.startswith("call"):
             assert [text[a:b] for _, a, b in spans] == [hidden]
     assert personal_data.find_disguised("We met at noon and one of two left.", []) == []
 
