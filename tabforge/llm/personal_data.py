@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -43,10 +44,17 @@ _DISGUISE = re.compile(
     rf"(?P<at>(?<!\s)\s*[\[({{<]\s*at\s*[\])}}>]\s*"
     rf"|(?<!\s)\s+at\s+(?={_LABEL}(?:(?:{_DOT}|\.){_LABEL})*?(?:{_DOT}|\.)[^\W\d_]))"
     rf"|(?P<dot>(?<=\w){_DOT}(?=\w))"
-    rf"|(?P<digits>\b(?:plus\s+)?{_DIGIT}(?:[\s,-]+{_DIGIT}){{6,}}\b)"
+    rf"|(?P<plus>\bplus\s+(?=[0-9]|{_DIGIT}\b))"
+    rf"|(?P<digit>\b{_DIGIT}\b)"
     rf"|(?P<hidden>[{_INVISIBLE}]+)"
     rf"|(?P<alike>[{''.join(_LOOKALIKES)}{_FULLWIDTH}])", re.IGNORECASE)
 
+_GAP = " \t\r\n\u00a0,-"
+_NUMBER_GAP = _GAP + ".()"
+_DIGIT_AHEAD = re.compile(rf"(?:{_DOT}|[{re.escape(_NUMBER_GAP)}]*)(?:[0-9]|{_DIGIT}\b)|{_DOT}",
+                          re.IGNORECASE)
+_LONE_FIGURE_AHEAD = re.compile(rf"[{re.escape(_GAP)}]+(?=[0-9](?!\w))")
+
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     """Leftmost non-overlapping emails, found from each @ outwards in linear time."""
@@ -85,10 +93,28 @@ def find_plain(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def _skip_back(text: str, end: int, gap: str) -> int:
+    """Where the characters of ``gap`` that lead up to ``end`` begin."""
+    while end and text[end - 1] in gap:
+        end -= 1
+    return end
+
+
+def _is_lone_figure(text: str, end: int) -> bool:
+    """Whether a single figure that belongs to no longer number or word ends here."""
+    return end > 0 and text[end - 1] in "0123456789" and not (
+        end > 1 and (text[end - 2].isalnum() or text[end - 2] == "."))
+
+
 def undisguise(text: str) -> tuple[str, list[int], list[int]]:
     """The text with disguises rewritten, and where each of its characters begins and ends in
-    the source."""
+    the source.
+
+    A spelled digit is rewritten beside another digit, spelled or not, or a spelled dot. Single
+    digits in a row are written together, longer figures keep their distance.
+    """
     written, starts, ends, done = [], [], [], 0
+    number_end = spelled_end = -1  # of the last spelled digit or dot, and of the last digit
 
     def copy(until: int) -> None:
         written.append(text[done:until])
@@ -101,16 +127,28 @@ def undisguise(text: str) -> tuple[str, list[int], list[int]]:
         ends.append(end)
 
     for match in _DISGUISE.finditer(text):
+        if match["digit"]:
+            near = _skip_back(text, match.start(), _NUMBER_GAP)
+            beside = near <= number_end or near > 0 and text[near - 1] in "0123456789"
+            number_end = match.end()
+            if not beside and not _DIGIT_AHEAD.match(text, match.end()):
+                continue
+            near = _skip_back(text, match.start(), _GAP)
+            copy(near if near == spelled_end or _is_lone_figure(text, near) else match.start())
+            write(_DIGIT_WORDS[match[0].lower()], *match.span())
+            gap = _LONE_FIGURE_AHEAD.match(text, match.end())
+            done = gap.end() if gap else match.end()
+            spelled_end = match.end()
+            continue
         copy(match.start())
         done = match.end()
         if match["at"]:
             write("@", *match.span())
         elif match["dot"]:
             write(".", *match.span())
-        elif match["digits"]:
-            for word in re.finditer(r"\w+", match[0]):
-                write(_DIGIT_WORDS.get(word[0].lower(), "+"), match.start() + word.start(),
-                      match.start() + word.end())
+            number_end = match.end()
+        elif match["plus"]:
+            write("+", *match.span())
         elif match["alike"]:
             plain = _LOOKALIKES.get(match[0]) or unicodedata.normalize("NFKC", match[0])
             write(plain[0], *match.span())
@@ -125,10 +163,17 @@ def find_disguised(text: str, plain: list[tuple[str, int, int]]) -> list[tuple[s
     if not _DISGUISE.search(text):
         return []
     rewritten, starts, ends = undisguise(text)
+    if rewritten == text:
+        return []
+    known = {kind: ([], []) for kind in KINDS}
+    for kind, start, end in plain:
+        known[kind][0].append(start)
+        known[kind][1].append(end)
     found = []
     for kind, start, end in find_plain(rewritten):
         span = kind, starts[start], ends[end - 1]
-        if not any(kind == known and a <= span[1] and span[2] <= b for known, a, b in plain):
+        before = bisect_right(known[kind][0], span[1])
+        if not before or known[kind][1][before - 1] < span[2]:
             found.append(span)
     return found
 

@@ -92,8 +92,7 @@ def test_disguised_personal_data_maps_back_to_its_source():
                           "plus one five five five zero one zero nine nine nine")):
         plain = personal_data.find_plain(text)
         spans = personal_data.find_disguised(text, plain)
-        if not text.startswith("call"):
-            assert [text[a:b] for _, a, b in spans] == [hidden]
+        assert [text[a:b] for _, a, b in spans] == [hidden]
     assert personal_data.find_disguised("We met at noon and one of two left.", []) == []
 
 
@@ -107,6 +106,19 @@ def test_every_kind_of_disguise_is_enough_on_its_own():
     assert personal_data.find_disguised("It opened at 3.5 percent.", []) == []
 
 
+def test_spelled_digits_are_read_beside_digits_and_dots():
+    # Made-up numbers, partly or wholly in words.
+    for kind, text in (("ip", "one nine two dot one six eight dot one dot one"),
+                       ("ip", "1 nine 2 dot one six 8 dot 1 dot one"),
+                       ("ip", "192 dot 168.one.one"), ("phone", "+1 415 555 zero one two three"),
+                       ("phone", "plus 1 four one five 555 0123"),
+                       ("card", "4111 1111 1111 one one one one")):
+        found = personal_data.find_disguised(f"It is {text}, ok", personal_data.find_plain(text))
+        assert (kind, 6, 6 + len(text)) in found, text
+    text = "One of us has 2 cats. Two more came."
+    assert personal_data.find_disguised(text, []) == []
+
+
 def test_classifier_separates_unseen_documents(spark, mid_dir):
     labels = spark.read.parquet(f"{mid_dir}/labels.parquet")
     scores = quality_model.scored_documents(spark, mid_dir).filter("held_out")
