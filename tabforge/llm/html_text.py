@@ -29,18 +29,22 @@ _NAME = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+
 
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img input ins kbd label "
                    "mark q s samp small span strike strong sub sup time tt u var wbr".split())
-# Regions that never hold the article, by tag, and by a word of their class, id or role.
+# Regions that never hold the article, by tag, and ones that seldom do, by class, id or role.
 OTHER_TAGS = frozenset("nav footer aside form head button select dialog menu".split())
 OTHER_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies disqus footer header menu modal nav navbar navigation newsletter notice popup promo "
-    "related respond share sharing sidebar social sponsor sponsored subscribe toolbar".split())
+    "related respond share sharing sidebar social sponsor sponsored subscribe toolbar "
+    "comment-body comment-list comment-respond comments-area cookie-banner cookie-notice "
+    "main-navigation nav-menu post-navigation related-posts share-buttons site-footer site-header "
+    "social-links widget-area".split())
 REGIONS = frozenset("div section ul ol table header article main p dl figure body".split()) | OTHER_TAGS
 
-UNKNOWN, ARTICLE, OTHER = 0, 1, 2
+UNKNOWN, ARTICLE, OTHER, NAMED = 0, 1, 2, 3
 
 # Labelled blocks: region, then words and link share of the block, the one before and the one
-# after, then 1 for article text. Regions: 0 unknown, 1 article, 2 other.
+# after, then 1 for article text. Regions: 0 unknown, 1 article, 2 other, 3 named like one that
+# seldom holds the article.
 LABELLED_BLOCKS = np.array([
     (1, 60, 0.0, 8, 0.0, 45, 0.0, 1), (1, 1, 0.0, 80, 0.0, 1, 0.0, 1),
     (1, 8, 0.0, 6, 1.0, 60, 0.0, 1), (1, 3, 0.0, 0, 0.0, 0, 0.0, 1),
@@ -58,9 +62,24 @@ LABELLED_BLOCKS = np.array([
     (0, 3, 0.0, 2, 1.0, 4, 1.0, 0), (0, 6, 0.0, 3, 1.0, 0, 0.0, 0),
     (0, 25, 0.9, 4, 1.0, 12, 0.8, 0), (0, 5, 0.0, 4, 0.0, 3, 0.5, 0),
     (0, 12, 0.7, 45, 0.0, 50, 0.0, 0), (0, 20, 0.0, 0, 0.0, 0, 0.0, 1),
+    (3, 9, 0.0, 4, 0.0, 2, 0.0, 0), (3, 28, 0.0, 60, 0.0, 3, 0.5, 0),
+    (3, 2, 1.0, 2, 1.0, 2, 1.0, 0), (3, 60, 0.9, 3, 1.0, 12, 0.8, 0),
+    (3, 4, 0.0, 70, 0.0, 2, 1.0, 0), (3, 30, 0.0, 3, 0.0, 25, 0.0, 0),
+    (3, 52, 0.0, 6, 0.0, 64, 0.0, 1), (3, 75, 0.05, 60, 0.0, 3, 1.0, 1),
+    (3, 110, 0.1, 2, 1.0, 2, 1.0, 1), (3, 58, 0.0, 55, 0.0, 90, 0.0, 1),
 ])
 
 
+@dataclass
+class Region:
+    """An open element: its kind, whether its name speaks against it, and what it stands in."""
+
+    tag: str
+    kind: int
+    named: bool
+    around: Region | None
+
+
 @dataclass
 class Block:
     """One block of text: its words, how many of them stand in links, and its region."""
@@ -79,15 +98,16 @@ def split_blocks(page: str) -> list[Block]:
     """
     blocks: list[Block] = []
     parts: list[str] = []
-    regions: list[tuple[str, int]] = []
+    regions: list[Region] = []
+    places: list[Region | None] = []
     linked, in_link, done = 0, False, 0
 
     def close() -> None:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            blocks.append(Block(text, text.count(" ") + 1, linked,
-                                regions[-1][1] if regions else UNKNOWN))
+            blocks.append(Block(text, text.count(" ") + 1, linked, UNKNOWN))
+            places.append(regions[-1] if regions else None)
         parts.clear()
         linked = 0
 
@@ -114,25 +134,42 @@ def split_blocks(page: str) -> list[Block]:
         if tag not in REGIONS or tag == "p":
             continue
         if not ending:
-            regions.append((tag, _region(tag, match[4], regions[-1][1] if regions else UNKNOWN)))
-        elif any(tag == open_tag for open_tag, _ in regions):
-            while regions.pop()[0] != tag:
+            if tag in ("article", "main"):
+                for region in regions:
+                    region.named = False
+            regions.append(_open_region(tag, match[4], regions[-1] if regions else None))
+        elif any(tag == region.tag for region in regions):
+            while regions.pop().tag != tag:
                 pass
     add(page[done:])
     close()
+    for block, place in zip(blocks, places):
+        block.region = _kind(place)
     return blocks
 
 
-def _region(tag: str, attributes: str, around: int) -> int:
+def _open_region(tag: str, attributes: str, around: Region | None) -> Region:
     """The region that a tag opens: other regions stay so inside, articles until one opens."""
-    if around == OTHER or tag in OTHER_TAGS or tag == "header" and around != ARTICLE:
-        return OTHER
-    if tag != "body" and attributes:
-        names = " ".join(filter(None, (name for found in _NAME.findall(attributes)
-                                       for name in found)))
-        if OTHER_NAMES & set(re.split(r"[^a-z]+", names.lower())):
-            return OTHER
-    return ARTICLE if tag in ("article", "main") else around
+    kind = around.kind if around else UNKNOWN
+    if kind == OTHER or tag in OTHER_TAGS or tag == "header" and kind != ARTICLE:
+        return Region(tag, OTHER, False, around)
+    if tag in ("article", "main"):
+        return Region(tag, ARTICLE, False, around)
+    names = " ".join(filter(None, (name for found in _NAME.findall(attributes or "")
+                                   for name in found)))
+    named = tag != "body" and not OTHER_NAMES.isdisjoint(names.lower().split())
+    return Region(tag, kind, named, around)
+
+
+def _kind(place: Region | None) -> int:
+    """The region of a block, which any name around it counts for, unless the named region
+    holds an article."""
+    kind = place.kind if place else UNKNOWN
+    while place and kind != OTHER:
+        if place.named:
+            return NAMED
+        place = place.around
+    return kind
 
 
 def describe_blocks(blocks: list[Block]) -> np.ndarray:

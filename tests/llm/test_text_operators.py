@@ -149,6 +149,17 @@ def test_main_text_leaves_out_everything_around_the_article():
     assert html_text.main_text(None) == html_text.main_text("") == ""
 
 
+def test_names_alone_do_not_drop_an_article():
+    text = "A sentence of an article that has seven more words. " * 6
+    for page in ("<main class='no-sidebar'><p>{}</p></main>", "<main class=sidebar><p>Hi</p>{}</main>",
+                 "<div class='content has-sidebar'><p>{}</p></div>", "<div class=sidebar>{}</div>",
+                 "<article class='post has-comments comments'><p>{}</p></article>",
+                 "<div class='sidebar'><h1>Big</h1><article><p>{}</p></article></div>"):
+        assert text.strip() in html_text.main_text(page.format(text)), page
+    links = "<div class=sidebar><a href=x>" + text + "</a></div>"
+    assert html_text.main_text(links) == ""
+
+
 def test_word_ids_equal_the_tokenizers():
     encoder = WordEncoder(packing.default_tokenizer())
     texts = ["Hello, WORLD!!! it's 42.", "", "Été ÀÉ, naïve—dash ..", "a<|endoftext|>b <|ENDOFTEXT|>",
