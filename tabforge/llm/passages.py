@@ -1,9 +1,11 @@
-"""Removing passages that repeat across documents, by hashing lines and their sentences.
-
-Every line is cut into sentences, normalised (A-Z as lower case, any white space as one space)
-and hashed. Equal hashes are grouped over all documents and the earliest occurrence stays. The
-others go where they stand together: a run of neighbouring repeats is a passage if it is long
-enough, so common short sentences stay where they are. Places refer to the original text.
+"""Removing passages that repeat across documents, wherever in a sentence they begin or end.
+
+Words are compared normalised (A-Z as lower case, any white space as one space). A passage is
+repeated where every stretch of ``min_words`` words in it stands further up already. Hashing all
+stretches of all texts would be costly, so each names an anchor first: of the stretches of half
+the length inside it, the one of least hash. Equal stretches have equal anchors, and few anchors
+serve many stretches, so only those whose anchor is found twice are hashed in full. The earliest
+occurrence stays. Places refer to the original text.
 """
 
 from __future__ import annotations
@@ -23,44 +25,99 @@ from tabforge.llm.words import Texts, combine_runs, read_texts
 MIN_WORDS = 50
 
 
-def _units(texts: Texts) -> tuple[np.ndarray, ...]:
-    """Row, first word, last word and hash of every sentence, none crossing a line break."""
-    if not len(texts.starts):
+def _anchors(texts: Texts, words: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """First word of every stretch of ``size`` words, its row, its anchor's first word, and the
+    hashes of all possible anchors."""
+    half = (size + 1) // 2
+    if len(words) < size:
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
-    breaks = np.concatenate([[0], np.cumsum(texts.data == 10)])
-    after = np.append(texts.starts[1:], len(texts.data))
-    last = np.isin(texts.data[texts.ends - 1], list(b".!?")) | (breaks[after] > breaks[texts.ends])
-    last[texts.word_bounds[1:][texts.word_bounds[1:] > 0] - 1] = True
-    last = np.flatnonzero(last)
-    first = np.concatenate([[0], last[:-1] + 1])
+    starts = np.arange(len(words) - half + 1)
+    hashes = combine_runs(words, starts, starts + half)
+    first = np.arange(len(words) - size + 1)
     row = np.searchsorted(texts.word_bounds, first, "right") - 1
-    return row, first, last, combine_runs(texts.word_hashes(lower=True), first, last + 1)
+    anchor = first + np.lib.stride_tricks.sliding_window_view(hashes, size - half + 1).argmin(1)
+    inside = first + size <= texts.word_bounds[row + 1]
+    return first[inside], row[inside], anchor[inside], hashes
 
 
-def split_sentences(docs: DataFrame, id_column: str = "doc_id",
-                    text_column: str = "text") -> DataFrame:
-    """One row per sentence: document, position, place in code points, words and hash."""
-    text = text_of(text_column)
-    rows = docs.select(F.col(id_column).alias("doc_id"),
-                       F.xxhash64(F.col(id_column), text).alias("row_key"), text.alias("text"))
-    id_type = rows.schema["doc_id"].dataType.simpleString()
+def _find_anchors(size: int):
+    """Arrow function giving each text's anchors: key of the row, word within it, and hash."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in read_texts(batch.column("text")):
+                _, row, anchor, hashes = _anchors(texts, texts.word_hashes(lower=True), size)
+                new = np.flatnonzero(np.diff(anchor, prepend=-1))
+                row, anchor = row[new], anchor[new]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("row_key").take(pa.array(row + texts.first)),
+                     pa.array(anchor - texts.word_bounds[row]),
+                     pa.array(hashes[anchor].view(np.int64))], ["row_key", "word", "hash"])
+    return find
+
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _find_stretches(size: int):
+    """Arrow function giving the stretches whose anchors are among the row's ``anchors``."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            listed = batch.column("anchors")
             for texts in read_texts(batch.column("text")):
-                row, first, last, hashes = _units(texts)
+                words = texts.word_hashes(lower=True)
+                first, row, anchor, _ = _anchors(texts, words, size)
+                wanted = np.zeros(len(words) + 1, bool)
+                for i, start in enumerate(texts.word_bounds[:-1]):
+                    wanted[start + listed[texts.first + i].values.to_numpy()] = True
+                found = wanted[anchor]
+                first, row = first[found], row[found]
                 points = np.concatenate([[0], np.cumsum(FIRST_BYTE[texts.data])])
-                start, end = texts.starts[first], texts.ends[last]
                 before = points[texts.bounds[row]]
                 part = pa.array(row + texts.first)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(part), batch.column("row_key").take(part),
-                     pa.array(first), pa.array(last), pa.array(points[start] - before),
-                     pa.array(points[end] - before), pa.array(hashes.view(np.int64))],
-                    ["doc_id", "row_key", "first_word", "last_word", "start", "end", "hash"])
+                     pa.array(first - texts.word_bounds[row]),
+                     pa.array(points[texts.starts[first]] - before),
+                     pa.array(points[texts.ends[first + size - 1]] - before),
+                     pa.array(combine_runs(words, first, first + size).view(np.int64))],
+                    ["doc_id", "row_key", "first_word", "start", "end", "hash"])
+    return find
 
-    return rows.mapInArrow(split, f"doc_id {id_type}, row_key long, first_word long, "
-                           "last_word long, start long, end long, hash long")
+
+def _keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    text = text_of(text_column)
+    return docs.select(F.col(id_column).alias("doc_id"),
+                       F.xxhash64(F.col(id_column), text).alias("row_key"), text.alias("text"))
+
+
+def _find_passages(rows: DataFrame, min_words: int) -> DataFrame:
+    id_type = rows.schema["doc_id"].dataType.simpleString()
+    anchors = stored(rows.select("row_key", "text").mapInArrow(
+        _find_anchors(min_words), "row_key long, word long, hash long"), "anchors")
+    twice = stored(anchors.groupBy("hash").agg(F.count("*").alias("times"))
+                   .filter("times > 1").select("hash"), "repeated-anchors")
+    listed = stored(anchors.join(twice, "hash").groupBy("row_key").agg(
+        F.collect_set("word").alias("anchors")), "anchored-rows")
+    stretches = stored(rows.join(listed, "row_key").select("doc_id", "row_key", "text", "anchors")
+                       .mapInArrow(_find_stretches(min_words), f"doc_id {id_type}, row_key long, "
+                                   "first_word long, start long, end long, hash long"),
+                       "stretches")
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key", "first_word")
+    earliest = stored(stretches.groupBy("hash").agg(F.min(place).alias("earliest"),
+                                                    F.count("*").alias("times"))
+                      .filter("times > 1").drop("times"), "repeated-stretches")
+    # Within one text, a stretch that overlaps its earliest occurrence is a part of it.
+    apart = (F.col("row_key") != F.col("earliest.row_key")) | (
+        F.col("first_word") >= F.col("earliest.first_word") + min_words)
+    repeats = stored(stretches.join(earliest, "hash").filter(apart)
+                     .withColumn("kept_in", F.col("earliest.doc_id")).drop("earliest", "hash"),
+                     "repeats").dropDuplicates(["doc_id", "row_key", "first_word"])
+    order = W.partitionBy("doc_id", "row_key").orderBy("first_word")
+    begins = F.coalesce(F.lag("first_word").over(order) + min_words < F.col("first_word"),
+                        F.lit(True))
+    runs = repeats.withColumn("begins", begins.cast("int")).withColumn(
+        "run", F.sum("begins").over(order))
+    return runs.groupBy("doc_id", "row_key", "run").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"),
+        (F.max("first_word") - F.min("first_word") + min_words).alias("n_words"),
+        F.min_by("kept_in", "first_word").alias("kept_in")).drop("run")
 
 
 def find_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -73,23 +130,7 @@ def find_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colu
     earliest occurrence is that of least id, null last, then nearest to the beginning. Texts
     that are null, empty or blank have none. Rows that repeat id and text count as one document.
     """
-    sentences = stored(split_sentences(docs, id_column, text_column), "sentences")
-    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key", "first_word")
-    earliest = stored(sentences.groupBy("hash").agg(F.min(place).alias("earliest"),
-                                                    F.count("*").alias("times"))
-                      .filter("times > 1").drop("times"), "repeated-sentences")
-    repeats = stored(sentences.join(earliest, "hash").filter(place != F.col("earliest"))
-                     .withColumn("kept_in", F.col("earliest.doc_id")).drop("earliest", "hash"),
-                     "repeats").dropDuplicates(["doc_id", "row_key", "first_word"])
-    order = W.partitionBy("doc_id", "row_key").orderBy("first_word")
-    begins = F.coalesce(F.lag("last_word").over(order) + 1 != F.col("first_word"), F.lit(True))
-    runs = repeats.withColumn("begins", begins.cast("int")).withColumn(
-        "run", F.sum("begins").over(order))
-    return (runs.groupBy("doc_id", "row_key", "run").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"),
-        F.sum(F.col("last_word") - F.col("first_word") + 1).alias("n_words"),
-        F.min_by("kept_in", "first_word").alias("kept_in"))
-        .filter(F.col("n_words") >= min_words).drop("row_key", "run"))
+    return _find_passages(_keyed(docs, id_column, text_column), min_words).drop("row_key")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

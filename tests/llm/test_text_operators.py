@@ -132,6 +132,17 @@ def test_repeated_passages_are_found_at_their_place(docs):
         (7, 7 + len(PASSAGE), 60, 9)]
 
 
+def test_passages_may_begin_and_end_inside_sentences(spark):
+    # Made-up texts: 54 shared words, in one sentence or in many, other words around them.
+    for shared in (" ".join(f"w{i}" for i in range(54)),
+                   " ".join(f"w{i}" + "." * (i % 9 == 8) for i in range(53)) + " end"):
+        rows = [(1, f"One é {shared} goes on."), (2, f"é Quite another {shared} stops here."),
+                (3, "same " * 120)]
+        found = passages.find_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+        assert sorted((r.doc_id, r.start, r.end, r.n_words, r.kept_in) for r in found.collect()) == [
+            (2, 16, 16 + len(shared), 54, 1), (3, 250, 599, 70, 3)]
+
+
 def test_rules_keep_the_same_texts_in_any_order():
     texts = next(read_texts(pa.array([r[1] for r in ROWS] + ["WORD!! " * 30, "plain words here " * 9])))
     kept = texts.word_bounds[1:] >= 0
