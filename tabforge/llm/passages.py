@@ -133,6 +133,41 @@ def find_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colu
     return _find_passages(_keyed(docs, id_column, text_column), min_words).drop("row_key")
 
 
+PIECES = "struct<text:string, pieces:array<struct<start:long, end:long>>>"
+
+
+def _cut(texts: pa.Array, removed: pa.Array) -> pa.Array:
+    rows = []
+    for text, spans in zip(texts.to_pylist(), removed.to_pylist()):
+        pieces, done = [], 0
+        for span in [*(spans or []), {"start": len(text), "end": len(text)}]:
+            if span["start"] > done:
+                pieces.append({"start": done, "end": span["start"]})
+            done = span["end"]
+        rows.append({"text": "".join(text[p["start"]:p["end"]] for p in pieces), "pieces": pieces})
+    place = pa.struct([("start", pa.int64()), ("end", pa.int64())])
+    return pa.array(rows, pa.struct([("text", pa.string()), ("pieces", pa.list_(place))]))
+
+
+def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id",
+                             text_column: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
+    """Every document without the passages that ``find_repeated_passages`` finds.
+
+    One row per row of ``docs``: ``doc_id``, ``text`` (what remains, null as the empty text),
+    ``pieces`` (where its parts stand in the original, in order) and ``removed`` (the passages
+    cut out, null if there are none).
+    """
+    rows = _keyed(docs, id_column, text_column)
+    removed = stored(_find_passages(rows, min_words).groupBy("row_key", F.col("doc_id").alias(
+        "of")).agg(F.array_sort(F.collect_list(F.struct("start", "end", "n_words", "kept_in")))
+                   .alias("removed")), "removed-passages")
+    same = (rows.row_key == removed.row_key) & rows.doc_id.eqNullSafe(removed.of)
+    spans = F.expr("transform(removed, s -> named_struct('start', s.start, 'end', s.end))")
+    return rows.join(removed, same, "left").select(
+        "doc_id", F.arrow_udf(_cut, PIECES)("text", spans).alias("left"), "removed").select(
+        "doc_id", "left.text", "left.pieces", "removed")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find repeated passages in the documents of a folder of tables."""
-    return find_repeated_passages(read_table(spark, data_dir, "documents"))
+    """Remove repeated passages from the documents of a folder of tables."""
+    return remove_repeated_passages(read_table(spark, data_dir, "documents"))

@@ -143,6 +143,15 @@ def test_passages_may_begin_and_end_inside_sentences(spark):
             (2, 16, 16 + len(shared), 54, 1), (3, 250, 599, 70, 3)]
 
 
+def test_removing_passages_keeps_every_document_and_its_places(docs):
+    found = passages.remove_repeated_passages(docs).collect()
+    assert len(found) == len(ROWS)
+    texts = {i: t or "" for i, t, *_ in ROWS}
+    for r in found:
+        assert r.text == "".join(texts[r.doc_id][p.start:p.end] for p in r.pieces)
+        assert r.text == {6: " end", 10: "Other.\n"}.get(r.doc_id, texts[r.doc_id])
+
+
 def test_rules_keep_the_same_texts_in_any_order():
     texts = next(read_texts(pa.array([r[1] for r in ROWS] + ["WORD!! " * 30, "plain words here " * 9])))
     kept = texts.word_bounds[1:] >= 0
