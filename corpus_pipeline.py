@@ -38,8 +38,8 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenize the documents and lay them out in sequences."""
-    return pack_documents(docs)
+    """Tokenize the documents and lay their tokens out in sequences."""
+    return pack_documents(docs, with_ids=True)
 
 
 STAGES = [

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import re
+import zlib
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tabforge.llm import (exact_dedup, html_text, near_dedup, packing, passages, personal_data,
                           quality_model, quality_rules, source_mix, warc)
 from tabforge.llm.token_ids import WordEncoder
@@ -201,6 +204,12 @@ def test_packing_places_every_token_once(docs):
     assert (before == rows["offset"]).all()
 
 
+def test_pipeline_packs_the_tokens_themselves(spark, docs):
+    rows = corpus_pipeline.pack(spark, docs, "").collect()
+    assert rows and all(len(r.ids) == r.length and zlib.crc32(np.array(r.ids, np.int32)) == r.ids_crc32
+                        for r in rows)
+
+
 def test_mix_meets_its_targets(docs):
     rows = source_mix.take_words(docs).toPandas()
     by_source = rows.groupby("source", dropna=False)
