@@ -18,6 +18,8 @@ IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
+# For terms: everything but digits, letters and characters beyond ASCII divides them.
+IS_MARK = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 _BASE = 0x9E3779B97F4A7C15
 _STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -70,6 +72,7 @@ class Texts:
     starts: np.ndarray
     ends: np.ndarray
     word_bounds: np.ndarray
+    divides: np.ndarray
 
     def word_hashes(self, lower: bool = False) -> np.ndarray:
         """One 64-bit hash per word; equal words get equal hashes wherever they stand."""
@@ -85,7 +88,7 @@ class Texts:
         sizes = np.diff(self.bounds)[rows]
         bounds = np.concatenate([[0], np.cumsum(sizes)])
         at = np.repeat(self.bounds[rows] - bounds[:-1], sizes) + np.arange(bounds[-1])
-        return _texts(self.first, self.first + len(rows), self.data[at], bounds)
+        return _texts(self.first, self.first + len(rows), self.data[at], bounds, self.divides)
 
     def shingles(self, size: int, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of every run of ``size`` words, and each row's bounds among them.
@@ -110,10 +113,11 @@ class Texts:
         return mix(runs[keep]), bounds
 
 
-def read_texts(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[Texts]:
+def read_texts(column: pa.Array, slice_bytes: int = SLICE_BYTES,
+               divides: np.ndarray = IS_SPACE) -> Iterator[Texts]:
     """The rows of a string column in order, a slice of about ``slice_bytes`` at a time.
 
-    Null counts as empty. A single text longer than the slice gets a slice of its own.
+    ``divides`` tells for every byte whether it stands between words. Null counts as empty. A single text longer than the slice gets a slice of its own.
     """
     column = pa.array(column).cast(pa.large_string()).fill_null("")
     if not len(column):
@@ -126,16 +130,18 @@ def read_texts(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[Tex
         last = int(np.searchsorted(offsets, offsets[first] + slice_bytes, "right")) - 1
         last = min(max(last, first + 1), len(column))
         yield _texts(first, last, data[offsets[first]:offsets[last]],
-                     offsets[first:last + 1] - offsets[first])
+                     offsets[first:last + 1] - offsets[first], divides)
         first = last
 
 
-def _texts(first: int, last: int, data: np.ndarray, bounds: np.ndarray) -> Texts:
+def _texts(first: int, last: int, data: np.ndarray, bounds: np.ndarray,
+           divides: np.ndarray) -> Texts:
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~IS_SPACE[data]
+    inside[1:-1] = ~divides[data]
     starts, ends = inside[1:] & ~inside[:-1], inside[:-1] & ~inside[1:]
     inner = bounds[(bounds > 0) & (bounds < len(data))]
     touching = inner[inside[inner] & inside[inner + 1]]
     starts[touching] = ends[touching] = True
     starts, ends = np.flatnonzero(starts), np.flatnonzero(ends)
-    return Texts(first, last, data, bounds, starts, ends, np.searchsorted(starts, bounds))
+    return Texts(first, last, data, bounds, starts, ends, np.searchsorted(starts, bounds),
+                 divides)
