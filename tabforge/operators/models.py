@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from multiprocessing.pool import ThreadPool
 
 import numpy as np
@@ -89,11 +90,17 @@ def with_folds(df: DataFrame, folds: int = 3, seed: int = 7, col: str = FOLD_COL
     return df.withColumn(col, F.floor(F.rand(seed) * F.lit(folds)).cast("int"))
 
 
-def _run_parallel(fn: Callable, tasks: list, parallelism: int) -> list:
+def run_parallel(spark: SparkSession, fn: Callable, tasks: Sequence, parallelism: int) -> list:
+    """``fn`` of every task, several at a time.
+
+    Each task gets its own copy of the session's local properties: Spark keeps the id of the
+    running query there, which one task must not clear while another reads it.
+    """
     if parallelism <= 1 or len(tasks) <= 1:
         return [fn(t) for t in tasks]
+    calls = [inheritable_thread_target(spark)(partial(fn, task)) for task in tasks]
     with ThreadPool(min(parallelism, len(tasks))) as pool:
-        return pool.map(inheritable_thread_target(fn), tasks)
+        return pool.map(lambda call: call(), calls)
 
 
 @dataclass
@@ -204,7 +211,7 @@ def tune_boosted_trees(train: DataFrame, label: str, depths: Sequence[int],
     tasks = [("fold", f, d) for f in range(folds) for d in depths]
     if speculative_refit:
         tasks += [("refit", None, d) for d in depths]
-    results = _run_parallel(run, tasks, parallelism)
+    results = run_parallel(train.sparkSession, run, tasks, parallelism)
     per_fold = [r for t, r in results if t[0] == "fold"]
     refits = {t[2]: r for t, r in results if t[0] == "refit"}
     metrics = []
@@ -263,14 +270,16 @@ def cross_validate(train: DataFrame, fit_features: Callable[[DataFrame], Pipelin
         if by_moments:
             few = rows_with_moments(train.sparkSession, measure_moments(fit_vec, label, features),
                                     label, features).persist()
-            fitted = _run_parallel(
+            fitted = run_parallel(
+                train.sparkSession,
                 lambda params: with_settings(estimator, params).setWeightCol("weight").fit(few),
-                list(param_maps), parallelism)
+                param_maps, parallelism)
             errs = linear_models_rmse(held_vec, fitted, label, features)
             few.unpersist()
         else:
-            fitted = _run_parallel(lambda params: with_settings(estimator, params).fit(fit_vec),
-                                   list(param_maps), parallelism)
+            fitted = run_parallel(
+                train.sparkSession, lambda params: with_settings(estimator, params).fit(fit_vec),
+                param_maps, parallelism)
             errs = [evaluate_rmse(m.transform(held_vec), label) for m in fitted]
         sums = [s + e for s, e in zip(sums, errs)]
         fit_vec.unpersist()

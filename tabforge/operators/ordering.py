@@ -60,6 +60,28 @@ def assign_positions(df: DataFrame, keys: Sequence[str | Column], name: str = "p
     return joined.select(position, *[F.col(c) for c in df.columns])
 
 
+def count_before(df: DataFrame, keys: Sequence[str | Column], counted: Column, name: str
+                 ) -> DataFrame:
+    """For every row, how many rows before it in the order of ``keys`` meet ``counted``.
+
+    As in ``assign_positions``, rows are range-partitioned, so no key is gathered in one task:
+    a row's count is that of earlier partitions plus that within its own.
+    """
+    orders = _orders(keys)
+    checkpoint_base(df.sparkSession)
+    ranged = (df.withColumn("_counted", counted.cast("long")).repartitionByRange(*orders)
+              .withColumn("_pid", F.spark_partition_id()).checkpoint())
+    # One row per partition.
+    earlier = Window.partitionBy(F.lit(0)).orderBy("_pid").rowsBetween(
+        Window.unboundedPreceding, -1)
+    starts = ranged.groupBy("_pid").agg(F.sum("_counted").alias("_size")).select(
+        "_pid", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_start"))
+    inside = Window.partitionBy("_pid").orderBy(*orders).rowsBetween(Window.unboundedPreceding, -1)
+    local = F.coalesce(F.sum("_counted").over(inside), F.lit(0))
+    return ranged.withColumn("_local", local).join(F.broadcast(starts), "_pid").select(
+        *df.columns, (F.col("_start") + F.col("_local")).alias(name))
+
+
 def split_rows(df: DataFrame, keys: Sequence[str], train_fraction: float = 0.7,
                seed: int = 42, side: str = "side",
                names: tuple[str, str] = ("train", "holdout")) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import types as T
 
 from tabforge.operators.columns import (cast_all_boolean, count_positive, interactions_long,
                                         lowercase_columns)
+from tabforge.operators.cooccurrence import (count_pairs, count_sets, pair_correlation,
+                                             set_gains)
 from tabforge.operators.features import (assemble_features, chi_square_scores,
                                          rank_chi_square, select_chi_square, select_slots)
 from tabforge.operators.profile import column_profile
@@ -74,6 +76,23 @@ def flag_target_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("feature", "value", LABEL, "rows"))
 
 
+def flag_pair_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly every two flags go together, over the rows where neither is null.
+
+    Shows redundant flags, which a selection that looks at one flag at a time keeps.
+    """
+    df = read_input(spark, data_dir, FLAGS)
+    return pair_correlation(count_pairs(df, feature_columns(df))).drop("a_set", "b_set")
+
+
+def flag_combination_target_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of rows with Target 1 among those that hold two or three flags together, and what
+    that gains over the best of the flags and pairs the set is made of."""
+    df = read_input(spark, data_dir, FLAGS)
+    features = feature_columns(df)
+    return set_gains(count_sets(df, features, LABEL), features)
+
+
 def _chi_square_input(df: DataFrame) -> tuple[DataFrame, list[str]]:
     features = feature_columns(df)
     usable = df.where(F.col(LABEL).isNotNull())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tabforge.functions import int_from_text, text_of
 from tabforge.operators.features import (apply_scale, category_counts, frequency_ranks,
                                          sample_deviations)
-from tabforge.operators.joins import join_small
+from tabforge.operators.joins import join_nearest, join_small
 from tabforge.operators.profile import unpivot_stats
 from tabforge.operators.quantiles import exact_lower_quantile
 from tabforge.sources import read_input
@@ -49,6 +49,17 @@ def rows_with_null_basement(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing(SALES, "sales").unionByName(missing(LISTINGS, "listings"))
 
 
+def comparable_sales_for_listings(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` sales nearest to each listing in living area, of those in the same neighborhood
+    and of the same quality, to check or explain its predicted price."""
+    alike = ["Neighborhood", "OverallQual"]
+    listings = read_input(spark, data_dir, LISTINGS).select("Id", *alike, "GrLivArea")
+    sales = read_input(spark, data_dir, SALES).select(
+        *alike, "GrLivArea", F.col("Id").alias("sale_id"), "SalePrice")
+    found = join_nearest(listings, sales, alike, "GrLivArea", int(k), "sale_id", ["SalePrice"])
+    return found.select("Id", "rank", "sale_id", F.col("gap").alias("area_gap"), "SalePrice")
+
+
 def scale_house_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings' areas divided by the sales' sample deviations (not centered)."""
     sales = with_basement_area(read_input(spark, data_dir, SALES))

@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforge.functions import missing, present
+from tabforge.operators.joins import with_others
 from tabforge.operators.ordering import assign_positions, limit_rows, split_rows
 from tabforge.operators.profile import describe_columns, present_value_summary, repeated_keys
 from tabforge.operators.quantiles import approx_group_quantiles, exact_lower_quantile
 from tabforge.plans import survival_prep as prep
 from tabforge.session import job_dir
-from tabforge.sources import ensure_database, query_views, read_input, replace_table
+from tabforge.sources import (ensure_database, query_views, read_input, read_source,
+                              replace_table)
 
 DATABASE = "tabforge"
 MANIFEST = "passenger_manifest"
@@ -41,6 +43,50 @@ def count_passengers_by_class_sex(spark: SparkSession, data_dir: str) -> DataFra
         GROUP BY Pclass, Sex""", labeled_passengers=read_input(spark, data_dir, MANIFEST))
 
 
+SURVIVAL_BY_PORT = """
+    SELECT Embarked, Pclass, count_if(labeled) AS passengers, count_if(Survived = 1) AS survivors,
+           count_if(NOT labeled) AS to_score
+    FROM (SELECT Embarked, Pclass, Survived, true AS labeled FROM labeled
+          UNION ALL SELECT Embarked, Pclass, NULL, false FROM pending)
+    GROUP BY Embarked, Pclass"""
+
+
+def query_named_views(spark: SparkSession, data_dir: str,
+                      names: dict[str, str] | str = f"labeled={MANIFEST},pending={PENDING}",
+                      question: str = SURVIVAL_BY_PORT) -> DataFrame:
+    """Answer an SQL question over tables under names of the analyst's choice.
+
+    ``names`` maps each name to a delivered table, a path or a stored table, also as text such as
+    ``old=archive.passengers,new=passenger_manifest``. By default: passengers, survivors and
+    passengers to score per port of embarkation and class.
+    """
+    if isinstance(names, str):
+        names = dict(pair.split("=", 1) for pair in names.split(","))
+    return query_views(spark, question, **{
+        name.strip(): read_source(spark, data_dir, source.strip())
+        for name, source in names.items()})
+
+
+def ticket_group_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group on each passenger's ticket: its size, the passenger's labeled companions and the
+    share of those that survived (null without any).
+
+    Copies of a labeled passenger count once, and nobody's own survival enters their own row.
+    """
+    labeled = read_input(spark, data_dir, MANIFEST).select(
+        F.lit("labeled").alias("side"), "PassengerID", "Ticket", "Survived")
+    pending = read_input(spark, data_dir, PENDING).select(
+        F.lit("pending").alias("side"), "PassengerID", "Ticket", F.lit(None).alias("Survived"))
+    everyone = labeled.unionByName(pending).dropDuplicates(["side", "PassengerID"])
+    grouped = with_others(everyone, ["Ticket"], {
+        "others": F.lit(1),
+        "labeled_companions": (F.col("side") == "labeled").cast("long"),
+        "saved_companions": F.coalesce(F.col("Survived") == 1, F.lit(False)).cast("long")})
+    return grouped.select(
+        "side", "PassengerID", (F.col("others") + 1).alias("group_size"), "labeled_companions",
+        F.try_divide("saved_companions", "labeled_companions").alias("companion_survival"))
+
+
 def repeated_passenger_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labeled PassengerIDs delivered on more than one row, with their copy counts."""
     return repeated_keys(read_input(spark, data_dir, MANIFEST), ["PassengerID"], "copies")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabforge.sources.schemas import schema_of
+from tabforge.sources.schemas import SCHEMAS, schema_of
 
 
 # Exports have a header row and write a quote inside quoted text as two quotes.
@@ -55,6 +55,18 @@ def read_input(spark: SparkSession, data_dir: str, table: str,
     return read_delivered(spark, source or table_path(data_dir, table), schema_of(table))
 
 
+def read_source(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
+    """What ``source`` names: a delivered table of ``data_dir``, a file or folder (it has a slash;
+    delimited if it ends in ``.csv``, else Parquet) or a stored table such as ``models.passengers``."""
+    if source in SCHEMAS:
+        return read_input(spark, data_dir, source)
+    if "/" not in source:
+        return spark.table(source)
+    if source.rstrip("/").endswith(".csv"):
+        return read_csv(spark, source)
+    return spark.read.parquet(source)
+
+
 def delivered_files(*inputs: DataFrame) -> list[tuple]:
     """Number and digest of the files behind each of ``inputs``, by name, size and time.
 

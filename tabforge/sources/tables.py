@@ -34,10 +34,21 @@ def table_exists(spark: SparkSession, database: str, name: str) -> bool:
 
 
 def query_views(spark: SparkSession, sql: str, **frames: DataFrame) -> DataFrame:
-    """Register each frame as a temporary view under its keyword name and run ``sql``."""
-    for name, frame in frames.items():
-        frame.createOrReplaceTempView(name)
-    return spark.sql(sql)
+    """Answer the question ``sql``, which reads each frame under its keyword name.
+
+    The names hold for this question alone: they hide stored tables and views of the same name
+    while it is read, and leave no views in the session.
+    """
+    views = {name: f"view_{uuid.uuid4().hex}" for name in frames}
+    for name, view in views.items():
+        frames[name].createTempView(view)
+    bound = ", ".join(f"{_quote(name)} AS (SELECT * FROM {view})" for name, view in views.items())
+    try:
+        question = sql.strip().rstrip(";")
+        return spark.sql(f"WITH {bound} SELECT * FROM (\n{question}\n)" if bound else question)
+    finally:
+        for view in views.values():
+            spark.catalog.dropTempView(view)
 
 
 def _point_table(spark: SparkSession, database: str, name: str, location: str,
