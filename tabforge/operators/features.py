@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import (OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler,
-                                VectorIndexer, VectorSlicer)
+from pyspark.ml.feature import (OneHotEncoder, QuantileDiscretizer, StandardScaler, StringIndexer,
+                                VectorAssembler, VectorIndexer, VectorSlicer)
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import ChiSquareTest
 from pyspark.sql import DataFrame
@@ -33,6 +33,16 @@ def assemble_features(df: DataFrame, cols: Sequence[str] | None = None,
     return assembler(names, output, handle_invalid).transform(df)
 
 
+def bin_columns(train: DataFrame, cols: Sequence[str], bins: int, suffix: str = "_bin"):
+    """Fit a stage that numbers the ranges each column falls in, about equally many rows in each.
+
+    Missing values get a number of their own.
+    """
+    return QuantileDiscretizer(inputCols=list(cols), outputCols=[f"{c}{suffix}" for c in cols],
+                               numBuckets=bins, relativeError=0.1 / bins,
+                               handleInvalid="keep").fit(train)
+
+
 def index_vector(train: DataFrame, col: str = "features", output: str = "indexed",
                  max_categories: int = 4, handle_invalid: str = "error"):
     """Fit a vector indexer: slots with at most ``max_categories`` values become categories.

@@ -29,29 +29,35 @@ from pyspark.util import inheritable_thread_target
 from tabforge.functions import threshold
 
 FOLD_COL = "_fold"
+WEIGHT_COL = "weight"
+# Split candidates of a tree's feature, and so the values that it can tell apart.
+MAX_BINS = 32
 # Up to this many features Spark solves least squares from the rows' moments.
 MAX_MOMENT_FEATURES = 4096
 
 
 def boosted_trees(label: str, features: str = "features", max_depth: int = 5,
-                  max_iter: int = 20, seed: int = 42, prediction: str = "prediction"
-                  ) -> GBTRegressor:
+                  max_iter: int = 20, seed: int = 42, prediction: str = "prediction",
+                  weight: str | None = None) -> GBTRegressor:
     """Gradient-boosted regression trees: squared loss, step 0.1, 32 bins.
 
+    With ``weight``, each row stands for that many copies of itself.
+
     Long ensembles checkpoint their state every 10 trees to the session's checkpoint folder,
     which cuts the lineage the boosting loop builds up. Node ids are recomputed per level
     rather than cached: with shallow trees the cache costs more than it saves.
     """
-    return GBTRegressor(labelCol=label, featuresCol=features, predictionCol=prediction,
-                        maxDepth=max_depth, maxIter=max_iter, stepSize=0.1,
-                        lossType="squared", maxBins=32, seed=seed, checkpointInterval=10,
-                        cacheNodeIds=False)
+    trees = GBTRegressor(labelCol=label, featuresCol=features, predictionCol=prediction,
+                         maxDepth=max_depth, maxIter=max_iter, stepSize=0.1,
+                         lossType="squared", maxBins=MAX_BINS, seed=seed, checkpointInterval=10,
+                         cacheNodeIds=False)
+    return trees.setWeightCol(weight) if weight else trees
 
 
 def fit_boosted_trees(train: DataFrame, label: str, max_depth: int, max_iter: int,
-                      seed: int = 42, features: str = "features"):
+                      seed: int = 42, features: str = "features", weight: str | None = None):
     """Fit boosted regression trees (a regression on the 0/1 label, not a classifier)."""
-    return boosted_trees(label, features, max_depth, max_iter, seed).fit(train)
+    return boosted_trees(label, features, max_depth, max_iter, seed, weight=weight).fit(train)
 
 
 def elastic_net(label: str, reg: float, l1_ratio: float, intercept: bool,
@@ -103,6 +109,17 @@ def run_parallel(spark: SparkSession, fn: Callable, tasks: Sequence, parallelism
         return pool.map(lambda call: call(), calls)
 
 
+def fold_distinct_rows(df: DataFrame, columns: Sequence[str], folds: int = 3, seed: int = 7
+                       ) -> DataFrame:
+    """Deal rows to folds, then keep each fold's different rows with their number as ``weight``.
+
+    With binned columns there are only so many different rows, however many ``df`` has, and a fit
+    on them, weighted, is the fit on all.
+    """
+    return with_folds(df, folds, seed).groupBy(FOLD_COL, *columns).agg(
+        F.count(F.lit(1)).cast("double").alias(WEIGHT_COL))
+
+
 @dataclass
 class Moments:
     """Number of rows, and means, population deviations and correlations of their features
@@ -182,29 +199,32 @@ class TuningResult:
 def tune_boosted_trees(train: DataFrame, label: str, depths: Sequence[int],
                        tree_counts: Sequence[int], folds: int = 3, seed: int = 42,
                        fold_seed: int = 7, features: str = "features",
-                       parallelism: int = 6, speculative_refit: bool = False) -> TuningResult:
+                       parallelism: int = 6, speculative_refit: bool = False,
+                       weight: str | None = None) -> TuningResult:
     """Choose depth and number of trees by mean fold RMSE, then refit on all rows.
 
     Boosting is sequential, so the first k trees of a longer ensemble are exactly the
     ensemble of k trees. Each (fold, depth) pair is fitted once with the largest tree
     count and scored after every tree, which gives the error of every tree count from one
-    fit. All settings use the same folds.
+    fit. All settings use the same folds, those of ``train`` if it has any (as from
+    ``fold_distinct_rows``, whose rows also have a ``weight``).
 
     A refit of the largest ensemble takes as long as a fold fit and cannot start before the
     winner is known. With ``speculative_refit`` the largest ensemble of every depth is also
     fitted on all rows alongside the fold fits, and kept if it wins; a smaller winner is
     refitted afterwards.
     """
-    folded = with_folds(train, folds, fold_seed).persist(StorageLevel.MEMORY_AND_DISK)
+    folded = train if FOLD_COL in train.columns else with_folds(train, folds, fold_seed)
+    folded = folded.persist(StorageLevel.MEMORY_AND_DISK)
     largest = max(tree_counts)
 
     def run(task):
         kind, fold, depth = task
         if kind == "refit":
-            return task, fit_boosted_trees(folded, label, depth, largest, seed, features)
+            return task, fit_boosted_trees(folded, label, depth, largest, seed, features, weight)
         fit_rows = folded.where(F.col(FOLD_COL) != fold)
         held_out = folded.where(F.col(FOLD_COL) == fold)
-        model = fit_boosted_trees(fit_rows, label, depth, largest, seed, features)
+        model = fit_boosted_trees(fit_rows, label, depth, largest, seed, features, weight)
         mse = model.evaluateEachIteration(held_out, "squared")
         return task, {(depth, k): math.sqrt(mse[k - 1]) for k in tree_counts}
 
@@ -224,7 +244,7 @@ def tune_boosted_trees(train: DataFrame, label: str, depths: Sequence[int],
         model = refits[best["max_depth"]]
     else:
         model = fit_boosted_trees(folded, label, best["max_depth"], best["num_trees"], seed,
-                                  features)
+                                  features, weight)
     folded.unpersist()
     return TuningResult(metrics, best, model)
 

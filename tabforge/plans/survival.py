@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabforge.functions import threshold
-from tabforge.operators.features import assembler, index_vector, vector_category_maps
-from tabforge.operators.models import TuningResult, tune_boosted_trees
+from tabforge.operators.features import (assembler, bin_columns, index_vector,
+                                         vector_category_maps)
+from tabforge.operators.models import (FOLD_COL, MAX_BINS, WEIGHT_COL, TuningResult,
+                                       fold_distinct_rows, tune_boosted_trees)
 from tabforge.operators.ordering import split_rows
 from tabforge.plans import survival_prep as prep
 from tabforge.session import checkpoint_base, job_dir
@@ -26,6 +28,7 @@ from tabforge.sources.versions import latest_version, new_version
 DATABASE = "tabforge"
 LABEL = "Survived"
 FEATURES = list(prep.DEFAULT_SPEC.features)
+BINNED = ["Age", "Fare"]
 # Settings compared by the tuning: tree depth by number of trees.
 SUBMISSION_GRID = {"depths": (2, 5), "tree_counts": (10, 300)}
 HOLDOUT_GRID = {"depths": (2, 5), "tree_counts": (10, 100)}
@@ -57,6 +60,28 @@ def fit_layout(labeled: DataFrame):
     return assemble, indexer
 
 
+def tune_survival_trees(labeled: DataFrame, depths, tree_counts, folds: int = 3, seed: int = 42,
+                        parallelism: int = 6) -> tuple[list, TuningResult]:
+    """Feature stages fitted on ``labeled``, and boosted trees tuned on what they give.
+
+    Ages and fares are binned first, as the trees would do for each fit. Then few different rows
+    are left, so that boosting takes about as long for any number of passengers.
+    """
+    bins = bin_columns(labeled, BINNED, MAX_BINS)
+    columns = [f"{c}_bin" if c in BINNED else c for c in FEATURES]
+    few = fold_distinct_rows(bins.transform(labeled), [*columns, LABEL], folds)
+    assemble = assembler(columns, "raw_features", handle_invalid="keep")
+    # All fits read these few rows again and again; one task each is quickest.
+    rows = assemble.transform(few).coalesce(1).persist()
+    indexer = index_vector(rows, "raw_features", "features", max_categories=4,
+                           handle_invalid="keep")
+    vectors = indexer.transform(rows).select("features", LABEL, FOLD_COL, WEIGHT_COL)
+    tuning = tune_boosted_trees(vectors, LABEL, depths, tree_counts, folds, seed,
+                                parallelism=parallelism, weight=WEIGHT_COL)
+    rows.unpersist()
+    return [bins, assemble, indexer, tuning.model.setPredictionCol("score")], tuning
+
+
 @dataclass
 class SurvivalModel:
     """Fitted layout and tuned trees, savable as one pipeline."""
@@ -69,13 +94,9 @@ def train_survival_model(manifest: DataFrame, depths=SUBMISSION_GRID["depths"],
                          tree_counts=SUBMISSION_GRID["tree_counts"], folds: int = 3,
                          seed: int = 42, parallelism: int = 6) -> SurvivalModel:
     """Tune boosted trees on all labeled rows by mean fold RMSE and refit the winner."""
-    labeled = labeled_features(manifest)
-    assemble, indexer = fit_layout(labeled)
-    vectors = indexer.transform(assemble.transform(labeled)).select("features", LABEL)
-    tuning = tune_boosted_trees(vectors, LABEL, depths, tree_counts, folds, seed,
-                                parallelism=parallelism)
-    trees = tuning.model.setPredictionCol("score")
-    return SurvivalModel(PipelineModel(stages=[assemble, indexer, trees]), tuning)
+    stages, tuning = tune_survival_trees(labeled_features(manifest), depths, tree_counts, folds,
+                                         seed, parallelism)
+    return SurvivalModel(PipelineModel(stages=stages), tuning)
 
 
 def score_pending(pipeline: PipelineModel, pending: DataFrame) -> DataFrame:
@@ -236,12 +257,8 @@ def survival_holdout_experiment(spark: SparkSession, data_dir: str, seed: int =
     sides = split_rows(manifest, ["PassengerID"], 0.7, int(seed)).checkpoint(eager=True)
     train = labeled_features(sides.where(F.col("side") == "train"))
     holdout = labeled_features(sides.where(F.col("side") == "holdout"))
-    assemble, indexer = fit_layout(train)
-    vectors = indexer.transform(assemble.transform(train)).select("features", LABEL)
-    tuning = tune_boosted_trees(vectors, LABEL, HOLDOUT_GRID["depths"],
-                                HOLDOUT_GRID["tree_counts"], 3, int(seed))
-    pipeline = PipelineModel(stages=[assemble, indexer, tuning.model.setPredictionCol("score")])
-    scored = pipeline.transform(holdout)
+    stages, _ = tune_survival_trees(train, **HOLDOUT_GRID, seed=int(seed))
+    scored = PipelineModel(stages=stages).transform(holdout)
     return scored.select(F.col(LABEL).cast("double").alias(LABEL), *FEATURES,
                          F.col("score").cast("double"), threshold("score").alias("prediction"),
                          F.lit(0).alias("baseline"))
