@@ -5,10 +5,10 @@ table, two small collections of bands are drawn, and each table's key joins one
 first with one of the second: ``2 * bands`` bands serve ``bands ** 2`` tables. Documents that
 share a key are candidates; a link needs their full sets to be similar enough.
 
-Documents with equal sets are one node. Inside a bucket every node is compared with the two
-ends of the bucket's order, not with every other node, so a bucket of any size costs a
-multiple of its size. Nodes that met someone are hashed again with longer keys, whose small
-buckets bring together the close pairs that a large bucket's ends miss.
+Documents with equal sets are one node. Inside a bucket every node first meets the two ends of the
+bucket's order, which joins large groups of near copies at a cost in proportion to their size. What
+such a bucket still holds of other components is then compared with all of it, in blocks spread
+over tasks: by sketches of one bit per minhash, and on full sets where the sketches come close.
 """
 
 from __future__ import annotations
@@ -28,8 +28,9 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 BANDS = 8
 BAND_HASHES = 2
-LONGER_KEYS = (1, 2)
 SEED = 11
+SKETCH_BITS = 1024
+BLOCK_NODES = 1024
 
 
 def _sign_documents(shingle_words: int, bands: int, band_hashes: int):
@@ -65,29 +66,119 @@ def _sign_documents(shingle_words: int, bands: int, band_hashes: int):
     return sign
 
 
-def _bucket_pairs(nodes: DataFrame, bands: int, longer: tuple[int, ...]) -> DataFrame:
-    """Pairs of nodes that share a table's key, each node with the ends of its buckets.
+def _table_keys(nodes: DataFrame, bands: int) -> DataFrame:
+    """``(node, key)``: the bucket of every node in each table."""
+    first, second = F.expr(f"table div {bands}").cast("int"), F.col("table") % bands + bands
+    tables = F.explode(F.sequence(F.lit(0), F.lit(bands * bands - 1))).alias("table")
+    return nodes.select("node", "bands", tables).select(
+        "node", F.xxhash64("table", F.get("bands", first), F.get("bands", second)).alias("key"))
 
-    ``longer`` lists by how many further bands of either collection the keys are extended.
-    """
-    table = F.col("table")
-    first, second = F.expr(f"table div {bands} % {bands}"), table % bands
-    more = F.element_at(F.array(*map(F.lit, longer)), F.expr(
-        f"cast(table div {bands * bands} + 1 as int)"))
-    joined = [F.when(more >= step, F.get("bands", side * bands + (band + step) % bands))
-              for step in range(max(longer) + 1) for side, band in ((0, first), (1, second))]
-    keyed = nodes.select("node", "bands", F.explode(F.sequence(
-        F.lit(0), F.lit(bands * bands * len(longer) - 1))).alias("table"))
-    keyed = keyed.select("node", F.xxhash64("table", *joined).alias("key"))
-    buckets = stored(keyed.groupBy("key").agg(F.min("node").alias("low"),
-                                              F.max("node").alias("high"))
-                     .filter("low < high"), "buckets")
-    met = keyed.join(buckets, "key").select(
+
+def _pairs_with_ends(keyed: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Pairs of nodes that share a bucket, each node with the ends of its buckets."""
+    met = keyed.join(buckets.select("key", "low", "high"), "key").select(
         "node", F.explode(F.array("low", "high")).alias("other")).filter("node != other")
     return met.select(F.least("node", "other").alias("a"),
                       F.greatest("node", "other").alias("b")).distinct()
 
 
+def _divided_buckets(crowded: DataFrame, roots: DataFrame) -> DataFrame:
+    """Members of the buckets that hold several components, with their component.
+
+    ``main`` is the bucket's largest component. The others must be compared with every member,
+    in ``rows`` by ``columns`` blocks.
+    """
+    placed = stored(crowded.join(roots, "node", "left").select(
+        "key", "node", F.coalesce("root", "node").alias("root")), "placed-nodes")
+    divided = placed.groupBy("key", "root").count().groupBy("key").agg(
+        F.max_by("root", F.struct("count", "root")).alias("main"), F.max("count").alias("largest"),
+        F.sum("count").alias("size")).filter("size > largest").select(
+        "key", "main", F.ceil((F.col("size") - F.col("largest")) / BLOCK_NODES).alias("rows"),
+        F.ceil(F.col("size") / BLOCK_NODES).alias("columns"))
+    return stored(placed.join(divided, "key"), "divided-buckets")
+
+
+def _sketch(shingle_words: int):
+    """Arrow function adding one bit of each of many minhashes, packed into whole numbers."""
+    rng = np.random.default_rng(SEED + 1)
+    factors = rng.integers(0, 1 << 31, SKETCH_BITS, np.uint32) * np.uint32(2) + np.uint32(1)
+    shifts = rng.integers(0, 1 << 32, SKETCH_BITS, np.uint32)
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in read_texts(batch.column("text")):
+                hashes, bounds = texts.shingles(shingle_words, texts.word_hashes(lower=True))
+                short, rows = (hashes >> np.uint64(32)).astype(np.uint32), len(bounds) - 1
+                bits = np.empty((rows, SKETCH_BITS), bool)
+                for i, (factor, shift) in enumerate(zip(factors, shifts)):
+                    least = np.minimum.reduceat(short * factor + shift, bounds[:-1])
+                    bits[:, i] = mix(least.astype(np.uint64)) & np.uint64(1)
+                packed = np.packbits(bits, axis=1).view(np.int64)
+                places = pa.array(np.arange(rows + 1) * packed.shape[1], pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("node").slice(texts.first, rows),
+                     pa.ListArray.from_arrays(places, pa.array(packed.ravel()))],
+                    ["node", "sketch"])
+    return sketch
+
+
+def _compare_blocks(min_percent: int, nearest_only: bool):
+    """Arrow function giving the pairs of different components whose sketches are close.
+
+    Sketches of sets that are similar enough are, but for one in some 100,000 pairs, within the
+    distance allowed. With ``nearest_only`` one pair is given for any two components of a block.
+    """
+    differing = (1 - min_percent / 100) / 2
+    allowed = SKETCH_BITS * differing + 4.5 * (SKETCH_BITS * differing * (1 - differing)) ** 0.5
+
+    def members(column: pa.Array, row: int) -> tuple[np.ndarray, ...]:
+        nodes = column.slice(row, 1).flatten()
+        node, root, sketch = nodes.flatten()
+        return node.to_numpy(), root.to_numpy(), sketch.flatten().to_numpy().view(
+            np.uint64).reshape(len(node), -1)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.zeros((0, 5), np.int64)]
+            for row in range(len(batch)):
+                node, root, sketch = members(batch.column("asking"), row)
+                others, other_roots, other_sketches = members(batch.column("asked"), row)
+                for start in range(0, len(node), 64):
+                    some = slice(start, start + 64)
+                    apart = np.bitwise_count(
+                        sketch[some, None] ^ other_sketches[None]).sum(2, np.int64)
+                    at, to = np.nonzero((apart <= allowed)
+                                        & (root[some, None] != other_roots[None]))
+                    found.append(np.stack([node[some][at], others[to], root[some][at],
+                                           other_roots[to], apart[at, to]], 1))
+                if nearest_only and len(found) > 1:
+                    pairs = np.concatenate(found)
+                    pairs = pairs[np.lexsort(pairs[:, [4, 3, 2]].T)]
+                    new = np.any(np.diff(pairs[:, 2:4], axis=0, prepend=-1) != 0, axis=1)
+                    found = [pairs[new]]
+            pairs = np.sort(np.concatenate(found)[:, :2], axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])],
+                                             ["a", "b"])
+    return compare
+
+
+def _pairs_in_full(divided: DataFrame, sketches: DataFrame, min_percent: int,
+                   nearest_only: bool) -> DataFrame:
+    """Close pairs between the components of each bucket, compared in blocks of bounded size."""
+    rows = divided.join(sketches, "node").withColumn("one", F.struct("node", "root", "sketch"))
+    part = F.xxhash64("node")
+    asking = rows.filter("root != main").select(
+        "key", F.pmod(part, "rows").alias("i"),
+        F.explode(F.sequence(F.lit(0), F.col("columns") - 1)).alias("j"),
+        F.col("one").alias("asks"), F.lit(None).alias("answers"))
+    asked = rows.select("key", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("i"),
+                        F.pmod(part, "columns").alias("j"), F.lit(None), F.col("one"))
+    blocks = asking.union(asked).groupBy("key", "i", "j").agg(
+        F.collect_list("asks").alias("asking"), F.collect_list("answers").alias("asked"))
+    return blocks.filter("size(asking) > 0 and size(asked) > 0").select("asking", "asked").mapInArrow(
+        _compare_blocks(min_percent, nearest_only), "a long, b long").distinct()
+
+
 def _verify(shingle_words: int, min_percent: int):
     """Arrow function keeping the pairs whose full shingle sets are similar enough."""
     def sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -163,13 +254,7 @@ def label_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: s
         F.first(F.struct("doc_id", "text_sha256", "bands")).alias("one"))
         .select(F.monotonically_increasing_id().alias("node"), "set_digest", "one.*"), "nodes")
 
-    pairs = stored(_bucket_pairs(nodes, bands, (0,)), "pairs")
-    met = pairs.select("a").union(pairs.select("b")).distinct().toDF("node")
-    again = _bucket_pairs(stored(nodes.join(met, "node", "left_semi"), "met-nodes"), bands,
-                          LONGER_KEYS)
-    pairs = stored(pairs.union(again).distinct(), "pairs")
-    links = stored(_linked(pairs, nodes, keyed, shingle_words, min_percent), "links")
-    roots = stored(connect(links), "roots")
+    roots = _find_roots(nodes, keyed, shingle_words, min_percent, bands)
 
     placed = stored(documents.filter("n_shingles > 0").join(
         nodes.select("set_digest", "node"), "set_digest").drop("set_digest"), "placed")
@@ -184,15 +269,48 @@ def label_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: s
         "doc_id", "n_shingles", "doc_id", F.lit(True), "text_sha256", "copies"))
 
 
+def _find_roots(nodes: DataFrame, keyed: DataFrame, shingle_words: int, min_percent: int,
+                bands: int) -> DataFrame:
+    """``(node, root)`` of every node that is linked to another."""
+    keys = _table_keys(nodes, bands)
+    buckets = stored(keys.groupBy("key").agg(
+        F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("size"))
+        .filter("size > 1"), "buckets")
+    pairs = stored(_pairs_with_ends(keys, buckets), "pairs")
+    links = stored(_linked(pairs, nodes, keyed, shingle_words, min_percent), "links")
+    roots = stored(connect(links), "roots")
+    # In buckets of up to three nodes everyone has met.
+    crowded = stored(keys.join(buckets.filter("size > 3").select("key"), "key"), "crowded-buckets")
+    sketches = None
+    for nearest_only in (True, False):
+        divided = _divided_buckets(crowded, roots)
+        if divided.isEmpty():
+            break
+        if sketches is None:
+            sketches = stored(_texts_of(divided.select("node").distinct(), nodes, keyed).mapInArrow(
+                _sketch(shingle_words), "node long, sketch array<long>"), "sketches")
+        pairs = stored(_pairs_in_full(divided, sketches, min_percent, nearest_only), "pairs")
+        more = stored(_linked(pairs, nodes, keyed, shingle_words, min_percent), "links")
+        if not more.isEmpty():
+            links = links.union(more)
+            roots = stored(connect(links), "roots")
+    return roots
+
+
+def _texts_of(wanted: DataFrame, nodes: DataFrame, keyed: DataFrame) -> DataFrame:
+    """``(node, text)`` of the ``wanted`` nodes."""
+    wanted = nodes.join(wanted, "node", "left_semi").select(
+        "node", F.col("doc_id").alias("of"), F.col("text_sha256").alias("hash"))
+    return keyed.join(wanted, F.col("doc_id").eqNullSafe(F.col("of"))
+                      & (F.col("text_sha256") == F.col("hash"))).select(
+        "node", "text").dropDuplicates(["node"])
+
+
 def _linked(pairs: DataFrame, nodes: DataFrame, keyed: DataFrame, shingle_words: int,
             min_percent: int) -> DataFrame:
     """The candidate pairs that hold on full texts."""
     wanted = pairs.select("a").union(pairs.select("b")).distinct().toDF("node")
-    wanted = nodes.join(wanted, "node", "left_semi").select(
-        "node", F.col("doc_id").alias("of"), F.col("text_sha256").alias("hash"))
-    texts = stored(keyed.join(wanted, F.col("doc_id").eqNullSafe(F.col("of"))
-                              & (F.col("text_sha256") == F.col("hash")))
-                   .select("node", "text").dropDuplicates(["node"]), "candidate-texts")
+    texts = stored(_texts_of(wanted, nodes, keyed), "candidate-texts")
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     return both.select("a", "b", "text_a", "text_b").mapInArrow(
         _verify(shingle_words, min_percent), "a long, b long")

@@ -1,7 +1,7 @@
 """Rule-based quality filter run as a short-circuit cascade.
 
-Each rule looks at one aspect of a text and rejects it or passes it on. On a small sample every
-rule's cost and the share of texts it rejects are measured; the rules then run in order of
+Each rule looks at one aspect of a text and rejects it or passes it on. The executors measure every
+rule's cost and the share of texts it rejects on a small sample; the rules then run in order of
 rejection per cost, and each sees only what the ones before it passed. The order changes how
 fast the filter is, never what it keeps.
 """
@@ -24,6 +24,7 @@ from tabforge.llm.words import Texts, read_texts
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 SAMPLE_ROWS = 1000
+HASH_STEPS = 1 << 40
 
 
 @dataclass(frozen=True)
@@ -76,15 +77,31 @@ RULES = (Rule("many_symbols", many_symbols), Rule("mostly_capitals", mostly_capi
          Rule("repeated_lines", repeated_lines), Rule("stuttering", stuttering))
 
 
-def order_rules(sample: list[str | None], rules: Sequence[Rule] = RULES) -> list[Rule]:
-    """The rules by rejections per second on the sample, best first; as given without one."""
-    texts = list(read_texts(pa.array(sample, pa.string())))
-    worth = {}
-    for rule in rules:
-        began = time.perf_counter()
-        rejected = sum(int(rule.rejects(some).sum()) for some in texts)
-        worth[rule.name] = rejected / max(time.perf_counter() - began, 1e-9)
-    return sorted(rules, key=lambda rule: -worth[rule.name])
+def measure_rules(texts: DataFrame, rules: Sequence[Rule] = RULES) -> dict[str, tuple[float, int]]:
+    """Seconds that every rule takes on ``texts``, and how many of them it rejects."""
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seconds, rejected = [0.0] * len(rules), [0] * len(rules)
+        for batch in batches:
+            for some in read_texts(batch.column("text")):
+                for i, rule in enumerate(rules):
+                    began = time.perf_counter()
+                    rejected[i] += int(rule.rejects(some).sum())
+                    seconds[i] += time.perf_counter() - began
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([rule.name for rule in rules]), pa.array(seconds),
+             pa.array(rejected, pa.int64())], ["name", "seconds", "rejected"])
+
+    found = texts.select("text").mapInArrow(measure, "name string, seconds double, rejected long")
+    return {row[0]: (row[1], row[2]) for row in found.groupBy("name").agg(
+        F.sum("seconds"), F.sum("rejected")).collect()}
+
+
+def order_rules(measured: dict[str, tuple[float, int]], rules: Sequence[Rule] = RULES) -> list[Rule]:
+    """The rules by rejections per second, best first; as given if nothing was measured."""
+    def worth(rule: Rule) -> float:
+        seconds, rejected = measured.get(rule.name, (0.0, 0))
+        return rejected / max(seconds, 1e-9)
+    return sorted(rules, key=worth, reverse=True)
 
 
 def run_cascade(texts: Texts, kept: np.ndarray, rules: Sequence[Rule]) -> np.ndarray:
@@ -105,12 +122,14 @@ def judge_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     One row per row of ``docs``: ``doc_id``, ``n_words``, ``word_chars`` (characters in words),
     ``n_symbols``, ``n_dup_lines`` (lines with a word that equal an earlier one),
     ``n_repeat_words`` (words in 8-word runs found twice or more), ``base_failed`` (under 20
-    words, or over 30% repeated) and ``kept``. Null counts as the empty text, which fails. Up to
-    ``sample_rows`` texts set the order of the rules.
+    words, or over 30% repeated) and ``kept``. Null counts as the empty text, which fails. An empty
+    table gives an empty result. About ``sample_rows`` texts, chosen by a hash of their id, set
+    the order of the rules.
     """
     rows = docs.select(F.col(id_column).alias("doc_id"), text_of(text_column).alias("text"))
-    ordered = order_rules([row.text for row in rows.select("text").limit(sample_rows).collect()],
-                          rules)
+    share = int(min(sample_rows / max(rows.count(), 1), 1) * HASH_STEPS)
+    sample = rows.filter(F.pmod(F.xxhash64("doc_id"), F.lit(HASH_STEPS)) < share)
+    ordered = order_rules(measure_rules(sample, rules), rules)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

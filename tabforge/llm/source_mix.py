@@ -69,7 +69,8 @@ def plan_sources(sizes: DataFrame, weights=WEIGHTS, max_epochs: int = MAX_EPOCHS
     of the document placed at ``cut`` another ``cut_words`` of its ``cut_size`` words.
     """
     targets = stored(source_targets(sizes, weights, max_epochs), "source-targets")
-    epochs = F.coalesce(F.floor(F.col("target") / F.col("source_size")), F.lit(0))
+    # A source without words has nothing to take.
+    epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     targets = targets.withColumn("epochs", epochs.cast("long")).withColumn(
         "extra", F.round(F.col("target") - F.col("epochs") * F.col("source_size")).cast("long"))
     piece = F.shiftright("place", HASH_RANGE_BITS)

@@ -28,6 +28,7 @@ from tabforge.llm.tables import read_table, scratch_path, stored, text_of
 
 GAP_BYTES = 64 << 10
 READ_BYTES = 8 << 20
+TASK_BYTES = 64 << 20
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 INDEX = ("page_id {id}, url string, payload_bytes long, payload_digest string, "
          "record_type string, refers_to {id}, file string, offset long, length long")
@@ -159,7 +160,10 @@ def read_archives(index: DataFrame, folder: str, id_type: str = "long") -> DataF
     ``record_type``, ``refers_to`` and ``html`` (null for revisits). Digests of responses are
     computed from the payload read; a difference from the header is an error.
     """
-    reads = plan_reads(index)
+    # The index is small but what it names is not: spread the reads by their bytes.
+    total = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, -(-total // TASK_BYTES))
+    reads = plan_reads(index).repartition(tasks)
     schema = (f"page_id {id_type}, url string, payload_bytes long, payload_digest string, "
               f"record_type string, refers_to {id_type}, html string")
     names = [part.split()[0] for part in schema.split(", ")]
