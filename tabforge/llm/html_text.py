@@ -3,6 +3,9 @@
 A page becomes a flat list of blocks, each with its word count, its share of words inside links
 and the kind of region it stands in. A small decision tree, trained on the labelled table below,
 looks at a block and its two neighbours and says whether it belongs to the article.
+
+Regions named like sidebars, notices or comments are no article, unless the page has no article
+text outside them.
 """
 
 from __future__ import annotations
@@ -32,7 +35,7 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
 # Regions that never hold the article, by tag, and ones that seldom do, by class, id or role.
 OTHER_TAGS = frozenset("nav footer aside form head button select dialog menu".split())
 OTHER_NAMES = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie "
+    "ad ads advert advert-box advertisement banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies disqus footer header menu modal nav navbar navigation newsletter notice popup promo "
     "related respond share sharing sidebar social sponsor sponsored subscribe toolbar "
     "comment-body comment-list comment-respond comments-area cookie-banner cookie-notice "
@@ -40,11 +43,12 @@ OTHER_NAMES = frozenset(
     "social-links widget-area".split())
 REGIONS = frozenset("div section ul ol table header article main p dl figure body".split()) | OTHER_TAGS
 
-UNKNOWN, ARTICLE, OTHER, NAMED = 0, 1, 2, 3
+UNKNOWN, ARTICLE, OTHER = 0, 1, 2
+# So many words outside links, in no marked region, are taken for an article.
+ARTICLE_WORDS = 25
 
 # Labelled blocks: region, then words and link share of the block, the one before and the one
-# after, then 1 for article text. Regions: 0 unknown, 1 article, 2 other, 3 named like one that
-# seldom holds the article.
+# after, then 1 for article text. Regions: 0 unknown, 1 article, 2 other.
 LABELLED_BLOCKS = np.array([
     (1, 60, 0.0, 8, 0.0, 45, 0.0, 1), (1, 1, 0.0, 80, 0.0, 1, 0.0, 1),
     (1, 8, 0.0, 6, 1.0, 60, 0.0, 1), (1, 3, 0.0, 0, 0.0, 0, 0.0, 1),
@@ -62,11 +66,10 @@ LABELLED_BLOCKS = np.array([
     (0, 3, 0.0, 2, 1.0, 4, 1.0, 0), (0, 6, 0.0, 3, 1.0, 0, 0.0, 0),
     (0, 25, 0.9, 4, 1.0, 12, 0.8, 0), (0, 5, 0.0, 4, 0.0, 3, 0.5, 0),
     (0, 12, 0.7, 45, 0.0, 50, 0.0, 0), (0, 20, 0.0, 0, 0.0, 0, 0.0, 1),
-    (3, 9, 0.0, 4, 0.0, 2, 0.0, 0), (3, 28, 0.0, 60, 0.0, 3, 0.5, 0),
-    (3, 2, 1.0, 2, 1.0, 2, 1.0, 0), (3, 60, 0.9, 3, 1.0, 12, 0.8, 0),
-    (3, 4, 0.0, 70, 0.0, 2, 1.0, 0), (3, 30, 0.0, 3, 0.0, 25, 0.0, 0),
-    (3, 52, 0.0, 6, 0.0, 64, 0.0, 1), (3, 75, 0.05, 60, 0.0, 3, 1.0, 1),
-    (3, 110, 0.1, 2, 1.0, 2, 1.0, 1), (3, 58, 0.0, 55, 0.0, 90, 0.0, 1),
+    (0, 2, 0.0, 0, 0.0, 60, 0.0, 1), (0, 2, 0.0, 0, 0.0, 3, 0.0, 1),
+    (0, 3, 0.0, 4, 0.0, 5, 0.0, 1), (0, 4, 0.0, 3, 0.0, 0, 0.0, 1),
+    (0, 2, 0.0, 1, 1.0, 45, 0.0, 1), (0, 2, 0.0, 40, 0.0, 0, 0.0, 1),
+    (0, 3, 0.0, 2, 0.0, 2, 0.0, 1), (0, 2, 0.0, 0, 0.0, 0, 0.0, 1),
 ])
 
 
@@ -134,42 +137,55 @@ def split_blocks(page: str) -> list[Block]:
         if tag not in REGIONS or tag == "p":
             continue
         if not ending:
-            if tag in ("article", "main"):
-                for region in regions:
-                    region.named = False
             regions.append(_open_region(tag, match[4], regions[-1] if regions else None))
         elif any(tag == region.tag for region in regions):
             while regions.pop().tag != tag:
                 pass
     add(page[done:])
     close()
-    for block, place in zip(blocks, places):
-        block.region = _kind(place)
+    _judge_regions(blocks, places)
     return blocks
 
 
 def _open_region(tag: str, attributes: str, around: Region | None) -> Region:
-    """The region that a tag opens: other regions stay so inside, articles until one opens."""
+    """The region that a tag opens: other regions stay so inside, articles until one opens.
+
+    An article's own name counts only inside another article, where it may be a comment.
+    """
     kind = around.kind if around else UNKNOWN
     if kind == OTHER or tag in OTHER_TAGS or tag == "header" and kind != ARTICLE:
         return Region(tag, OTHER, False, around)
-    if tag in ("article", "main"):
-        return Region(tag, ARTICLE, False, around)
     names = " ".join(filter(None, (name for found in _NAME.findall(attributes or "")
                                    for name in found)))
-    named = tag != "body" and not OTHER_NAMES.isdisjoint(names.lower().split())
-    return Region(tag, kind, named, around)
-
-
-def _kind(place: Region | None) -> int:
-    """The region of a block, which any name around it counts for, unless the named region
-    holds an article."""
-    kind = place.kind if place else UNKNOWN
-    while place and kind != OTHER:
-        if place.named:
-            return NAMED
-        place = place.around
-    return kind
+    named = not OTHER_NAMES.isdisjoint(names.lower().split())
+    if tag in ("article", "main"):
+        return Region(tag, ARTICLE, named and kind == ARTICLE, around)
+    return Region(tag, kind, named and tag != "body", around)
+
+
+def _judge_regions(blocks: list[Block], places: list[Region | None]) -> None:
+    """Set the region of every block.
+
+    While there is no article text outside named regions, the outermost one with the most text is
+    taken for the article's own and its name is forgotten.
+    """
+    while True:
+        outside, inside = {UNKNOWN: 0, ARTICLE: 0, OTHER: 0}, {}
+        for block, place in zip(blocks, places):
+            block.region, named, around = place.kind if place else UNKNOWN, None, place
+            while around and block.region != OTHER:
+                named, around = around if around.named else named, around.around
+            words = block.words - min(block.linked, block.words)
+            if named:
+                block.region = OTHER
+                region, total = inside.get(id(named), (named, 0))
+                inside[id(named)] = region, total + words
+            else:
+                outside[block.region] += words
+        region, words = max(inside.values(), key=lambda one: one[1], default=(None, 0))
+        if not words or outside[ARTICLE] or outside[UNKNOWN] >= ARTICLE_WORDS:
+            return
+        region.named = False
 
 
 def describe_blocks(blocks: list[Block]) -> np.ndarray:

@@ -183,6 +183,27 @@ def test_names_alone_do_not_drop_an_article():
     assert html_text.main_text(links) == ""
 
 
+def test_named_regions_go_where_the_page_has_an_article():
+    # Made-up pages: a long text without links beside the article, in regions of many names.
+    other = "Somebody says something else here that has no links at all. " * 7
+    for region in ("<div class=comments>{}</div>", "<div class='sidebar'>{}</div>",
+                   "<div class='cookie-notice'>{}</div>", "<div class=ad>{}</div>",
+                   "<div class='advert-box'>{}</div>", "<section id=comments>{}</section>",
+                   "<section id=comments><article><p>{}</p></article></section>"):
+        for page in ("<article><p>He left.</p></article>" + region,
+                     "<article><p>He left.</p>" + region + "</article>",
+                     "<div><p>" + "He left. " * 20 + "</p></div>" + region):
+            text = html_text.main_text(page.format(other))
+            assert "He left." in text and "Somebody" not in text, page
+
+
+def test_short_paragraphs_are_kept_without_an_article_tag():
+    long = "A sentence of an article that has seven more words. " * 6
+    assert html_text.main_text(f"<p>He left.</p><p>{long}</p>") == f"He left.\n{long.strip()}"
+    assert html_text.main_text("<p>He left.</p><p>She stayed on.</p><p>It rained.</p>") == (
+        "He left.\nShe stayed on.\nIt rained.")
+
+
 def test_word_ids_equal_the_tokenizers():
     encoder = WordEncoder(packing.default_tokenizer())
     texts = ["Hello, WORLD!!! it's 42.", "", "Été ÀÉ, naïve—dash ..", "a<|endoftext|>b <|ENDOFTEXT|>",
