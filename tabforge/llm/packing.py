@@ -3,8 +3,10 @@
 Documents are tokenized once and cut into pieces no longer than a sequence. The histogram of
 piece lengths, in steps of a few tokens, goes through ``cutting_stock``, which says how many
 sequences to fill by which pattern of lengths. Pieces are then ranked within their length step
-and the ranks assigned to the patterns' places. Only the histogram reaches the driver; its size
-depends on the sequence length, not on the data.
+and the ranks assigned to the patterns' places. A piece as long as a sequence fills one alone and
+needs no rank. Only counts per length step and rank group reach the driver.
+
+Ranks are found from the pieces' lengths alone. Their tokens are moved once, at the end.
 """
 
 from __future__ import annotations
@@ -27,7 +29,8 @@ from tabforge.llm.words import read_texts
 SEQUENCE_TOKENS = 4096
 STEP_TOKENS = 16
 END_ID = 2
-RANK_GROUPS = 256
+# Pieces of one length step are ranked in groups of about so many.
+GROUP_PIECES = 1 << 20
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
@@ -72,7 +75,8 @@ def cut_documents(docs: DataFrame, tokenizer: str, id_column: str = "doc_id",
 
 
 def _places(demand: np.ndarray, capacity: int):
-    """Arrow function from (step, rank) to a sequence, by the patterns for this demand."""
+    """Function from (step, rank) to a sequence by the patterns for this demand, and the number of
+    sequences."""
     patterns, times = cut_stock(demand, capacity)
     first_sequence = np.cumsum(times) - times
     uses, ends = {}, {}
@@ -90,48 +94,61 @@ def _places(demand: np.ndarray, capacity: int):
             sequences[rows] = (first_sequence[pattern]
                                + (ranks[rows] - before) // patterns[pattern, step])
         return sequences
-    return assign
+    return assign, int(times.sum())
 
 
 def pack_pieces(pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS,
-                step_tokens: int = STEP_TOKENS) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces with ``doc_id``, ``start`` and ``length``.
+                step_tokens: int = STEP_TOKENS, group_pieces: int = GROUP_PIECES) -> DataFrame:
+    """Add ``sequence_id`` and ``offset`` to pieces with a unique ``piece`` and a ``length``.
 
     The pieces of a sequence lie one after another from offset 0 and never exceed
-    ``sequence_tokens``. ``pieces`` should be stored, as it is read twice.
+    ``sequence_tokens``. ``pieces`` should be stored, as it is read several times.
     """
-    step = F.expr(f"cast((length - 1) div {step_tokens} as int)")
-    group = F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(RANK_GROUPS)).cast("int")
-    placed = pieces.withColumn("step", step).withColumn("rank_group", group)
     steps = -(-sequence_tokens // step_tokens)
-    counts = np.zeros((steps, RANK_GROUPS), np.int64)
-    for row in placed.groupBy("step", "rank_group").count().collect():
-        counts[row[0], row[1]] = row[2]
-    before = np.cumsum(counts, axis=1) - counts
-    assign = _places(counts.sum(axis=1), sequence_tokens // step_tokens)
+    stepped = pieces.withColumn("step", F.expr(f"cast((length - 1) div {step_tokens} as int)"))
+    demand = np.zeros(steps, np.int64)
+    for step, count in stepped.groupBy("step").count().collect():
+        demand[step] = count
+    demand[-1] = 0
+    assign, sequences = _places(demand, sequence_tokens // step_tokens) if demand.any() else (None, 0)
+    alone = stepped.filter(f"step = {steps - 1}").select(
+        *pieces.columns, (F.col("piece") + sequences).alias("sequence_id"),
+        F.lit(0).cast("long").alias("offset"))
+    if not sequences:
+        return alone
+
+    groups = F.element_at(F.array(*(F.lit(int(n)) for n in -(-demand // group_pieces))),
+                          F.col("step") + 1)
+    grouped = stepped.filter(f"step < {steps - 1}").withColumn(
+        "rank_group", F.pmod(F.xxhash64("piece"), groups).cast("int"))
+    before, so_far = {}, np.zeros(steps, np.int64)
+    for step, group, count in sorted(grouped.groupBy("step", "rank_group").count().collect()):
+        before[step, group] = so_far[step]
+        so_far[step] += count
     columns = pieces.columns
-    ranked = placed.withColumn("place", F.row_number().over(
-        W.partitionBy("step", "rank_group").orderBy("doc_id", "start")))
+    ranked = grouped.withColumn("place", F.row_number().over(
+        W.partitionBy("step", "rank_group").orderBy("piece")))
 
     def to_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at, groups, place = (batch.column(name).to_numpy(zero_copy_only=False)
-                                 for name in ("step", "rank_group", "place"))
-            sequences = assign(at, before[at, groups] + place - 1)
+            at, group, place = (batch.column(name).to_numpy(zero_copy_only=False)
+                                for name in ("step", "rank_group", "place"))
+            first = np.array([before[key] for key in zip(at.tolist(), group.tolist())], np.int64)
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(name) for name in columns), pa.array(sequences)],
+                [*(batch.column(name) for name in columns), pa.array(assign(at, first + place - 1))],
                 [*columns, "sequence_id"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema.fields)
     packed = ranked.mapInArrow(to_sequences, f"{schema}, sequence_id long")
-    so_far = W.partitionBy("sequence_id").orderBy(F.desc("length"), "doc_id", "start").rowsBetween(
+    so_far_in = W.partitionBy("sequence_id").orderBy(F.desc("length"), "piece").rowsBetween(
         W.unboundedPreceding, W.currentRow)
-    return packed.withColumn("offset", F.sum("length").over(so_far) - F.col("length"))
+    return alone.union(packed.withColumn(
+        "offset", F.sum("length").over(so_far_in) - F.col("length")))
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, with_ids: bool = False,
                    sequence_tokens: int = SEQUENCE_TOKENS, step_tokens: int = STEP_TOKENS,
-                   **options) -> DataFrame:
+                   group_pieces: int = GROUP_PIECES, **options) -> DataFrame:
     """Where every token of every document lies in the packed sequences.
 
     One row per piece: ``doc_id``, ``start`` (its document's ids before it), ``length``,
@@ -140,9 +157,13 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, with_ids: bool
     are packed like any others. An empty table gives no sequences. ``tokenizer`` is a file that
     every executor can open, by default the one in the folder TOKENIZER_DIR.
     """
-    pieces = stored(cut_documents(docs, tokenizer or default_tokenizer(), with_ids=with_ids,
-                                  sequence_tokens=sequence_tokens, **options), "pieces")
-    return pack_pieces(pieces, sequence_tokens, step_tokens)
+    pieces = stored(cut_documents(
+        docs, tokenizer or default_tokenizer(), with_ids=with_ids, sequence_tokens=sequence_tokens,
+        **options).withColumn("piece", F.monotonically_increasing_id()), "pieces")
+    packed = pack_pieces(pieces.drop("ids"), sequence_tokens, step_tokens, group_pieces)
+    if with_ids:
+        packed = packed.join(pieces.select("piece", "ids"), "piece")
+    return packed.drop("piece")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,6 +49,23 @@ _DISGUISE = re.compile(
     rf"|(?P<hidden>[{_INVISIBLE}]+)"
     rf"|(?P<alike>[{''.join(_LOOKALIKES)}{_FULLWIDTH}])", re.IGNORECASE)
 
+# Words that stand before "at" and a web address in ordinary sentences, where no mailbox is meant.
+_NO_MAILBOX = frozenset(
+    "a about again all also always and anyone appear apply are article articles as ask available away back "
+    "be begin below blog book books browse but buy by call can check click code come copy data day demo "
+    "details directly do document documentation documents download each else email ends even everyone "
+    "example explore files find first follow for forum found free from full get go got guide have he help "
+    "her here him his home hosted how i images in instructions is it item items join just know latest learn "
+    "left list listen live log login look looked looks made mail me meet met more my new news not now of "
+    "off on once one online only or order orders our out page pages paper people photos play post posts "
+    "price prices project questions read recipe register remain report reports resources review reviews "
+    "search see seen sell she shop shopping sign site soon starts stay still stop store stories story "
+    "stuff submit that the their them there they things this those tickets time to today together tools "
+    "try tutorial up us version video videos view visit vote was watch we webpage website week were what "
+    "where which who will with work works write you your".split())
+_LAST_WORD = re.compile(r"[^\s<>()\[\]{},;:]+\Z")
+_SENTENCE_END = re.compile(rf"{_LABEL}\.[A-Z][a-z]")
+
 _GAP = " \t\r\n\u00a0,-"
 _NUMBER_GAP = _GAP + ".()"
 _DIGIT_AHEAD = re.compile(rf"(?:{_DOT}|[{re.escape(_NUMBER_GAP)}]*)(?:[0-9]|{_DIGIT}\b)|{_DOT}",
@@ -106,6 +123,15 @@ def _is_lone_figure(text: str, end: int) -> bool:
         end > 1 and (text[end - 2].isalnum() or text[end - 2] == "."))
 
 
+def _is_prose(text: str, start: int, end: int) -> bool:
+    """Whether a bare "at" is the preposition: after a word that is no mailbox, or before a
+    sentence's last word with the next sentence close behind."""
+    before = _LAST_WORD.search(text, max(start - 64, 0), start)
+    word = before[0].lower() if before else ""
+    return (word in _NO_MAILBOX or len(word) > 4 and word.endswith(("ed", "ing"))
+            or _SENTENCE_END.match(text, end) is not None)
+
+
 def undisguise(text: str) -> tuple[str, list[int], list[int]]:
     """The text with disguises rewritten, and where each of its characters begins and ends in
     the source.
@@ -140,6 +166,8 @@ def undisguise(text: str) -> tuple[str, list[int], list[int]]:
             done = gap.end() if gap else match.end()
             spelled_end = match.end()
             continue
+        if match["at"] and match[0].strip().lower() == "at" and _is_prose(text, *match.span()):
+            continue
         copy(match.start())
         done = match.end()
         if match["at"]:
@@ -194,6 +222,9 @@ def _spans(column: pa.Array) -> pa.Array:
 def find_personal_data(text: Column) -> Column:
     """All spans of personal data in a text: kind, start, end and whether it was disguised.
 
+    "john at example.com" is an email, "look at example.com" is not: common words before a bare
+    "at" are no mailboxes.
+
     Places count code points and ends are exclusive. Null and empty texts have none. Spans of
     different kinds may overlap, and a disguised one may hold a plain one that is a part of it.
     """
@@ -215,7 +246,7 @@ def report_personal_data(docs: DataFrame, id_column: str = "doc_id",
 
     One row per row of ``docs``: ``doc_id``, ``n_email``, ``n_ip``, ``n_card``, ``n_phone``
     (plain finds), ``base_sha256`` (of the plain spans, joined), ``spans`` (all, joined) and
-    ``n_disguised``.
+    ``n_disguised``. An empty table gives an empty result.
     """
     found = docs.select(F.col(id_column).alias("doc_id"),
                         find_personal_data(text_of(text_column)).alias("found"))

@@ -109,6 +109,12 @@ def test_every_kind_of_disguise_is_enough_on_its_own():
     assert personal_data.find_disguised("It opened at 3.5 percent.", []) == []
 
 
+def test_sentences_with_web_addresses_hold_no_emails():
+    for text in ("Look at github.com", "Visit us at example.com", "He arrived at Paris.Then left",
+                 "The files are available at data.example.org today.", "Read more at example dot com"):
+        assert personal_data.find_disguised(text, personal_data.find_plain(text)) == [], text
+
+
 def test_spelled_digits_are_read_beside_digits_and_dots():
     # Made-up numbers, partly or wholly in words.
     for kind, text in (("ip", "one nine two dot one six eight dot one dot one"),
@@ -216,8 +222,9 @@ def test_word_ids_equal_the_tokenizers():
         assert got == [w.ids for w in (want if some is texts else want[::-1])]
 
 
-def test_packing_places_every_token_once(docs):
-    rows = packing.pack_documents(docs, sequence_tokens=512).toPandas()
+@pytest.mark.parametrize("group_pieces", [1, 1 << 20])
+def test_packing_places_every_token_once(docs, group_pieces):
+    rows = packing.pack_documents(docs, sequence_tokens=512, group_pieces=group_pieces).toPandas()
     assert len(rows[rows.start == 0]) == len(ROWS)
     assert rows.groupby("sequence_id")["length"].sum().max() <= 512
     rows = rows.sort_values(["sequence_id", "offset"])
