@@ -72,35 +72,45 @@ def _find_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _choose_runs(min_words: int):
     """Arrow function giving what to compare a text's repeated units with.
 
-    A run that cannot reach ``min_words`` even with its neighbours is left out. One row per unit,
-    and two more per run for the words before and after it.
+    A run that cannot reach ``min_words`` even with its neighbours is left out. One row per stretch
+    of units that stay side by side, and two more per run for the words before and after it.
     """
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(len(batch)):
-                units = batch.column("units").slice(row, 1).flatten()
-                word, size, beside = (units.field(i).to_numpy() for i in range(3))
-                order = np.argsort(word)
-                word, size, beside = word[order], size[order], beside[order]
-                first = np.flatnonzero(np.concatenate([[True], word[1:] != (word + size)[:-1]]))
-                last = np.append(first[1:], len(word)) - 1
-                reach = np.add.reduceat(size, first) + beside[first] + beside[last] + 2 * NEAR_WORDS
-                run = np.repeat(np.arange(len(first)), last - first + 1)
-                inside = np.flatnonzero((reach >= min_words)[run])
-                first, last = first[reach >= min_words], last[reach >= min_words]
-                at = np.concatenate([inside, first, last])
-                side = np.repeat([UNIT, BEFORE, AFTER], [len(inside), len(first), len(last)])
-                found = units.take(pa.array(order[at]))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("row_key").take(pa.array(np.full(len(at), row))),
-                     found.field(0), found.field(1), pa.array(side, pa.int32()),
-                     found.field(3), found.field(4), found.field(5)],
-                    ["row_key", "word", "n_words", "side", "kept_key", "kept_word", "kept_in"])
+            column = batch.column("units")
+            units = column.flatten()
+            if not len(units):
+                continue
+            row = np.repeat(np.arange(len(batch)), column.value_lengths().to_numpy())
+            order = np.lexsort([units.field(0).to_numpy(), row])
+            row, units = row[order], units.take(pa.array(order))
+            word, size, beside, key, place = (
+                units.field(i).to_numpy().astype(np.int64) for i in range(5))
+            starts = np.ones(len(row), bool)
+            starts[1:] = (row[1:] != row[:-1]) | (word[1:] != (word + size)[:-1])
+            first = np.flatnonzero(starts)
+            last = np.append(first[1:], len(row)) - 1
+            reach = np.add.reduceat(size, first) + beside[first] + beside[last] + 2 * NEAR_WORDS
+            enough = reach >= min_words
+            # Stretches that stay in one place, too.
+            starts[1:] |= (key[1:] != key[:-1]) | ((place - word)[1:] != (place - word)[:-1])
+            stretch = np.flatnonzero(starts)
+            sizes = np.add.reduceat(size, stretch)
+            inside = enough[np.searchsorted(first, stretch, "right") - 1]
+            first, last = first[enough], last[enough]
+            at = np.concatenate([stretch[inside], first, last])
+            side = np.repeat([UNIT, BEFORE, AFTER], [inside.sum(), len(first), len(last)])
+            sizes = np.concatenate([sizes[inside], size[first], size[last]])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row_key").take(pa.array(row[at])), pa.array(word[at], pa.int32()),
+                 pa.array(sizes, pa.int32()), pa.array(side, pa.int32()), pa.array(key[at]),
+                 pa.array(place[at], pa.int32()), units.field(5).take(pa.array(at))],
+                ["row_key", "word", "n_words", "side", "kept_key", "kept_word", "kept_in"])
     return choose
 
 
 def _read_kept(min_words: int):
-    """Arrow function giving the wanted units of a text, or up to ``min_words`` words beside."""
+    """Arrow function giving the wanted stretches of a text, or up to ``min_words`` words beside."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             wanted = batch.column("wanted")
@@ -122,8 +132,8 @@ def _read_kept(min_words: int):
                     keys = batch.column("row_key").take(pa.array(
                         texts.first + np.repeat(np.arange(len(rows)), sizes)))
                     yield pa.RecordBatch.from_arrays(
-                        [keys, places.field(0), places.field(2), pa.array(kept, pa.binary())],
-                        ["of_key", "of_word", "of_side", "kept"])
+                        [keys, *places.flatten(), pa.array(kept, pa.binary())],
+                        ["of_key", "of_word", "of_words", "of_side", "kept"])
     return read
 
 
@@ -136,8 +146,8 @@ def _keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 def _words_seen_before(rows: DataFrame, min_words: int) -> DataFrame:
     """``(row_key, seen)``: for each text with repeated units, what stays of them elsewhere.
 
-    ``seen`` lists place and side of a unit, its number of words, the document where the same words
-    stay and these words themselves, or those beside them.
+    ``seen`` lists place and side of a stretch, its number of words, the document where the same
+    words stay and these words themselves, or those beside them.
     """
     id_type = rows.schema["doc_id"].dataType.simpleString()
     units = stored(rows.mapInArrow(_find_units, f"doc_id {id_type}, row_key long, word int, "
@@ -158,9 +168,10 @@ def _words_seen_before(rows: DataFrame, min_words: int) -> DataFrame:
         F.col("kept_word").alias("word"), "n_words", "side")).alias("wanted"))
     kept = stored(rows.join(wanted, F.col("row_key") == F.col("of_key")).select(
         "row_key", "text", "wanted").mapInArrow(
-        _read_kept(min_words), "of_key long, of_word int, of_side int, kept binary"), "kept-words")
+        _read_kept(min_words), "of_key long, of_word int, of_words int, of_side int, kept binary"),
+        "kept-words")
     same = ((F.col("kept_key") == F.col("of_key")) & (F.col("kept_word") == F.col("of_word"))
-            & (F.col("side") == F.col("of_side")))
+            & (F.col("n_words") == F.col("of_words")) & (F.col("side") == F.col("of_side")))
     return stored(asked.join(kept, same).groupBy(F.col("row_key").alias("of")).agg(F.collect_set(
         F.struct("word", "n_words", "side", "kept_in", "kept")).alias("seen")), "seen-before")
 
