@@ -4,12 +4,10 @@ The approximate path is Spark's ``percentile_approx``: each partition builds a s
 per group and the sketches merge, so memory per group is bounded by the accuracy, not by
 the group's size.
 
-The exact path never sends one group to one task. It first counts each distinct
-(group, value) pair (partial aggregation shrinks repeated values map-side), then sorts the
-pairs by range partitioning, which splits a hot group across many partitions. Running
-counts are computed inside each (partition, group) slice, and each slice is offset by the
-counts of the same group in earlier partitions, a table with at most one row per partition
-and group. The pair holding rank ceil(q * n) is the answer.
+The exact path narrows the range that holds each group's quantile. Every pass counts the group's
+values per bin of that range and goes on with the bin in which the wanted rank falls, until only one
+value is left. Counts are added up before any shuffle, so a pass moves at most a bin's count per
+group and task, however large a group is, and no values are sorted.
 """
 
 from __future__ import annotations
@@ -21,8 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabforge.functions import nan_to_null
+from tabforge.operators.joins import join_small
 from tabforge.session import checkpoint_base
 
+BINS = 1024
+_LARGEST = 1.7976931348623157e308
+
 
 def _present(df: DataFrame, value: str):
     col = F.col(value)
@@ -56,56 +58,53 @@ def approx_group_quantiles(df: DataFrame, keys: Sequence[str], value: str,
 
 def exact_lower_quantile(df: DataFrame, keys: Sequence[str], value: str, q: float = 0.5,
                          out: str = "quantile", count_name: str = "n",
-                         partitions: int | None = None, weight: str | None = None
-                         ) -> DataFrame:
-    """Exact lower quantile of ``value`` per group of ``keys``.
+                         weight: str | None = None) -> DataFrame:
+    """Exact lower quantile of ``value`` per group of ``keys``, as a double.
 
     The result is the smallest value v of the group such that at least ``q`` of the group's
     values are at most v (for 1, 2, 3, 4 and q = 0.5 that is 2). Null and NaN values are
     left out; groups without values give no row. Null keys form their own groups.
     ``count_name`` holds the number of values of the group. With ``weight``, each row
     stands for that many copies of its value (rows already counted per distinct value).
+
+    ``df`` is read once for the ranges and then once per pass, of which two or three are usual.
     """
+    if not keys:
+        everything = df.withColumn("_all", F.lit(0))
+        return exact_lower_quantile(everything, ["_all"], value, q, out, count_name, weight).drop("_all")
     keys = list(keys)
-    if weight:
-        # Missing values keep their rows with weight 0 (they can never hold the rank), so a
-        # frame shared with other branches is read through the same, unfiltered plan.
-        present_value = _present(df, value)
-        copies = F.sum(F.when(present_value, F.col(weight)).otherwise(F.lit(0)))
-        counts = df.groupBy(*keys, value).agg(copies.alias("_cnt"))
-    else:
-        counts = (_present_values(df, value).groupBy(*keys, value)
-                  .agg(F.count(F.lit(1)).alias("_cnt")))
-    order = [F.col(k).asc_nulls_first() for k in keys] + [F.col(value).asc()]
-    ranged = (counts.repartitionByRange(partitions, *order) if partitions
-              else counts.repartitionByRange(*order))
-    # Checkpointed, so that offsets and running counts see the same partitions.
     checkpoint_base(df.sparkSession)
-    ranged = (ranged.sortWithinPartitions(*order).withColumn("_pid", F.spark_partition_id())
-              .checkpoint())
-
-    # Count of each group in each range partition, then the offset contributed by earlier
-    # partitions and the group total; at most one row per (partition, group).
-    part = ranged.groupBy("_pid", *keys).agg(F.sum("_cnt").alias("_part"))
-    by_group = Window.partitionBy(*keys)
-    before = by_group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    renamed = {k: f"_key{i}" for i, k in enumerate(keys)}
-    offsets = part.select(
-        F.col("_pid").alias("_opid"),
-        *[F.col(k).alias(renamed[k]) for k in keys],
-        F.coalesce(F.sum("_part").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_part").over(by_group).alias("_n"))
-
-    running = (Window.partitionBy("_pid", *keys).orderBy(F.col(value).asc())
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = ranged.select("_pid", *keys, value, "_cnt",
-                          F.sum("_cnt").over(running).alias("_local"))
-
-    cond = [local["_pid"] == offsets["_opid"]] + [
-        local[k].eqNullSafe(offsets[renamed[k]]) for k in keys]
-    joined = local.join(offsets, on=cond, how="inner")
-    cum = F.col("_offset") + F.col("_local")
-    target = F.greatest(F.ceil(F.col("_n") * F.lit(q)), F.lit(1))
-    return (joined.where((cum >= target) & (cum - F.col("_cnt") < target))
-            .select(*keys, F.col("_n").cast("bigint").alias(count_name),
-                    F.col(value).cast("double").alias(out)))
+    rows = _present_values(df, value).select(
+        *keys, F.col(value).cast("double").alias("_value"),
+        (F.col(weight) if weight else F.lit(1)).cast("long").alias("_copies"))
+    ranges = rows.groupBy(*keys).agg(F.sum("_copies").alias("_n"), F.min("_value").alias("_low"),
+                                     F.max("_value").alias("_high"))
+    ranges = ranges.withColumn("_rank", F.greatest(F.ceil(F.col("_n") * F.lit(q)), F.lit(1)))
+    columns = [*keys, "_n", "_rank", "_low", "_high"]
+    ranges = ranges.select(columns).checkpoint()
+    while not (wide := ranges.where("_low < _high")).isEmpty():
+        ranges = ranges.where("_low = _high").union(
+            _narrow(rows, wide, keys).select(columns)).checkpoint()
+    return ranges.select(*keys, F.col("_n").alias(count_name), F.col("_low").alias(out))
+
+
+def _narrow(rows: DataFrame, ranges: DataFrame, keys: list[str]) -> DataFrame:
+    """Each group's range cut down to the bin of the wanted rank, and the rank within it.
+
+    The ends of a range have bins of their own, so every pass gets further, infinite ends included.
+    """
+    inside = join_small(rows, ranges, keys, "inner", null_safe=True).where(
+        F.col("_value").between(F.col("_low"), F.col("_high")))
+    low, high = F.greatest("_low", F.lit(-_LARGEST)), F.least("_high", F.lit(_LARGEST))
+    share = (F.col("_value") / 2 - low / 2) / (high / 2 - low / 2)
+    number = (F.when(F.col("_value") == F.col("_low"), F.lit(-1))
+              .when(F.col("_value") == F.col("_high"), F.lit(BINS))
+              .otherwise(F.least(F.floor(share * BINS), F.lit(BINS - 1)))).cast("int")
+    bins = inside.groupBy(*keys, "_n", "_rank", number.alias("_bin")).agg(
+        F.sum("_copies").alias("_count"), F.min("_value").alias("_low"),
+        F.max("_value").alias("_high"))
+    upto = F.sum("_count").over(Window.partitionBy(*keys).orderBy("_bin"))
+    before = F.col("_upto") - F.col("_count")
+    return bins.withColumn("_upto", upto).where(
+        (before < F.col("_rank")) & (F.col("_rank") <= F.col("_upto"))).withColumn(
+        "_rank", F.col("_rank") - before)

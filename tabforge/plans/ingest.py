@@ -63,19 +63,22 @@ def ingest_house_files(spark: SparkSession, data_dir: str, database: str = DATAB
 
 
 def merge_passenger_delivery(spark: SparkSession, data_dir: str, database: str = DATABASE,
-                             output: str | None = None, delivery: str | None = None
-                             ) -> DataFrame:
+                             output: str | None = None, delivery: str | None = None,
+                             table: str | None = None) -> DataFrame:
     """Upsert the labeled delivery into the stored raw table keyed by PassengerID.
 
     New keys are inserted, stored keys updated; merging the same delivery again, or after a
-    stop part-way, leaves the same table.
+    stop part-way, leaves the same table. Without ``table`` and ``output``, every folder of
+    delivered tables has a merged table of its own; name one to merge deliveries of several.
     """
-    output = output or job_dir(spark, "merge_passenger_delivery", data_dir)
+    folder = job_dir(spark, "merge_passenger_delivery", data_dir)
+    if table is None:
+        table = "passenger_manifest_merged" + ("" if output else "_" + folder.rsplit("/", 1)[-1])
+    output = output or folder
     ensure_database(spark, database, f"{output}/_db/{database}.db")
     path = delivery or table_path(data_dir, "passenger_manifest")
     incoming = read_delivered(spark, path, schema_of("passenger_manifest"))
-    return merge_by_key(incoming, database, "passenger_manifest_merged", ["PassengerID"],
-                        f"{output}/tables")
+    return merge_by_key(incoming, database, table, ["PassengerID"], f"{output}/tables")
 
 
 def raw_missing_report(spark: SparkSession, data_dir: str) -> DataFrame:

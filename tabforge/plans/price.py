@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabforge.operators.features import assembler, category_indexer, one_hot, scaler
-from tabforge.operators.models import cross_validate, elastic_net, fit_elastic_net
+from tabforge.operators.models import (cross_validate, elastic_net, fit_elastic_net,
+                                       rmse_column)
+from tabforge.operators.ordering import split_rows
 from tabforge.plans.houses import AREA_COLUMNS, BASEMENT_FILL, with_basement_area
-from tabforge.session import job_dir
+from tabforge.session import checkpoint_base, job_dir
 from tabforge.sources import delivered_files, ensure_database, read_input, replace_table
 from tabforge.sources.versions import latest_version, new_version
 
@@ -164,6 +166,29 @@ def predict_house_price(spark: SparkSession, data_dir: str, output: str | None =
     return spark.read.option("header", "true").schema(PRICE_SCHEMA).csv(target)
 
 
+def price_holdout_experiment(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Hold out about 30% of the sales, tune the price model on the rest and price the holdout, to
+    learn how far off published prices will be.
+
+    Returns every held-out sale with its price, the predicted one and, as ``baseline``, the mean
+    price of the other sales. The seed and both errors are recorded below the job's folder.
+    """
+    checkpoint_base(spark)
+    # Stored once, so that both sides are read from the same rows.
+    sides = split_rows(read_input(spark, data_dir, "house_sales"), ["Id"], 0.7, int(seed)).checkpoint()
+    train, holdout = (sides.where(F.col("side") == side).drop("side") for side in ("train", "holdout"))
+    tuning = tune_price_model(train)
+    baseline = train.agg(F.avg(LABEL)).first()[0]
+    priced = tuning.model.transform(scoring_rows(holdout)).select(
+        "Id", LABEL, F.col("prediction").cast("double").alias("prediction"),
+        F.lit(baseline).cast("double").alias("baseline"))
+    priced.agg(F.lit(int(seed)).cast("long").alias("seed"), F.count(F.lit(1)).alias("holdout_rows"),
+               rmse_column(LABEL).alias("rmse"), rmse_column(LABEL, "baseline").alias("baseline_rmse")
+               ).write.parquet(new_version(
+                   f"{job_dir(spark, 'price_holdout_experiment', data_dir)}/report"))
+    return priced
+
+
 def price_cv_grid_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean 3-fold RMSE of each of the 132 settings, with the winner marked: the tuning
     report saved with the price model (tuned and saved first if missing)."""

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+KEY_BUCKETS = 64
+_BUCKET_FILE = re.compile(r"(.*/buckets=(\d+))/(version=[^/]+/key_bucket=(\d+))/[^/]+$")
 
 
 def _quote(name: str) -> str:
@@ -87,26 +93,61 @@ def replace_table(df: DataFrame, database: str, name: str, path: str | None = No
     return read_table(spark, database, name)
 
 
+def _bucket_folders(stored: DataFrame) -> tuple[str | None, int, dict[int, str]]:
+    """Where a merged table lies, its number of buckets, and every bucket's folder in there."""
+    found = [_BUCKET_FILE.match(unquote(path)).groups() for path in stored.inputFiles()]
+    base, buckets = found[0][:2] if found else (None, 0)
+    return base, int(buckets), {int(bucket): folder for _, _, folder, bucket in found}
+
+
+def _point_view(spark: SparkSession, database: str, name: str, base: str, folders: dict[int, str],
+                schema) -> None:
+    """Make ``database.name`` read these folders below ``base``, in one catalog step."""
+    if folders:
+        columns = ", ".join(_quote(f.name) for f in schema.fields)
+        source = f"SELECT {columns} FROM parquet.`{base}/{{{','.join(sorted(folders.values()))}}}`"
+    else:
+        empty = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {_quote(f.name)}"
+                          for f in schema.fields)
+        source = f"SELECT {empty} WHERE false"
+    spark.sql(f"CREATE OR REPLACE VIEW {qualified(database, name)} AS {source}")
+
+
 def merge_by_key(delivery: DataFrame, database: str, name: str, keys: list[str],
-                 root: str, fmt: str = "parquet") -> DataFrame:
-    """Upsert ``delivery`` into the stored table ``database.name`` keyed on ``keys``.
+                 root: str, buckets: int = KEY_BUCKETS) -> DataFrame:
+    """Upsert ``delivery`` into the merged table ``database.name`` keyed on ``keys``.
 
     Keys not yet stored are inserted and stored keys take the delivered values; copies of a
-    key inside the delivery are assumed identical and collapse to one row. The merged rows
-    go to a fresh folder under ``root`` and the table is then pointed at it in one catalog
-    step, so a job stopped part-way leaves the previous table intact and a rerun of the same
-    delivery gives the same table. Earlier folders are kept as older versions.
+    key inside the delivery are assumed identical and collapse to one row.
+
+    Rows lie in ``buckets`` folders by a hash of their key, below ``root``; the first merge settles
+    both. A merge reads and rewrites only the buckets that the delivery has keys of. They go to new
+    folders, and the table, a view over one folder per bucket, is then switched in
+    one catalog step: a job stopped part-way leaves the previous table intact, and a rerun of the
+    same delivery gives the same table. Earlier folders are kept as older versions.
     """
     spark = delivery.sparkSession
-    incoming = delivery.dropDuplicates(keys)
+    base, folders, schema = None, {}, delivery.schema
     if table_exists(spark, database, name):
         stored = read_table(spark, database, name)
-        kept = stored.join(incoming.select(*keys), on=[stored[k].eqNullSafe(incoming[k])
-                                                       for k in keys], how="left_anti")
-        merged = kept.unionByName(incoming.select(*stored.columns))
-    else:
-        merged = incoming
-    version = f"{root.rstrip('/')}/{name}/version={uuid.uuid4().hex}"
-    merged.write.mode("errorifexists").format(fmt).save(version)
-    _point_table(spark, database, name, version, merged.schema, fmt)
+        schema = stored.schema
+        base, settled, folders = _bucket_folders(stored)
+        buckets = settled or buckets
+    base = base or f"{root.rstrip('/')}/{name}/buckets={buckets}"
+    columns = [f.name for f in schema.fields]
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int").alias("key_bucket")
+    incoming = delivery.dropDuplicates(keys).select(*columns, bucket)
+    touched = sorted(row[0] for row in delivery.select(bucket).distinct().collect())
+    merged = incoming
+    if old := [f"{base}/{folders[b]}" for b in touched if b in folders]:
+        before = spark.read.schema(schema).parquet(*old).select(*columns, bucket)
+        changed = incoming.select(*[F.col(k).alias(f"_new_{i}") for i, k in enumerate(keys)])
+        kept = before.join(changed, [before[k].eqNullSafe(changed[f"_new_{i}"])
+                                     for i, k in enumerate(keys)], "left_anti")
+        merged = kept.unionByName(incoming)
+    version = f"version={uuid.uuid4().hex}"
+    merged.repartition("key_bucket").write.mode("errorifexists").partitionBy("key_bucket").parquet(
+        f"{base}/{version}")
+    folders |= {b: f"{version}/key_bucket={b}" for b in touched}
+    _point_view(spark, database, name, base, folders, schema)
     return read_table(spark, database, name)

@@ -3,7 +3,7 @@
 Each job reads files as they land in a folder (single files or folders of part files, with
 the declared schema), keeps its progress in a checkpoint folder and writes to a sink that is
 exactly-once across restarts: a file sink with its commit log for appended rows, or a
-full overwrite from ``foreachBatch`` for running aggregates. Jobs run with an
+new version of the full result from ``foreachBatch`` for running aggregates. Jobs run with an
 ``availableNow`` trigger by default: they process every file present and stop; rerunning
 from the same checkpoint processes only files that arrived since.
 """
@@ -23,6 +23,7 @@ from tabforge.session import job_dir
 from tabforge.sources import delivered_files, ensure_database, read_input, schema_of
 from tabforge.sources.files import CSV_OPTIONS
 from tabforge.sources.tables import qualified
+from tabforge.sources.versions import latest_version, new_version
 
 DATABASE = "tabforge_stream"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -78,17 +79,19 @@ def append_to_files(stream: DataFrame, path: str, checkpoint: str, once: bool =
     return query
 
 
-def overwrite_each_batch(stream: DataFrame, path: str, checkpoint: str,
-                         reshape: Callable[[DataFrame], DataFrame] | None = None,
-                         once: bool = True):
-    """Keep a running aggregate: after each batch, overwrite ``path`` with the full result.
+def publish_each_batch(stream: DataFrame, path: str, checkpoint: str,
+                       reshape: Callable[[DataFrame], DataFrame] | None = None,
+                       once: bool = True):
+    """Keep a running aggregate: each batch adds the full result as a new version below ``path``.
 
     The aggregate's state lives in the checkpoint, so a restart resumes the counts; a
-    replayed batch overwrites with the same result.
+    replayed batch adds the same result again. ``read_published`` sees whole results only.
     """
     def write(batch: DataFrame, _batch_id: int) -> None:
-        out = reshape(batch) if reshape else batch
-        out.write.mode("overwrite").parquet(path)
+        version = new_version(path)
+        (reshape(batch) if reshape else batch).write.parquet(f"{version}/rows")
+        # Written last: a version that has it is complete.
+        batch.sparkSession.range(1).write.parquet(f"{version}/complete")
 
     writer = (stream.writeStream.outputMode("complete").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
@@ -99,6 +102,11 @@ def overwrite_each_batch(stream: DataFrame, path: str, checkpoint: str,
     return query
 
 
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete result below ``path``; later batches don't change what was read."""
+    return spark.read.parquet(f"{latest_version(spark, path, 'complete/part-*')}/rows")
+
+
 def _register(spark: SparkSession, database: str, name: str, path: str, output: str) -> None:
     """Point the catalog table ``database.name`` at the sink folder ``path``."""
     ensure_database(spark, database, f"{output}/_db/{database}.db")
@@ -155,8 +163,8 @@ def stream_survival_counts(spark: SparkSession, data_dir: str, output: str | Non
     counts = stream.groupBy("Pclass", "Sex").agg(
         F.count(F.lit(1)).alias("passengers"),
         F.count(F.when(F.col("Survived") == 1, F.lit(1))).alias("survivors"))
-    overwrite_each_batch(counts, f"{output}/result", f"{output}/progress")
-    return spark.read.parquet(f"{output}/result")
+    publish_each_batch(counts, f"{output}/result", f"{output}/progress")
+    return read_published(spark, f"{output}/result")
 
 
 def stream_flag_column_profile(spark: SparkSession, data_dir: str, output: str | None = None,
@@ -168,9 +176,9 @@ def stream_flag_column_profile(spark: SparkSession, data_dir: str, output: str |
     cols = [FLAG_LABEL] + [c for c in stream.columns if c not in ("ID", FLAG_LABEL)]
     stats = profile_stats(stream)
     running = stream.agg(*stats_aggregates(cols, stats))
-    overwrite_each_batch(running, f"{output}/result", f"{output}/progress",
-                         reshape=lambda batch: stats_rows(batch, cols, stats))
-    return spark.read.parquet(f"{output}/result")
+    publish_each_batch(running, f"{output}/result", f"{output}/progress",
+                       reshape=lambda batch: stats_rows(batch, cols, stats))
+    return read_published(spark, f"{output}/result")
 
 
 def stream_enrich_probes(spark: SparkSession, data_dir: str, output: str | None = None,

@@ -34,7 +34,7 @@ def test_exact_lower_quantile_matches_brute_force(spark, q):
     rows = _skewed_rows()
     df = spark.createDataFrame(rows, "id long, k string, v double").repartition(6)
     got = {r.k: (r.n, r.quantile) for r in
-           exact_lower_quantile(df, ["k"], "v", q, partitions=16).collect()}
+           exact_lower_quantile(df, ["k"], "v", q).collect()}
     groups = {}
     for _, k, v in rows:
         if v is not None and not math.isnan(v):
@@ -48,13 +48,20 @@ def test_exact_lower_quantile_of_one_to_four_is_two(spark):
     assert exact_lower_quantile(df, ["k"], "v").first().quantile == 2.0
 
 
-def test_exact_quantile_reads_partitions_stored_once(spark):
+def test_exact_quantile_of_wide_ranges_and_infinite_values(spark):
+    values = [-math.inf, -1e300, -1.0, 0.1, 0.1 + 1e-16, 0.2, 1e-300, 3.0, 1e300, math.inf, math.inf]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    for q in (0.05, 0.4, 0.5, 0.9, 1.0):
+        assert exact_lower_quantile(df, [], "v", q).first().quantile == _lower_median(values, q)
+
+
+def test_exact_quantile_sorts_no_values(spark):
     df = spark.createDataFrame(_skewed_rows(600), "id long, k string, v double")
-    out = exact_lower_quantile(df, ["k"], "v", partitions=8)
+    out = exact_lower_quantile(df, ["k"], "v")
     out.collect()
     final = out._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
-    assert "rangepartitioning" not in final
-    assert final.count("Scan ExistingRDD") == 2
+    assert "rangepartitioning" not in final and "Sort" not in final
+    assert final.count("Scan ExistingRDD") == 1
 
 
 def test_positions_match_brute_force_order(spark):

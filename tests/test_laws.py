@@ -128,6 +128,16 @@ def test_price_model_beats_the_spread_and_is_finite(spark, mid_dir, scratch):
     assert rmse < 0.6 * spread
 
 
+def test_price_holdout_beats_the_mean_of_the_other_sales(spark, mid_dir):
+    sales = read_input(spark, mid_dir, "house_sales").toPandas().set_index("Id")["SalePrice"]
+    rows = price.price_holdout_experiment(spark, mid_dir).toPandas().set_index("Id")
+    assert abs(len(rows) - 0.3 * len(sales)) <= 4 * (0.21 * len(sales)) ** 0.5
+    assert rows.index.is_unique and (rows["SalePrice"] == sales[rows.index]).all()
+    assert rows["baseline"].unique() == pytest.approx([sales.drop(rows.index).mean()])
+    error = ((rows["prediction"] - rows["SalePrice"]) ** 2).mean() ** 0.5
+    assert error < 0.6 * rows["SalePrice"].std(ddof=0)
+
+
 def test_price_elastic_net_matches_the_exact_minimizer(spark, small_dir):
     import numpy as np
     got = {r.term: r.coefficient for r in price.fit_price_elastic_net(spark, small_dir)

@@ -53,8 +53,7 @@ groups = st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b", None
 @given(rows=groups, q=st.sampled_from([0.25, 0.5, 0.75, 1.0]))
 def test_exact_lower_quantile_matches_reference(spark, rows, q):
     df = spark.createDataFrame(rows, "k string, v double")
-    got = {r.k: r.quantile for r in exact_lower_quantile(df, ["k"], "v", q,
-                                                         partitions=4).collect()}
+    got = {r.k: r.quantile for r in exact_lower_quantile(df, ["k"], "v", q).collect()}
     values = {}
     for k, v in rows:
         if v is not None:

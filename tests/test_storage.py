@@ -53,6 +53,29 @@ def test_merge_inserts_updates_and_is_idempotent(spark, scratch):
     assert _sorted(merge_by_key(delivery, db, "m", ["k"], scratch)) == once
 
 
+def test_small_merge_leaves_untouched_buckets_as_they_are(spark, scratch):
+    db = f"t_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{scratch}/db'")
+    rows = spark.range(1000).selectExpr("id as k", "'old' as v")
+    before = set(merge_by_key(rows, db, "m", ["k"], scratch, buckets=16).inputFiles())
+    assert len(before) == 16
+    out = merge_by_key(spark.createDataFrame([(7, "new"), (None, "new")], "k long, v string"), db,
+                       "m", ["k"], scratch)
+    assert len(before & set(out.inputFiles())) >= 14
+    assert out.count() == 1001 and {r.k for r in out.where("v = 'new'").collect()} == {7, None}
+    # Nothing delivered changes nothing, and a table may begin empty.
+    assert merge_by_key(rows.limit(0), db, "m", ["k"], scratch).count() == 1001
+    assert merge_by_key(rows.limit(0), db, "e", ["k"], scratch).count() == 0
+    assert merge_by_key(rows, db, "e", ["k"], scratch).count() == 1000
+
+
+def test_merges_of_different_folders_stay_apart(spark, small_dir, odd_dir):
+    for folder in (small_dir, odd_dir, small_dir):
+        passengers_delivered = read_input(spark, folder, "passenger_manifest")
+        assert ingest.merge_passenger_delivery(spark, folder).count() == (
+            passengers_delivered.select("PassengerID").distinct().count())
+
+
 def test_merge_delivery_has_one_row_per_passenger(spark, odd_dir, scratch):
     db = f"t_{uuid.uuid4().hex[:8]}"
     out = ingest.merge_passenger_delivery(spark, odd_dir, db, scratch)
