@@ -202,28 +202,27 @@ def connect(links: DataFrame) -> DataFrame:
 
     Each step replaces a node's links by links to the smallest node around it, first for its
     larger neighbours, then for its smaller ones, until only stars are left. A step reads and
-    writes the links once; no component is gathered anywhere.
+    writes the links twice; no component is gathered anywhere.
     """
-    def point_to_least(near: DataFrame, around: DataFrame) -> DataFrame:
-        least = stored(around.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root")),
-                       "least-neighbours")
-        return near.join(least, "a")
-
-    def state(edges: DataFrame):
-        return edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-
-    edges = stored(links.select("a", "b").distinct(), "links")
-    before = None
-    while (now := state(edges)) != before:
-        before = now
+    def point_to_least(edges: DataFrame) -> DataFrame:
         around = edges.union(edges.select("b", "a"))
-        larger = stored(point_to_least(around, around).filter("b > a").select(
+        least = around.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("root"))
+        return around.join(least, "a")
+
+    def are_stars(edges: DataFrame) -> bool:
+        ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+        ends = ends.union(edges.select("b", F.lit(0), F.lit(1)))
+        return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).filter(
+            "up > 1 or up = 1 and down = 1").isEmpty()
+
+    edges = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                   .distinct(), "links")
+    while not are_stars(edges):
+        larger = stored(point_to_least(edges).filter("b > a").select(
             F.col("b").alias("a"), F.col("root").alias("b")).distinct(), "links")
-        smaller = point_to_least(larger, larger)
-        edges = stored(smaller.select("b", "root").union(smaller.select("a", "root"))
-                       .toDF("a", "b").filter("a != b").distinct()
-                       .select(F.least("a", "b").alias("b"), F.greatest("a", "b").alias("a"))
-                       .select("a", "b"), "links")
+        smaller = point_to_least(larger).filter("b < a")
+        edges = stored(smaller.select("b", "root").union(smaller.select("a", "root")).toDF("a", "b")
+                       .filter("a != b").distinct(), "links")
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
         edges.select("b", "b").distinct())
 

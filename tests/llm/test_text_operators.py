@@ -61,6 +61,33 @@ def test_near_copies_link_what_is_similar_enough(docs):
     assert {r.doc_id for r in kept.collect()} == {1, 3, 4, 5, 7, 8, 9, None}
 
 
+def test_connected_nodes_get_their_smallest_node(spark):
+    rng = np.random.default_rng(5)
+    links = [(i, i + 1) for i in range(100, 140)] + [(200, i) for i in range(201, 230)]
+    links += [tuple(sorted(map(int, rng.choice(90, 2, False)))) for _ in range(45)]
+    found = {r.node: r.root for r in near_dedup.connect(
+        spark.createDataFrame(links, "a long, b long")).collect()}
+    wanted = {node: node for link in links for node in link}
+    for _ in wanted:
+        for a, b in links:
+            wanted[a] = wanted[b] = min(wanted[a], wanted[b])
+    assert found == wanted
+
+
+def test_no_close_pair_of_one_template_is_lost(spark):
+    # Made-up texts on one template, about 60% alike, in pairs that are over 80% alike.
+    rows = []
+    for pair in range(60):
+        words = [f"t{i}" for i in range(300)] + [f"p{pair}_{i}" for i in range(70)]
+        for copy in range(2):
+            own = list(words)
+            for i in (20, 110, 200, 320):
+                own[i + pair % 7 + 9 * copy] = f"x{pair}_{copy}_{i}"
+            rows.append((2 * pair + copy, " ".join(own)))
+    found = near_dedup.label_near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_archives_give_back_every_page_and_single_records(spark, scratch):
     pages = spark.createDataFrame([(1, "http://a", "<p>é</p>"), (2, None, "<p>é</p>"),
                                    (3, "http://c", None), (4, "http://d", ""), (5, "e", LONG)],
@@ -247,6 +274,17 @@ def test_mix_meets_its_targets(docs):
     assert source_mix.mix_documents(docs).columns == docs.columns
 
 
+def test_mix_of_sources_without_words(spark):
+    rows = [(1, "a b c", "x"), (2, "", "y"), (3, None, None), (4, "d " * 30, "z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r.doc_id: r for r in source_mix.take_words(docs).collect()}
+    assert (found[2].taken, found[2].target, found[3].taken) == (0, 0, 0)
+    # x may be repeated three times; what it can't take goes to z.
+    assert (found[1].target, found[4].target) == (pytest.approx(33 / 4), pytest.approx(33 * 3 / 4))
+    assert source_mix.mix_documents(docs).filter("doc_id in (2, 3)").count() == 0
+    assert source_mix.take_words(docs.filter("doc_id = 2")).first().taken == 0
+
+
 def test_empty_tables_give_empty_results(spark, empty):
     for operator in (exact_dedup.label_copies, near_dedup.label_near_copies, packing.pack_documents,
                      source_mix.take_words, passages.find_repeated_passages,
