@@ -67,11 +67,11 @@ def _sign_documents(shingle_words: int, bands: int, band_hashes: int):
 
 
 def _table_keys(nodes: DataFrame, bands: int) -> DataFrame:
-    """``(node, key)``: the bucket of every node in each table."""
+    """``(node, table, key)``: the bucket of every node in each table."""
     first, second = F.expr(f"table div {bands}").cast("int"), F.col("table") % bands + bands
     tables = F.explode(F.sequence(F.lit(0), F.lit(bands * bands - 1))).alias("table")
     return nodes.select("node", "bands", tables).select(
-        "node", F.xxhash64("table", F.get("bands", first), F.get("bands", second)).alias("key"))
+        "node", "table", F.xxhash64("table", F.get("bands", first), F.get("bands", second)).alias("key"))
 
 
 def _pairs_with_ends(keyed: DataFrame, buckets: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ def _divided_buckets(crowded: DataFrame, roots: DataFrame) -> DataFrame:
     in ``rows`` by ``columns`` blocks.
     """
     placed = stored(crowded.join(roots, "node", "left").select(
-        "key", "node", F.coalesce("root", "node").alias("root")), "placed-nodes")
+        "key", "table", "node", F.coalesce("root", "node").alias("root")), "placed-nodes")
     divided = placed.groupBy("key", "root").count().groupBy("key").agg(
         F.max_by("root", F.struct("count", "root")).alias("main"), F.max("count").alias("largest"),
         F.sum("count").alias("size")).filter("size > largest").select(
@@ -122,33 +122,42 @@ def _sketch(shingle_words: int):
     return sketch
 
 
-def _compare_blocks(min_percent: int, nearest_only: bool):
+def _compare_blocks(min_percent: int, nearest_only: bool, bands: int):
     """Arrow function giving the pairs of different components whose sketches are close.
 
     Sketches of sets that are similar enough are, but for one in some 100,000 pairs, within the
-    distance allowed. With ``nearest_only`` one pair is given for any two components of a block.
+    distance allowed. A pair that shares buckets of several tables is given by the first of them.
+    With ``nearest_only`` one pair is given for any two components of a block.
     """
     differing = (1 - min_percent / 100) / 2
     allowed = SKETCH_BITS * differing + 4.5 * (SKETCH_BITS * differing * (1 - differing)) ** 0.5
 
     def members(column: pa.Array, row: int) -> tuple[np.ndarray, ...]:
         nodes = column.slice(row, 1).flatten()
-        node, root, sketch = nodes.flatten()
-        return node.to_numpy(), root.to_numpy(), sketch.flatten().to_numpy().view(
-            np.uint64).reshape(len(node), -1)
+        node, root, sketch, signed = nodes.flatten()
+        return (node.to_numpy(), root.to_numpy(), sketch.flatten().to_numpy().view(
+            np.uint64).reshape(len(node), -1), signed.flatten().to_numpy().reshape(len(node), -1))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [np.zeros((0, 5), np.int64)]
             for row in range(len(batch)):
-                node, root, sketch = members(batch.column("asking"), row)
-                others, other_roots, other_sketches = members(batch.column("asked"), row)
+                table, main = (batch.column(name)[row].as_py() for name in ("table", "main"))
+                node, root, sketch, signed = members(batch.column("asking"), row)
+                others, other_roots, other_sketches, other_signed = members(
+                    batch.column("asked"), row)
+                # Two that both ask would meet twice.
+                once = other_roots == main
                 for start in range(0, len(node), 64):
                     some = slice(start, start + 64)
                     apart = np.bitwise_count(
                         sketch[some, None] ^ other_sketches[None]).sum(2, np.int64)
                     at, to = np.nonzero((apart <= allowed)
-                                        & (root[some, None] != other_roots[None]))
+                                        & (root[some, None] != other_roots[None])
+                                        & (once[None] | (node[some, None] < others[None])))
+                    shared = signed[some][at] == other_signed[to]
+                    first = (shared[:, :bands].argmax(1) * bands + shared[:, bands:].argmax(1)) == table
+                    at, to = at[first], to[first]
                     found.append(np.stack([node[some][at], others[to], root[some][at],
                                            other_roots[to], apart[at, to]], 1))
                 if nearest_only and len(found) > 1:
@@ -163,20 +172,21 @@ def _compare_blocks(min_percent: int, nearest_only: bool):
 
 
 def _pairs_in_full(divided: DataFrame, sketches: DataFrame, min_percent: int,
-                   nearest_only: bool) -> DataFrame:
+                   nearest_only: bool, bands: int) -> DataFrame:
     """Close pairs between the components of each bucket, compared in blocks of bounded size."""
-    rows = divided.join(sketches, "node").withColumn("one", F.struct("node", "root", "sketch"))
+    rows = divided.join(sketches, "node").withColumn("one", F.struct("node", "root", "sketch", "bands"))
     part = F.xxhash64("node")
     asking = rows.filter("root != main").select(
-        "key", F.pmod(part, "rows").alias("i"),
+        "key", "table", "main", F.pmod(part, "rows").alias("i"),
         F.explode(F.sequence(F.lit(0), F.col("columns") - 1)).alias("j"),
         F.col("one").alias("asks"), F.lit(None).alias("answers"))
-    asked = rows.select("key", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("i"),
+    asked = rows.select("key", "table", "main", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("i"),
                         F.pmod(part, "columns").alias("j"), F.lit(None), F.col("one"))
-    blocks = asking.union(asked).groupBy("key", "i", "j").agg(
+    blocks = asking.union(asked).groupBy("key", "table", "main", "i", "j").agg(
         F.collect_list("asks").alias("asking"), F.collect_list("answers").alias("asked"))
-    return blocks.filter("size(asking) > 0 and size(asked) > 0").select("asking", "asked").mapInArrow(
-        _compare_blocks(min_percent, nearest_only), "a long, b long").distinct()
+    return blocks.filter("size(asking) > 0 and size(asked) > 0").select(
+        "table", "main", "asking", "asked").mapInArrow(
+        _compare_blocks(min_percent, nearest_only, bands), "a long, b long").distinct()
 
 
 def _verify(shingle_words: int, min_percent: int):
@@ -287,8 +297,9 @@ def _find_roots(nodes: DataFrame, keyed: DataFrame, shingle_words: int, min_perc
             break
         if sketches is None:
             sketches = stored(_texts_of(divided.select("node").distinct(), nodes, keyed).mapInArrow(
-                _sketch(shingle_words), "node long, sketch array<long>"), "sketches")
-        pairs = stored(_pairs_in_full(divided, sketches, min_percent, nearest_only), "pairs")
+                _sketch(shingle_words), "node long, sketch array<long>").join(
+                nodes.select("node", "bands"), "node"), "sketches")
+        pairs = stored(_pairs_in_full(divided, sketches, min_percent, nearest_only, bands), "pairs")
         more = stored(_linked(pairs, nodes, keyed, shingle_words, min_percent), "links")
         if not more.isEmpty():
             links = links.union(more)
