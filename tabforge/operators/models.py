@@ -16,12 +16,13 @@ from multiprocessing.pool import ThreadPool
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml import Estimator, Model, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.ml.stat import Correlation, Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.util import inheritable_thread_target
@@ -79,6 +80,22 @@ def fit_elastic_net(train: DataFrame, label: str, reg: float, l1_ratio: float,
     return elastic_net(label, reg, l1_ratio, intercept, features, max_iter, tol).fit(train)
 
 
+def fit_logistic(train: DataFrame, columns: Sequence[str], label: str, weight: str | None = None):
+    """Fit a logistic regression of a 0/1 label on plain columns, with intercept and no penalty."""
+    regression = LogisticRegression(labelCol=label, featuresCol="features", regParam=0.0,
+                                    maxIter=500, tol=1e-10)
+    rows = VectorAssembler(inputCols=list(columns), outputCol="features").transform(train)
+    return (regression.setWeightCol(weight) if weight else regression).fit(rows)
+
+
+def logistic_probability(model, columns: Sequence[str]) -> Column:
+    """The probability of label 1 that a fitted logistic regression gives, from plain columns."""
+    margin = F.lit(float(model.intercept))
+    for column, coefficient in zip(columns, model.coefficients.toArray()):
+        margin = margin + F.col(column) * F.lit(float(coefficient))
+    return 1 / (1 + F.exp(-margin))
+
+
 def evaluate_rmse(df: DataFrame, label: str, prediction: str = "prediction") -> float:
     """Root mean squared error of ``prediction`` against ``label``."""
     return RegressionEvaluator(labelCol=label, predictionCol=prediction,

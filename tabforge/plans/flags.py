@@ -12,6 +12,7 @@ from tabforge.operators.cooccurrence import (count_pairs, count_sets, pair_corre
                                              set_gains)
 from tabforge.operators.features import (assemble_features, chi_square_scores,
                                          rank_chi_square, select_chi_square, select_slots)
+from tabforge.operators.models import FOLD_COL, fit_logistic, logistic_probability
 from tabforge.operators.profile import column_profile
 from tabforge.session import job_dir
 from tabforge.sources import read_input
@@ -149,3 +150,43 @@ def select_flag_features_chi_square(spark: SparkSession, data_dir: str, k: int =
     reduced.select("ID", LABEL, "selected_features").write.parquet(
         new_version(f"{output}/reduced"))
     return chosen.select("slot", "feature", "statistic", "dof", "p_value")
+
+
+def strongest_flags(rows: DataFrame, k: int = 5) -> list[str]:
+    """The ``k`` flags with the largest chi-square statistic against Target, strongest first;
+    equal ones in table order."""
+    assembled, features = _chi_square_input(rows)
+    scores = chi_square_scores(assembled, "features", LABEL)
+    # Twelve digits, so that rounding does not part a flag from its opposite.
+    ranked = sorted(scores, key=lambda score: (-float(f"{score[1]:.12g}"), score[0]))
+    return [features[slot] for slot, *_ in ranked[:k]]
+
+
+def predict_flag_target(spark: SparkSession, data_dir: str, k: int = 5, folds: int = 3,
+                        seed: int = 42, output: str | None = None) -> DataFrame:
+    """Probability that each row's Target is 1, from a model that has not seen the row.
+
+    Rows are dealt to folds by a seeded hash of their ID. For each fold the ``k`` strongest flags
+    are selected, and a logistic regression on them fitted, on the other folds' rows without a
+    missing flag. A missing flag counts as 0 when scoring. The seed, each fold's flags and their
+    coefficients are written to a new version folder below ``<output>/models``.
+    """
+    output = output or job_dir(spark, "predict_flag_target", data_dir)
+    df = read_input(spark, data_dir, FLAGS)
+    flags = feature_columns(df)
+    dealt = df.withColumn(FOLD_COL, F.pmod(F.xxhash64(F.lit(int(seed)), "ID"), F.lit(folds)).cast("int"))
+    probability, report = F.lit(None), []
+    for fold in range(folds):
+        others = dealt.where(F.col(FOLD_COL) != fold).drop(FOLD_COL).dropna(subset=[LABEL, *flags])
+        chosen = strongest_flags(others, k)
+        # Few different rows are left, so the fit takes as long for any number of rows.
+        model = fit_logistic(others.groupBy(LABEL, *chosen).agg(
+            F.count(F.lit(1)).cast("double").alias("weight")), chosen, LABEL, "weight")
+        report.append((int(seed), fold, chosen, float(model.intercept),
+                       model.coefficients.toArray().tolist()))
+        probability = F.when(F.col("fold") == fold, logistic_probability(model, chosen)
+                             ).otherwise(probability)
+    spark.createDataFrame(report, "seed long, fold int, flags array<string>, intercept double, "
+                          "coefficients array<double>").write.parquet(new_version(f"{output}/models"))
+    return dealt.select("ID", F.col(FOLD_COL).alias("fold"), LABEL, *flags).fillna(0, flags).select(
+        "ID", "fold", LABEL, probability.alias("probability"))

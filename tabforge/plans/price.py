@@ -10,6 +10,7 @@ as its frequency index.
 from __future__ import annotations
 
 import itertools
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -17,9 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabforge.operators.features import assembler, category_indexer, one_hot, scaler
-from tabforge.operators.models import (cross_validate, elastic_net, fit_elastic_net,
-                                       rmse_column)
+from tabforge.operators.features import (assembler, bin_columns, category_indexer, one_hot,
+                                         scaler)
+from tabforge.operators.models import (FOLD_COL, cross_validate, elastic_net, fit_elastic_net,
+                                       rmse_column, with_folds)
 from tabforge.operators.ordering import split_rows
 from tabforge.plans.houses import AREA_COLUMNS, BASEMENT_FILL, with_basement_area
 from tabforge.session import checkpoint_base, job_dir
@@ -35,6 +37,9 @@ RAW_ONE_HOT = ["OverallQual", "OverallCond"]
 REG_PARAMS = (0.1, 0.08, 0.06, 0.04, 0.02, 0.01)
 INTERCEPTS = (False, True)
 L1_RATIOS = tuple(round(i / 10, 1) for i in range(11))
+EXPLAINED = [*AREA_COLUMNS, "Neighborhood", "YearBuilt", "MoSold", "YrSold", "OverallQual",
+             "OverallCond", "CentralAir", "Condition1"]
+RANGE_SCHEMA = f"Id long, {LABEL} double, low double, high double"
 
 
 def training_rows(sales: DataFrame) -> DataFrame:
@@ -212,6 +217,110 @@ def price_coefficients_by_feature(spark: SparkSession, data_dir: str,
     return spark.createDataFrame(rows, "slot int, feature string, coefficient double")
 
 
+def feature_amounts(model: PipelineModel, sales: DataFrame) -> dict:
+    """By feature, the expression of what it adds to a price, for rows that ``model`` has
+    transformed."""
+    layout, regression = model.stages[-2:]
+    # One transformed row tells how many slots each part of the vector takes.
+    parts = PipelineModel(stages=model.stages[:-2]).transform(sales).select(
+        layout.getInputCols()).first()
+    products = F.zip_with(vector_to_array("features"), F.lit(regression.coefficients.toArray().tolist()),
+                          lambda value, coefficient: value * coefficient)
+    amounts, start = {}, 1
+    for part in layout.getInputCols():
+        names = AREA_COLUMNS if part == "areas_scaled" else [part.split("_")[0]]
+        width = getattr(parts[part], "size", 1) // len(names)
+        for name in names:
+            amounts[name] = F.aggregate(F.slice(products, start, width), F.lit(0.0),
+                                        lambda total, amount: total + amount)
+            start += width
+    return amounts
+
+
+def explain_listing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listing's predicted price, broken down into what each feature adds to the average.
+
+    ``average_price`` is the mean prediction over the sales the model was fitted on. A feature's
+    column holds what the listing's value adds to the prediction, less the mean of that over the
+    same sales, so the average and the eleven amounts sum up to the price.
+    """
+    model = saved_price_model(spark, data_dir)
+    sales = training_rows(read_input(spark, data_dir, "house_sales"))
+    amounts = feature_amounts(model, sales)
+    mean = model.transform(sales).agg(F.avg("prediction").alias("average_price"), *[
+        F.avg(amount).alias(name) for name, amount in amounts.items()]).first()
+    listings = scoring_rows(read_input(spark, data_dir, "house_listings"))
+    return model.transform(listings).select(
+        "Id", F.col("prediction").alias(LABEL), F.lit(mean.average_price).alias("average_price"),
+        *[(amounts[name] - F.lit(mean[name])).alias(name) for name in EXPLAINED])
+
+
+def unseen_prices(sales: DataFrame, setting: dict, folds: int = 3) -> DataFrame:
+    """SalePrice of each sale and its ``prediction`` by a model fitted on the other folds.
+
+    ``setting`` holds the elastic net's ``reg``, ``l1_ratio`` and ``intercept``.
+    """
+    checkpoint_base(sales.sparkSession)
+    # Stored once, so that a sale stays in its fold however often it is read.
+    folded = with_folds(training_rows(sales), folds).checkpoint()
+    priced = []
+    for fold in range(folds):
+        train = folded.where(F.col(FOLD_COL) != fold)
+        stages = fit_features(train)
+        model = elastic_net(LABEL, **setting).fit(stages.transform(train))
+        held_out = stages.transform(folded.where(F.col(FOLD_COL) == fold))
+        priced.append(model.transform(held_out).select(LABEL, "prediction"))
+    return reduce(DataFrame.union, priced)
+
+
+def with_price_range(priced: DataFrame, unseen: DataFrame, coverage: float = 0.9,
+                     levels: int = 10) -> DataFrame:
+    """Add ``low`` and ``high`` around each ``prediction``, which hold the true price with
+    probability ``coverage``.
+
+    The range leaves out the same share of the errors of ``unseen`` at both ends. Dear houses have
+    larger errors, so each of ``levels`` price levels has its own range; a level without sales
+    has that of all sales.
+    """
+    unseen = unseen.persist()
+    level = bin_columns(unseen, ["prediction"], levels, "_level")
+    ends = F.percentile_approx(F.col(LABEL) - F.col("prediction"),
+                               [(1 - coverage) / 2, (1 + coverage) / 2], 10000).alias("ends")
+    # At most one row per level, and one for missing predictions.
+    ranges = {row.prediction_level: row.ends for row in
+              level.transform(unseen).groupBy("prediction_level").agg(ends).collect()}
+    every = unseen.agg(ends).first().ends
+    unseen.unpersist()
+    found = F.coalesce(F.try_element_at(
+        F.create_map(*[F.lit(v) for pair in ranges.items() for v in pair]),
+        F.col("prediction_level")), F.lit(every))
+    ranged = level.transform(priced).withColumn("ends", found)
+    return ranged.withColumn("low", F.col("prediction") + F.least(F.col("ends")[0], F.lit(0.0))
+                             ).withColumn("high", F.col("prediction") + F.greatest(
+                                 F.col("ends")[1], F.lit(0.0))).drop("prediction_level", "ends")
+
+
+def listing_price_ranges(spark: SparkSession, data_dir: str, output: str | None = None
+                         ) -> DataFrame:
+    """Publish every listing's predicted price with a range that holds the true price nine times
+    out of ten.
+
+    Prices come from the model that ``predict_house_price`` saved. How far it may be off is learned
+    from sales priced by models with the same setting that have not seen them. The result is
+    written as a delimited file with a header below ``output``, and returned.
+    """
+    output = output or job_dir(spark, "listing_price_ranges", data_dir)
+    best = price_cv_grid_metrics(spark, data_dir).where("is_best").first()
+    unseen = unseen_prices(read_input(spark, data_dir, "house_sales"), {
+        "reg": best.reg_param, "l1_ratio": best.l1_ratio, "intercept": best.fit_intercept})
+    listings = scoring_rows(read_input(spark, data_dir, "house_listings"))
+    priced = saved_price_model(spark, data_dir).transform(listings).select("Id", "prediction")
+    target = new_version(f"{output}/ranges")
+    with_price_range(priced, unseen).select(
+        "Id", F.col("prediction").alias(LABEL), "low", "high").write.option("header", "true").csv(target)
+    return spark.read.option("header", "true").schema(RANGE_SCHEMA).csv(target)
+
+
 def price_residuals_by_neighborhood(spark: SparkSession, data_dir: str,
                                     model_path: str | None = None) -> DataFrame:
     """Errors of the saved price model on the sales per neighborhood and sale year: sales,
