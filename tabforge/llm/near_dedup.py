@@ -29,7 +29,8 @@ MIN_PERCENT = 80
 BANDS = 8
 BAND_HASHES = 2
 SEED = 11
-SKETCH_BITS = 1024
+SKETCH_BITS = 4096
+COARSE_BITS = 1024
 BLOCK_NODES = 1024
 
 
@@ -130,7 +131,10 @@ def _compare_blocks(min_percent: int, nearest_only: bool, bands: int):
     With ``nearest_only`` one pair is given for any two components of a block.
     """
     differing = (1 - min_percent / 100) / 2
-    allowed = SKETCH_BITS * differing + 4.5 * (SKETCH_BITS * differing * (1 - differing)) ** 0.5
+    coarse_allowed, allowed = (
+        bits * differing + 4.5 * (bits * differing * (1 - differing)) ** 0.5
+        for bits in (COARSE_BITS, SKETCH_BITS))
+    coarse = slice(COARSE_BITS // 64)
 
     def members(column: pa.Array, row: int) -> tuple[np.ndarray, ...]:
         nodes = column.slice(row, 1).flatten()
@@ -150,16 +154,20 @@ def _compare_blocks(min_percent: int, nearest_only: bool, bands: int):
                 once = other_roots == main
                 for start in range(0, len(node), 64):
                     some = slice(start, start + 64)
+                    # The first bits tell most pairs apart.
                     apart = np.bitwise_count(
-                        sketch[some, None] ^ other_sketches[None]).sum(2, np.int64)
-                    at, to = np.nonzero((apart <= allowed)
+                        sketch[some, None, coarse] ^ other_sketches[None, :, coarse]).sum(2, np.int64)
+                    at, to = np.nonzero((apart <= coarse_allowed)
                                         & (root[some, None] != other_roots[None])
                                         & (once[None] | (node[some, None] < others[None])))
                     shared = signed[some][at] == other_signed[to]
                     first = (shared[:, :bands].argmax(1) * bands + shared[:, bands:].argmax(1)) == table
                     at, to = at[first], to[first]
+                    apart = np.bitwise_count(sketch[some][at] ^ other_sketches[to]).sum(1, np.int64)
+                    close = apart <= allowed
+                    at, to = at[close], to[close]
                     found.append(np.stack([node[some][at], others[to], root[some][at],
-                                           other_roots[to], apart[at, to]], 1))
+                                           other_roots[to], apart[close]], 1))
                 if nearest_only and len(found) > 1:
                     pairs = np.concatenate(found)
                     pairs = pairs[np.lexsort(pairs[:, [4, 3, 2]].T)]
@@ -191,16 +199,20 @@ def _pairs_in_full(divided: DataFrame, sketches: DataFrame, min_percent: int,
 
 def _verify(shingle_words: int, min_percent: int):
     """Arrow function keeping the pairs whose full shingle sets are similar enough."""
-    def sets(column: pa.Array) -> Iterator[np.ndarray]:
-        for texts in read_texts(column):
-            hashes, bounds = texts.shingles(shingle_words, texts.word_hashes(lower=True))
-            for start, end in zip(bounds[:-1], bounds[1:]):
-                yield np.unique(hashes[start:end])
-
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            # A text that occurs in many pairs of a batch is read once.
+            nodes = np.concatenate([batch.column("a").to_numpy(), batch.column("b").to_numpy()])
+            _, first, place = np.unique(nodes, return_index=True, return_inverse=True)
+            different = pa.chunked_array([batch.column("text_a"), batch.column("text_b")]).take(
+                pa.array(first)).combine_chunks()
+            sets = []
+            for texts in read_texts(different):
+                hashes, bounds = texts.shingles(shingle_words, texts.word_hashes(lower=True))
+                sets += [np.unique(hashes[start:end]) for start, end in zip(bounds[:-1], bounds[1:])]
             linked = []
-            for one, other in zip(sets(batch.column("text_a")), sets(batch.column("text_b"))):
+            for one, other in place.reshape(2, -1).T:
+                one, other = sets[one], sets[other]
                 both = len(np.intersect1d(one, other, assume_unique=True))
                 linked.append(100 * both >= min_percent * (len(one) + len(other) - both))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
