@@ -137,6 +137,19 @@ def fold_distinct_rows(df: DataFrame, columns: Sequence[str], folds: int = 3, se
         F.count(F.lit(1)).cast("double").alias(WEIGHT_COL))
 
 
+def merge_equal_features(df: DataFrame, label: str, features: str = "features",
+                         weight: str = WEIGHT_COL) -> DataFrame:
+    """One row per different vector, with the mean label of its rows and their total ``weight``.
+
+    Trees for squared loss see rows with equal features only through these two numbers, so a fit
+    on the result is the fit on ``df``. It lies in one partition, as suits the many short passes of
+    boosting; the rows are merged before, by as many tasks as Spark likes.
+    """
+    total = F.sum(weight)
+    return df.groupBy(features).agg((F.sum(F.col(label) * F.col(weight)) / total).alias(label),
+                                    total.alias(weight)).repartition(1)
+
+
 @dataclass
 class Moments:
     """Number of rows, and means, population deviations and correlations of their features
@@ -235,11 +248,15 @@ def tune_boosted_trees(train: DataFrame, label: str, depths: Sequence[int],
     folded = folded.persist(StorageLevel.MEMORY_AND_DISK)
     largest = max(tree_counts)
 
+    def merged(rows):
+        return merge_equal_features(rows, label, features, weight) if weight else rows
+
     def run(task):
         kind, fold, depth = task
         if kind == "refit":
-            return task, fit_boosted_trees(folded, label, depth, largest, seed, features, weight)
-        fit_rows = folded.where(F.col(FOLD_COL) != fold)
+            return task, fit_boosted_trees(merged(folded), label, depth, largest, seed, features,
+                                           weight)
+        fit_rows = merged(folded.where(F.col(FOLD_COL) != fold))
         held_out = folded.where(F.col(FOLD_COL) == fold)
         model = fit_boosted_trees(fit_rows, label, depth, largest, seed, features, weight)
         mse = model.evaluateEachIteration(held_out, "squared")
@@ -260,8 +277,8 @@ def tune_boosted_trees(train: DataFrame, label: str, depths: Sequence[int],
     if best["num_trees"] == largest and best["max_depth"] in refits:
         model = refits[best["max_depth"]]
     else:
-        model = fit_boosted_trees(folded, label, best["max_depth"], best["num_trees"], seed,
-                                  features, weight)
+        model = fit_boosted_trees(merged(folded), label, best["max_depth"], best["num_trees"],
+                                  seed, features, weight)
     folded.unpersist()
     return TuningResult(metrics, best, model)
 

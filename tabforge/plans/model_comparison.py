@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.ml.classification import (DecisionTreeClassifier, LinearSVC, LogisticRegression,
                                        NaiveBayes, RandomForestClassifier)
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabforge.functions import threshold
 from tabforge.operators.features import assembler, bin_columns, index_vector
-from tabforge.operators.models import (FOLD_COL, MAX_BINS, WEIGHT_COL, boosted_trees, run_parallel,
-                                       with_folds)
+from tabforge.operators.models import (FOLD_COL, MAX_BINS, WEIGHT_COL, boosted_trees,
+                                       merge_equal_features, run_parallel, with_folds)
 from tabforge.plans.survival import (BINNED, FEATURES, LABEL, labeled_features,
                                      survival_cv_grid_metrics)
 from tabforge.session import checkpoint_base, job_dir
@@ -42,7 +43,7 @@ def _fold_rows(folded: DataFrame, fold: int) -> DataFrame:
     columns = [f"{c}_bin" if c in BINNED else c for c in FEATURES]
     few = bins.transform(folded).groupBy(FOLD_COL, LABEL, *columns).agg(
         F.count(F.lit(1)).cast("double").alias(WEIGHT_COL))
-    rows = assembler(columns, "raw_features").transform(few).coalesce(1).persist()
+    rows = assembler(columns, "raw_features").transform(few.repartition(1)).persist()
     indexer = index_vector(rows.where(F.col(FOLD_COL) != fold), "raw_features", "features",
                            handle_invalid="keep")
     return indexer.transform(rows).select("features", LABEL, FOLD_COL, WEIGHT_COL).persist()
@@ -63,7 +64,10 @@ def cross_predict(labeled: DataFrame, models: dict, seed: int = 42, parallelism:
 
     def count(task):
         name, fold = task
-        model = models[name].fit(rows[fold].where(F.col(FOLD_COL) != fold))
+        train = rows[fold].where(F.col(FOLD_COL) != fold)
+        if isinstance(models[name], GBTRegressor):
+            train = merge_equal_features(train, LABEL)
+        model = models[name].fit(train)
         scored = model.transform(rows[fold].where(F.col(FOLD_COL) == fold))
         survived, predicted = F.col(LABEL) == 1, threshold("prediction") == 1
         return (name, *scored.agg(*[

@@ -199,3 +199,16 @@ def test_settings_compared_on_moments_agree_with_fits_on_all_rows(spark, small_d
                                             "SalePrice")
         assert error == pytest.approx(models.evaluate_rmse(whole.transform(rows), "SalePrice"),
                                       rel=1e-3)
+
+
+def test_rows_with_equal_features_are_merged_before_boosting(spark):
+    df = _noisy_rows(spark).drop("features")
+    rows = VectorAssembler(inputCols=["b"], outputCol="features").transform(df).withColumn(
+        "weight", F.col("b") + 1)
+    merged = models.merge_equal_features(rows, "y")
+    assert merged.count() == 3
+    assert merged.agg(F.sum("weight")).first()[0] == rows.agg(F.sum("weight")).first()[0]
+    whole, few = (models.fit_boosted_trees(train, "y", 2, 5, weight="weight")
+                  for train in (rows, merged))
+    for row in merged.collect():
+        assert few.predict(row.features) == pytest.approx(whole.predict(row.features), rel=1e-12)
