@@ -71,8 +71,9 @@ def tune_survival_trees(labeled: DataFrame, depths, tree_counts, folds: int = 3,
     columns = [f"{c}_bin" if c in BINNED else c for c in FEATURES]
     few = fold_distinct_rows(bins.transform(labeled), [*columns, LABEL], folds)
     assemble = assembler(columns, "raw_features", handle_invalid="keep")
-    # All fits read these few rows again and again; one task each is quickest.
-    rows = assemble.transform(few).coalesce(1).persist()
+    # All fits read these few rows again and again; one task each is quickest. They are counted
+    # by many tasks before: one that did it all would need the memory of all.
+    rows = assemble.transform(few.repartition(1)).persist()
     indexer = index_vector(rows, "raw_features", "features", max_categories=4,
                            handle_invalid="keep")
     vectors = indexer.transform(rows).select("features", LABEL, FOLD_COL, WEIGHT_COL)
