@@ -100,9 +100,57 @@ def train_survival_model(manifest: DataFrame, depths=SUBMISSION_GRID["depths"],
     return SurvivalModel(PipelineModel(stages=stages), tuning)
 
 
+def score_table(spark: SparkSession, pipeline: PipelineModel) -> DataFrame | None:
+    """``score`` of every different row that the trees can be given, by binned features.
+
+    The model sees ages and fares as bins, so there are only some thousand such rows. ``Pclass`` is
+    null for all classes unknown to the model, which have one score. There is no such table for a
+    model that takes the class as a quantity.
+    """
+    bins, assemble, indexer, _ = pipeline.stages
+    if FEATURES.index("Pclass") not in indexer.categoryMaps:
+        return None
+    classes = [float(c) for c in indexer.categoryMaps[FEATURES.index("Pclass")]]
+    values = {"Pclass": [*classes, max(classes) + 1], "Sex": [0.0, 1.0], "IsAlone": [0.0, 1.0]}
+    for name, splits in zip(bins.getOutputCols(), bins.getSplitsArray()):
+        values[name] = [float(i) for i in range(len(splits) - 1)]
+    rows = spark.range(1)
+    for name in assemble.getInputCols():
+        rows = rows.withColumn(name, F.explode(F.array(*map(F.lit, values[name]))))
+    scored = PipelineModel(stages=pipeline.stages[1:]).transform(
+        rows.repartition(spark.sparkContext.defaultParallelism))
+    checkpoint_base(spark)
+    # Stored once, since each batch of a stream reads it again.
+    return scored.select(F.when(F.col("Pclass").isin(classes), F.col("Pclass")).alias("Pclass"),
+                         *assemble.getInputCols()[1:], "score").checkpoint()
+
+
+def with_scores(pipeline: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Add the model's ``score`` to rows with numeric features; null if a feature is missing.
+
+    The trees are run once per different row of binned features, not once per passenger.
+    """
+    table = score_table(rows.sparkSession, pipeline)
+    if table is None:
+        return pipeline.transform(rows).select(*rows.columns, F.when(
+            prep.complete_features(), F.col("score")).alias("score"))
+    bins, assemble = pipeline.stages[:2]
+    keys = assemble.getInputCols()
+    table = table.select(*[F.col(k).alias(f"_{k}") for k in keys], "score")
+    classes = [float(c) for c in pipeline.stages[2].categoryMaps[FEATURES.index("Pclass")]]
+    known = F.when(F.col("Pclass").isin(classes), F.col("Pclass"))
+    # Null stands for other classes in the table; a missing class is told apart below.
+    same = known.eqNullSafe(F.col("_Pclass"))
+    for key in keys:
+        if key != "Pclass":
+            same = same & (F.col(key) == F.col(f"_{key}"))
+    return bins.transform(rows).join(F.broadcast(table), same, "left").select(
+        *rows.columns, F.when(prep.complete_features(), F.col("score")).alias("score"))
+
+
 def score_pending(pipeline: PipelineModel, pending: DataFrame) -> DataFrame:
     """PassengerID and 0/1 prediction for every row to score (0 if a feature is missing)."""
-    scored = pipeline.transform(scoring_features(pending))
+    scored = with_scores(pipeline, scoring_features(pending))
     prediction = F.when(F.col("_complete"), threshold("score")).otherwise(F.lit(0))
     return scored.select("PassengerID", prediction.alias("prediction"))
 

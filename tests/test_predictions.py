@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabforge.operators.ordering import split_by_key
-from tabforge.plans import flags, model_comparison, price
+from tabforge.plans import flags, model_comparison, price, survival
 from tabforge.plans.survival import labeled_features
 from tabforge.sources import read_input
 
@@ -109,3 +109,21 @@ def test_survival_models_predict_the_same_unseen_passengers(spark, mid_dir):
     assert set(found.model) == set(model_comparison.survival_models(2, 20, 1))
     assert set(found.rows) == {rows} and set(found.survivors) == {survivors}
     assert (found.accuracy >= max(survivors, rows - survivors) / rows + 0.05).all()
+
+
+def test_scores_looked_up_equal_those_of_the_trees_run_on_each_passenger(spark, small_dir):
+    """Also for a class that the model has not seen, and without a score for missing features."""
+    model = survival.train_survival_model(read_input(spark, small_dir, "passenger_manifest"),
+                                          depths=(3,), tree_counts=(5,)).pipeline
+    rows = spark.createDataFrame(
+        [(float(c), float(s), a, f, float(i)) for c in (1, 2, 3, 7) for s in (0, 1)
+         for a in (-1.0, 0.5, 30.0, 999.0) for f in (0.0, 14.5, 9000.0) for i in (0, 1)]
+        + [(None, 1.0, 30.0, 9.0, 0.0), (1.0, None, 30.0, 9.0, 0.0),
+           (1.0, 1.0, float("nan"), 9.0, 0.0), (1.0, 1.0, 30.0, None, 0.0)],
+        "Pclass double, Sex double, Age double, Fare double, IsAlone double")
+    looked_up = {tuple(map(str, r[:5])): r.score for r in survival.with_scores(model, rows).collect()}
+    run = {tuple(map(str, r[:5])): r.score for r in model.transform(rows).collect()}
+    assert len(looked_up) == len(run) == rows.count()
+    for key, score in looked_up.items():
+        assert score == (None if {"None", "nan"} & set(key) else run[key])
+    assert survival.score_table(spark, model).count() < 33 * 33 * 4 * 2 * 2
