@@ -256,7 +256,7 @@ def survival_prediction_drift(spark: SparkSession, data_dir: str,
         F.col("Pclass").alias("_class"), F.col("Sex").alias("_sex"),
         *[(prep.sex_as_double() if c == "Sex" else F.col(c).cast("double")).alias(c)
           for c in FEATURES]).withColumn("_complete", prep.complete_features())
-    scored = saved_survival_model(spark, data_dir, model_path).transform(features)
+    scored = with_scores(saved_survival_model(spark, data_dir, model_path), features)
     predicted = scored.groupBy(F.col("_class").alias("Pclass"), F.col("_sex").alias("Sex")).agg(
         F.count(F.lit(1)).alias("pending"),
         F.avg(F.when(F.col("_complete"), threshold("score")).otherwise(F.lit(0)))
