@@ -307,7 +307,7 @@ def survival_holdout_experiment(spark: SparkSession, data_dir: str, seed: int =
     train = labeled_features(sides.where(F.col("side") == "train"))
     holdout = labeled_features(sides.where(F.col("side") == "holdout"))
     stages, _ = tune_survival_trees(train, **HOLDOUT_GRID, seed=int(seed))
-    scored = PipelineModel(stages=stages).transform(holdout)
+    scored = with_scores(PipelineModel(stages=stages), holdout)
     return scored.select(F.col(LABEL).cast("double").alias(LABEL), *FEATURES,
                          F.col("score").cast("double"), threshold("score").alias("prediction"),
                          F.lit(0).alias("baseline"))
