@@ -14,7 +14,7 @@ from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -217,6 +217,18 @@ def price_coefficients_by_feature(spark: SparkSession, data_dir: str,
     return spark.createDataFrame(rows, "slot int, feature string, coefficient double")
 
 
+def nonzero_slots(vector: str) -> tuple[Column, Column]:
+    """Numbers and values of a vector column's slots that aren't 0, in slot order.
+
+    Sparse vectors are read as they are: of some hundred slots only about a dozen are set.
+    """
+    stored = F.unwrap_udt(vector)
+    values = stored["values"]
+    slots = F.coalesce(stored["indices"], F.sequence(F.lit(0), F.size(values) - 1))
+    return (F.filter(slots, lambda _, place: values[place] != 0),
+            F.filter(values, lambda value: value != 0))
+
+
 def feature_amounts(model: PipelineModel, sales: DataFrame) -> dict:
     """By feature, the expression of what it adds to a price, for rows that ``model`` has
     transformed."""
@@ -354,9 +366,10 @@ def house_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     listings = scoring_rows(read_input(spark, data_dir, "house_listings"))
 
     def flat(df: DataFrame, side: str) -> DataFrame:
-        arr = vector_to_array(F.col("features"))
-        idx = F.filter(F.sequence(F.lit(0), F.size(arr) - 1), lambda i: arr[i] != 0)
+        stored = F.unwrap_udt("features")
+        slots, values = nonzero_slots("features")
         return model.transform(df).select(
-            F.lit(side).alias("side"), "Id", F.size(arr).alias("width"),
-            idx.alias("indices"), F.transform(idx, lambda i: arr[i]).alias("values"))
+            F.lit(side).alias("side"), "Id",
+            F.coalesce(stored["size"], F.size(stored["values"])).alias("width"),
+            slots.alias("indices"), values.alias("values"))
     return flat(sales, "sales").unionByName(flat(listings, "listings"))

@@ -7,6 +7,7 @@ import tempfile
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tabforge.operators.ordering import split_by_key
@@ -127,3 +128,10 @@ def test_scores_looked_up_equal_those_of_the_trees_run_on_each_passenger(spark,
     for key, score in looked_up.items():
         assert score == (None if {"None", "nan"} & set(key) else run[key])
     assert survival.score_table(spark, model).count() < 33 * 33 * 4 * 2 * 2
+
+
+def test_nonzero_slots_of_dense_and_sparse_vectors(spark):
+    rows = spark.createDataFrame([(Vectors.dense(0.0, 2.0, 3.0),), (Vectors.sparse(9, [1, 4], [0.0, 5.0]),),
+                                  (Vectors.sparse(9, [], []),)], ["v"])
+    assert [tuple(r) for r in rows.select(*price.nonzero_slots("v")).collect()] == [
+        ([1, 2], [2.0, 3.0]), ([4], [5.0]), ([], [])]
