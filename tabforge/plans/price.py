@@ -13,7 +13,6 @@ import itertools
 from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -236,15 +235,17 @@ def feature_amounts(model: PipelineModel, sales: DataFrame) -> dict:
     # One transformed row tells how many slots each part of the vector takes.
     parts = PipelineModel(stages=model.stages[:-2]).transform(sales).select(
         layout.getInputCols()).first()
-    products = F.zip_with(vector_to_array("features"), F.lit(regression.coefficients.toArray().tolist()),
-                          lambda value, coefficient: value * coefficient)
-    amounts, start = {}, 1
+    slots, values = nonzero_slots("features")
+    coefficients = F.lit(regression.coefficients.toArray().tolist())
+    products = F.zip_with(slots, values, lambda slot, value: F.struct(
+        slot.alias("slot"), (value * coefficients[slot]).alias("amount")))
+    amounts, start = {}, 0
     for part in layout.getInputCols():
         names = AREA_COLUMNS if part == "areas_scaled" else [part.split("_")[0]]
         width = getattr(parts[part], "size", 1) // len(names)
         for name in names:
-            amounts[name] = F.aggregate(F.slice(products, start, width), F.lit(0.0),
-                                        lambda total, amount: total + amount)
+            amounts[name] = F.aggregate(products, F.lit(0.0), lambda total, product: total + F.when(
+                product["slot"].between(start, start + width - 1), product["amount"]).otherwise(0.0))
             start += width
     return amounts
 
