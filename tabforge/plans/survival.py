@@ -136,14 +136,14 @@ def with_scores(pipeline: PipelineModel, rows: DataFrame) -> DataFrame:
             prep.complete_features(), F.col("score")).alias("score"))
     bins, assemble = pipeline.stages[:2]
     keys = assemble.getInputCols()
-    table = table.select(*[F.col(k).alias(f"_{k}") for k in keys], "score")
+    table = table.select(*[F.col(k).alias(f"_scored_{k}") for k in keys], "score")
     classes = [float(c) for c in pipeline.stages[2].categoryMaps[FEATURES.index("Pclass")]]
     known = F.when(F.col("Pclass").isin(classes), F.col("Pclass"))
     # Null stands for other classes in the table; a missing class is told apart below.
-    same = known.eqNullSafe(F.col("_Pclass"))
+    same = known.eqNullSafe(F.col("_scored_Pclass"))
     for key in keys:
         if key != "Pclass":
-            same = same & (F.col(key) == F.col(f"_{key}"))
+            same = same & (F.col(key) == F.col(f"_scored_{key}"))
     return bins.transform(rows).join(F.broadcast(table), same, "left").select(
         *rows.columns, F.when(prep.complete_features(), F.col("score")).alias("score"))
 
