@@ -10,8 +10,9 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from multiprocessing.pool import ThreadPool
+from operator import add
 
 import numpy as np
 from pyspark import StorageLevel
@@ -28,6 +29,7 @@ from pyspark.sql import types as T
 from pyspark.util import inheritable_thread_target
 
 from tabforge.functions import threshold
+from tabforge.operators.column_sums import ColumnSums, sum_columns
 
 FOLD_COL = "_fold"
 WEIGHT_COL = "weight"
@@ -179,6 +181,19 @@ def measure_moments(df: DataFrame, label: str, features: str = "features") -> Mo
     return Moments(found["count"], found["mean"].toArray(), np.sqrt(variance), correlations)
 
 
+def moments_of_sums(spark: SparkSession, sums: ColumnSums, stages: PipelineModel, label: str,
+                    features: str = "features") -> Moments:
+    """``measure_moments`` of the rows behind ``sums`` as ``stages`` encode them, without reading
+    them again."""
+    means, covariances = sums.encoded(spark, stages, label, features)
+    variance = covariances.diagonal()
+    deviations = np.sqrt(np.where(variance > 1e-12, variance, 0))
+    scale = np.where(deviations > 0, 1 / np.where(deviations > 0, deviations, 1), 0)
+    correlations = covariances * np.outer(scale, scale)
+    np.fill_diagonal(correlations, 1)
+    return Moments(sums.rows, means, deviations, correlations)
+
+
 def rows_with_moments(spark: SparkSession, moments: Moments, label: str,
                       features: str = "features") -> DataFrame:
     """A few weighted rows with the given means and covariances, at most two per column.
@@ -209,7 +224,11 @@ def linear_models_rmse(df: DataFrame, fitted: Sequence, label: str,
     """
     if df.isEmpty():
         return [math.nan] * len(fitted)
-    moments = measure_moments(df, label, features)
+    return rmse_by_moments(measure_moments(df, label, features), fitted)
+
+
+def rmse_by_moments(moments: Moments, fitted: Sequence) -> list[float]:
+    """RMSE of every fitted linear model on the rows with these moments."""
     residual = np.array([[*-m.coefficients.toArray(), 1.0] for m in fitted])
     mean = residual @ moments.means - np.array([m.intercept for m in fitted])
     scaled = residual * moments.deviations
@@ -295,7 +314,9 @@ def with_settings(estimator: Estimator, settings: dict) -> Estimator:
 def cross_validate(train: DataFrame, fit_features: Callable[[DataFrame], PipelineModel],
                    estimator: Estimator, param_maps: Sequence[dict], label: str,
                    folds: int = 3, fold_seed: int = 7, parallelism: int = 4,
-                   features: str = "features") -> TuningResult:
+                   features: str = "features", columns: tuple | None = None,
+                   fit_sums: Callable[[SparkSession, ColumnSums], PipelineModel] | None = None
+                   ) -> TuningResult:
     """Mean fold RMSE of every setting, with the feature stages refitted inside each fold.
 
     ``fit_features`` fits the feature stages on the rows it is given. Only the estimator's
@@ -306,7 +327,18 @@ def cross_validate(train: DataFrame, fit_features: Callable[[DataFrame], Pipelin
 
     Settings of a least-squares regression are compared on the moments of each fold's rows, so
     the number of passes over the rows does not depend on the number of settings.
+
+    If the feature stages treat every column for itself, ``columns`` may name their category
+    columns and number columns, and ``fit_sums`` fit the same stages on ``ColumnSums``. Two passes
+    over the rows then do for all folds and the refit.
     """
+    if columns:
+        categories, numbers = columns
+        sums = sum_columns(with_folds(train, folds, fold_seed), categories, [*numbers, label],
+                           FOLD_COL, folds)
+        if sums and all(s.rows for s in sums):
+            return _cross_validate_sums(train.sparkSession, sums, fit_sums, estimator, param_maps,
+                                        label, parallelism, features)
     folded = with_folds(train, folds, fold_seed).persist(StorageLevel.MEMORY_AND_DISK)
     sums = [0.0] * len(param_maps)
     for fold in range(folds):
@@ -348,6 +380,34 @@ def cross_validate(train: DataFrame, fit_features: Callable[[DataFrame], Pipelin
     return TuningResult(metrics, best, model)
 
 
+def _cross_validate_sums(spark: SparkSession, folds: Sequence[ColumnSums], fit_sums: Callable,
+                         estimator: LinearRegression, param_maps: Sequence[dict], label: str,
+                         parallelism: int, features: str) -> TuningResult:
+    """``cross_validate`` of a least-squares regression on the sums of each fold's rows."""
+    def encode(sums):
+        stages = fit_sums(spark, sums)
+        moments = moments_of_sums(spark, sums, stages, label, features)
+        return stages, rows_with_moments(spark, moments, label, features).persist()
+
+    def fit(params, few):
+        return with_settings(estimator, params).setWeightCol(WEIGHT_COL).fit(few)
+
+    errors = []
+    for fold, held_out in enumerate(folds):
+        stages, few = encode(reduce(add, [s for f, s in enumerate(folds) if f != fold]))
+        fitted = run_parallel(spark, partial(fit, few=few), param_maps, parallelism)
+        errors.append(rmse_by_moments(
+            moments_of_sums(spark, held_out, stages, label, features), fitted))
+        few.unpersist()
+    metrics = [{"index": i, "mean_rmse": sum(errs) / len(folds), "params": param_maps[i]}
+               for i, errs in enumerate(zip(*errors))]
+    best = min(metrics, key=lambda m: (m["mean_rmse"], m["index"]))
+    stages, few = encode(reduce(add, folds))
+    model = PipelineModel(stages=[*stages.stages, fit(best["params"], few)])
+    few.unpersist()
+    return TuningResult(metrics, best, model)
+
+
 def threshold_scores(df: DataFrame, col: str = "prediction", cutoff: float = 0.5,
                      output: str | None = None) -> DataFrame:
     """1 when the score, as float, is strictly above ``cutoff``, else 0 (null gives 0)."""

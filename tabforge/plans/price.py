@@ -10,13 +10,16 @@ as its frequency index.
 from __future__ import annotations
 
 import itertools
+import math
 from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabforge.operators.column_sums import ColumnSums
 from tabforge.operators.features import (assembler, bin_columns, category_indexer, one_hot,
                                          scaler)
 from tabforge.operators.models import (FOLD_COL, cross_validate, elastic_net, fit_elastic_net,
@@ -75,6 +78,23 @@ def fit_features(train: DataFrame) -> PipelineModel:
     return feature_pipeline().fit(train)
 
 
+def fit_counted_features(spark: SparkSession, sums: ColumnSums) -> PipelineModel:
+    """The stages that ``fit_features`` fits on the rows behind ``sums``."""
+    areas, scale, index, *encoders = feature_pipeline().getStages()
+    # Two numbers a square root of 2 apart have a sample deviation of 1.
+    spread = spark.createDataFrame(
+        [[0.0] * len(AREA_COLUMNS), [math.sqrt(2) * sums.deviation(c) for c in AREA_COLUMNS]],
+        AREA_COLUMNS)
+    scaled = Pipeline(stages=[areas, scale]).fit(spread)
+    indexed = []
+    for column, output in zip(index.getInputCols(), index.getOutputCols()):
+        ranked = sorted((-rows, str(value)) for value, rows in sums.counts(column).items()
+                        if value is not None)
+        indexed.append(StringIndexerModel.from_labels(
+            [value for _, value in ranked], column, output, index.getHandleInvalid()))
+    return Pipeline(stages=[*scaled.stages, *indexed, *encoders]).fit(sums.examples(spark))
+
+
 def price_grid() -> list[dict]:
     """The 132 elastic-net settings, penalty-major, as estimator parameter maps."""
     lr = elastic_net(LABEL, 0.1, 0.0, True)
@@ -87,7 +107,8 @@ def tune_price_model(sales: DataFrame, folds: int = 3, parallelism: int = 8):
     train = training_rows(sales)
     estimator = elastic_net(LABEL, 0.1, 0.0, True, max_iter=200)
     return cross_validate(train, fit_features, estimator, price_grid(), LABEL, folds,
-                          parallelism=parallelism)
+                          parallelism=parallelism, columns=(INDEXED + RAW_ONE_HOT, AREA_COLUMNS),
+                          fit_sums=fit_counted_features)
 
 
 PRICE_SCHEMA = T.StructType([T.StructField("Id", T.LongType()),
