@@ -30,6 +30,7 @@ from pyspark.util import inheritable_thread_target
 
 from tabforge.functions import threshold
 from tabforge.operators.column_sums import ColumnSums, sum_columns
+from tabforge.session import checkpoint_base
 
 FOLD_COL = "_fold"
 WEIGHT_COL = "weight"
@@ -145,11 +146,13 @@ def merge_equal_features(df: DataFrame, label: str, features: str = "features",
 
     Trees for squared loss see rows with equal features only through these two numbers, so a fit
     on the result is the fit on ``df``. It lies in one partition, as suits the many short passes of
-    boosting; the rows are merged before, by as many tasks as Spark likes.
+    boosting; the rows are merged before, by as many tasks as Spark likes. They are stored, so that
+    a pass that finds them no longer cached doesn't merge them again, once per tree before it.
     """
+    checkpoint_base(df.sparkSession)
     total = F.sum(weight)
     return df.groupBy(features).agg((F.sum(F.col(label) * F.col(weight)) / total).alias(label),
-                                    total.alias(weight)).repartition(1)
+                                    total.alias(weight)).repartition(1).checkpoint()
 
 
 @dataclass

@@ -212,3 +212,12 @@ def test_rows_with_equal_features_are_merged_before_boosting(spark):
                   for train in (rows, merged))
     for row in merged.collect():
         assert few.predict(row.features) == pytest.approx(whole.predict(row.features), rel=1e-12)
+
+
+def test_merged_rows_are_read_from_storage_not_merged_again(spark):
+    rows = VectorAssembler(inputCols=["x"], outputCol="features").transform(
+        spark.range(60).select((F.col("id") % 3).cast("double").alias("x"),
+                               (F.col("id") % 2).cast("double").alias("y"),
+                               F.lit(1.0).alias("weight")))
+    plan = models.merge_equal_features(rows, "y")._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and "Exchange" not in plan
