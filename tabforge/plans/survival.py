@@ -72,8 +72,10 @@ def tune_survival_trees(labeled: DataFrame, depths, tree_counts, folds: int = 3,
     few = fold_distinct_rows(bins.transform(labeled), [*columns, LABEL], folds)
     assemble = assembler(columns, "raw_features", handle_invalid="keep")
     # All fits read these few rows again and again; one task each is quickest. They are counted
-    # by many tasks before: one that did it all would need the memory of all.
-    rows = assemble.transform(few.repartition(1)).persist()
+    # by many tasks before: one that did it all would need the memory of all. They are stored, so
+    # that the passengers aren't read again if an executor is lost with its cached rows.
+    checkpoint_base(labeled.sparkSession)
+    rows = assemble.transform(few.repartition(1).checkpoint()).persist()
     indexer = index_vector(rows, "raw_features", "features", max_categories=4,
                            handle_invalid="keep")
     vectors = indexer.transform(rows).select("features", LABEL, FOLD_COL, WEIGHT_COL)
