@@ -47,12 +47,19 @@ def recoded_sex(spec: SurvivalPrepSpec = DEFAULT_SPEC) -> Column:
 
 
 def rule_age(sex: Column, spec: SurvivalPrepSpec = DEFAULT_SPEC) -> Column:
-    """Age with missing values (null, NaN) set to the sentinel, then every sentinel value
-    replaced by the rule for (Sex, Pclass); groups without a rule keep the sentinel."""
-    sentinel = F.lit(spec.age_sentinel)
-    base = F.when(missing("Age"), sentinel).otherwise(F.col("Age"))
-    rule = lookup_rules([sex, F.col("Pclass")], spec.age_rules)
-    return F.when(base == sentinel, F.coalesce(rule, sentinel)).otherwise(base)
+    """Age, with missing values (null, NaN) and the sentinel replaced by the rule for
+    (Sex, Pclass); groups without a rule get the sentinel.
+
+    The expression is kept short: Spark repeats it in filters, and the JVM doesn't compile the
+    code of a step that grows too long.
+    """
+    known = F.when(present("Age") & (F.col("Age") != F.lit(spec.age_sentinel)), F.col("Age"))
+    by_sex: dict[tuple, dict] = {}
+    for (code, pclass), age in spec.age_rules.items():
+        by_sex.setdefault((code,), {})[(pclass,)] = age
+    rule = lookup_rules([sex], {code: lookup_rules(["Pclass"], ages)
+                                for code, ages in by_sex.items()})
+    return F.coalesce(known, rule, F.lit(spec.age_sentinel))
 
 
 def _common(sibsp: Column, parch: Column, spec: SurvivalPrepSpec) -> dict[str, Column]:

@@ -3,9 +3,14 @@ scans and pushed filters."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
+from tabforge.operators.features import bin_columns
+from tabforge.operators.models import MAX_BINS
 from tabforge.plans import flags, houses, lookup, passengers, survival
+from tabforge.sources import schema_of
 
 REPORTS = {
     "survival_rate_by_class_sex_alone": passengers.survival_rate_by_class_sex_alone,
@@ -56,3 +61,15 @@ def test_lookup_broadcasts_the_reduced_table(spark, small_dir):
     plan = _plan(lookup.enrich_probes_with_distance(spark, small_dir)).split("Initial Plan")[0]
     assert "BroadcastHashJoin" in plan
     assert "partial_min" in plan
+
+
+def test_binning_passengers_is_short_enough_to_be_compiled(spark, scratch, capsys):
+    """The JVM interprets methods of more than 8000 bytes, which takes ten times as long."""
+    names = ["PassengerID", "Survived", "Pclass", "Sex", "Age", "Fare"]
+    rows = [dict(zip(names, [i, i % 2, 1 + i % 3, "male", 20.0 + i, 5.0 * i])) for i in range(40)]
+    schema = schema_of("passenger_manifest")
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/rows")
+    labeled = survival.labeled_features(spark.read.schema(schema).parquet(f"{scratch}/rows"))
+    bin_columns(labeled, survival.BINNED, MAX_BINS).transform(labeled).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert sizes and max(map(int, sizes)) <= 8000
