Fetch the texts of near copies once (op2_near_dedup)

Symptom: Grouping near copies shuffled several times the size of the documents.
Evidence: Four joins sent every document's text over the network, once for each comparison of candidates, and the bucket keys were joined with the shared buckets twice.
Fix: Candidate texts are fetched once, after the first pairs are known, and all later comparisons read them. Bucket members are joined once and stored.
Effect: at 0.6 GB of input CPU 643 -> 594 s, shuffle 4.39 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 2.29 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 4130 -> 3175 s, shuffle 55.15 -> 32.17 GB, spill 5.35 -> 5.35 GB, read 37.11 -> 22.11 GB, longest task 37 -> 35 s, peak JVM execution memory of a task 1577 -> 1577 MB; with hot keys, at 0.6 GB of input CPU 928 -> 867 s, shuffle 4.90 -> 4.34 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.17 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -75,9 +75,18 @@ def _table_keys(nodes: DataFrame, bands: int) -> DataFrame:
         "node", "table", F.xxhash64("table", F.get("bands", first), F.get("bands", second)).alias("key"))
 
 
-def _pairs_with_ends(keyed: DataFrame, buckets: DataFrame) -> DataFrame:
+def _bucket_members(nodes: DataFrame, bands: int) -> DataFrame:
+    """``(key, table, node)`` of every bucket that nodes share, with its ends and its size."""
+    keys = _table_keys(nodes, bands)
+    buckets = stored(keys.groupBy("key").agg(
+        F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("size"))
+        .filter("size > 1"), "buckets")
+    return stored(keys.join(buckets, "key"), "bucket-members")
+
+
+def _pairs_with_ends(members: DataFrame) -> DataFrame:
     """Pairs of nodes that share a bucket, each node with the ends of its buckets."""
-    met = keyed.join(buckets.select("key", "low", "high"), "key").select(
+    met = members.select(
         "node", F.explode(F.array("low", "high")).alias("other")).filter("node != other")
     return met.select(F.least("node", "other").alias("a"),
                       F.greatest("node", "other").alias("b")).distinct()
@@ -293,26 +302,26 @@ def label_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: s
 def _find_roots(nodes: DataFrame, keyed: DataFrame, shingle_words: int, min_percent: int,
                 bands: int) -> DataFrame:
     """``(node, root)`` of every node that is linked to another."""
-    keys = _table_keys(nodes, bands)
-    buckets = stored(keys.groupBy("key").agg(
-        F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("size"))
-        .filter("size > 1"), "buckets")
-    pairs = stored(_pairs_with_ends(keys, buckets), "pairs")
-    links = stored(_linked(pairs, nodes, keyed, shingle_words, min_percent), "links")
+    members = _bucket_members(nodes, bands)
+    pairs = stored(_pairs_with_ends(members), "pairs")
+    # Whoever shares a bucket is in one of these pairs, so no later step needs other texts.
+    texts = stored(_texts_of(pairs.select("a").union(pairs.select("b")).distinct().toDF("node"),
+                             nodes, keyed), "candidate-texts")
+    links = stored(_linked(pairs, texts, shingle_words, min_percent), "links")
     roots = stored(connect(links), "roots")
     # In buckets of up to three nodes everyone has met.
-    crowded = stored(keys.join(buckets.filter("size > 3").select("key"), "key"), "crowded-buckets")
+    crowded = members.filter("size > 3").select("key", "table", "node")
     sketches = None
     for nearest_only in (True, False):
         divided = _divided_buckets(crowded, roots)
         if divided.isEmpty():
             break
         if sketches is None:
-            sketches = stored(_texts_of(divided.select("node").distinct(), nodes, keyed).mapInArrow(
+            sketches = stored(texts.join(divided.select("node").distinct(), "node").mapInArrow(
                 _sketch(shingle_words), "node long, sketch array<long>").join(
                 nodes.select("node", "bands"), "node"), "sketches")
         pairs = stored(_pairs_in_full(divided, sketches, min_percent, nearest_only, bands), "pairs")
-        more = stored(_linked(pairs, nodes, keyed, shingle_words, min_percent), "links")
+        more = stored(_linked(pairs, texts, shingle_words, min_percent), "links")
         if not more.isEmpty():
             links = links.union(more)
             roots = stored(connect(links), "roots")
@@ -328,11 +337,8 @@ def _texts_of(wanted: DataFrame, nodes: DataFrame, keyed: DataFrame) -> DataFram
         "node", "text").dropDuplicates(["node"])
 
 
-def _linked(pairs: DataFrame, nodes: DataFrame, keyed: DataFrame, shingle_words: int,
-            min_percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, texts: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
     """The candidate pairs that hold on full texts."""
-    wanted = pairs.select("a").union(pairs.select("b")).distinct().toDF("node")
-    texts = stored(_texts_of(wanted, nodes, keyed), "candidate-texts")
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     return both.select("a", "b", "text_a", "text_b").mapInArrow(
         _verify(shingle_words, min_percent), "a long, b long")

@@ -74,7 +74,7 @@ def test_connected_nodes_get_their_smallest_node(spark):
     assert found == wanted
 
 
-def test_no_close_pair_of_one_template_is_lost(spark):
+def _texts_on_one_template():
     # Made-up texts on one template, about 60% alike, in pairs that are over 80% alike.
     rows = []
     for pair in range(60):
@@ -84,10 +84,27 @@ def test_no_close_pair_of_one_template_is_lost(spark):
             for i in (20, 110, 200, 320):
                 own[i + pair % 7 + 9 * copy] = f"x{pair}_{copy}_{i}"
             rows.append((2 * pair + copy, " ".join(own)))
+    return rows
+
+
+def test_no_close_pair_of_one_template_is_lost(spark):
+    rows = _texts_on_one_template()
     found = near_dedup.label_near_copies(spark.createDataFrame(rows, "doc_id long, text string"))
     assert {r.doc_id: r.component_id for r in found.collect()} == {i: i - i % 2 for i, _ in rows}
 
 
+def test_every_comparison_of_near_copies_shares_one_fetch_of_texts(spark, monkeypatch):
+    rows, fetches, fetch = _texts_on_one_template(), [], near_dedup._texts_of
+    monkeypatch.setattr(near_dedup, "_texts_of", lambda *args: fetches.append(1) or fetch(*args))
+    odd = [(None, rows[4][1]), rows[7], (500, None), (501, " \n")]
+    found = near_dedup.label_near_copies(
+        spark.createDataFrame(rows + odd, "doc_id long, text string")).collect()
+    wanted = {(i, i - i % 2, 1 + (i == 7)) for i, _ in rows}
+    wanted |= {(None, 4, 1), (500, 500, 1), (501, 501, 1)}
+    assert {(r.doc_id, r.component_id, r.copies) for r in found} == wanted
+    assert len(found) == len(wanted) and len(fetches) == 1
+
+
 def test_archives_give_back_every_page_and_single_records(spark, scratch):
     pages = spark.createDataFrame([(1, "http://a", "<p>é</p>"), (2, None, "<p>é</p>"),
                                    (3, "http://c", None), (4, "http://d", ""), (5, "e", LONG)],
