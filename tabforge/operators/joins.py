@@ -88,9 +88,10 @@ def with_others(df: DataFrame, keys: Sequence[str], totals: dict[str, Column]) -
     ``totals`` maps a new column to what each row adds to it; a row's own part is left out, so
     a label can be summed up without telling a row its own. Null keys form groups of their own.
     The groups are summed before they are joined back, which keeps a large group out of one task.
+    Groups of a single row are not joined back: their row is all there is to sum.
     """
-    sums = df.groupBy(*keys).agg(*[F.sum(part).alias(f"_all_{name}")
-                                   for name, part in totals.items()])
-    joined = join_small(df, sums, keys, null_safe=True)
-    return joined.select(*df.columns, *[(F.col(f"_all_{name}") - part).alias(name)
+    sums = df.groupBy(*keys).agg(F.count("*").alias("_rows"), *[
+        F.sum(part).alias(f"_all_{name}") for name, part in totals.items()]).where("_rows > 1")
+    joined = join_small(df, sums.drop("_rows"), keys, null_safe=True)
+    return joined.select(*df.columns, *[(F.coalesce(f"_all_{name}", part) - part).alias(name)
                                         for name, part in totals.items()])

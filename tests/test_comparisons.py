@@ -4,6 +4,7 @@ named tables, on rows built in the tests."""
 from __future__ import annotations
 
 import random
+import re
 from itertools import combinations
 
 import pytest
@@ -64,6 +65,23 @@ def test_totals_leave_the_row_itself_out(spark):
         (1, 2, 7), (2, 2, 6), (3, 1, 4), (4, 1, 3), (5, 2, 3), (9, 0, 0)]
 
 
+def test_totals_of_rows_alone_in_their_group_and_of_missing_parts(spark):
+    df = spark.createDataFrame([("a", 1), ("b", None), (None, 2), ("c", None), ("c", 4), ("d", None),
+                                ("d", None), ("e", 6), ("e", 6)], "g string, v int")
+    out = joins.with_others(df, ["g"], {"others": F.lit(1), "rest": F.col("v")})
+    assert sorted(map(str, out.collect())) == sorted(f"Row(g={g!r}, v={v}, others={n}, rest={rest})" for
+                                                     g, v, n, rest in [
+        ("a", 1, 0, 0), ("b", None, 0, None), (None, 2, 0, 0), ("c", None, 1, None), ("c", 4, 1, 0),
+        ("d", None, 1, None), ("d", None, 1, None), ("e", 6, 1, 6), ("e", 6, 1, 6)])
+
+
+def test_only_groups_of_several_rows_are_joined_back(spark):
+    df = spark.createDataFrame([("x", 1), ("x", 2), ("y", 9)], "g string, v int")
+    out = joins.with_others(df, ["g"], {"rest": F.col("v")})
+    right_side = out._jdf.queryExecution().optimizedPlan().toString().split("Join LeftOuter")[1]
+    assert re.search(r"Filter \(_rows#\w+ > 1\)\s+\+- Aggregate", right_side)
+
+
 def test_own_survival_never_enters_a_passengers_row(spark, small_dir, scratch):
     """Flip one labeled passenger's survival: only companions' rows may change."""
     manifest = read_input(spark, small_dir, "passenger_manifest")
